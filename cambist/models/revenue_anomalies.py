@@ -26,8 +26,8 @@ _WEEKS_AROUND = 6
 _FEWEST_WEEKS = 4
 _FEWEST_ORDERS = 3
 _SMALLEST_SIZE_SHIFT = math.log(2)
-# Turns a median absolute deviation into the standard deviation of normal data.
-_MAD_TO_DEVIATION = 1.4826
+# Nine in ten normal values lie within this many standard deviations of their mean.
+_DEVIATIONS_AT_P90 = 1.645
 
 
 def unusual_days(converted: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -37,7 +37,8 @@ def unusual_days(converted: DataFrame, threshold: float = 5.0) -> DataFrame:
     revenue = F.col("revenue_eur").cast("double")
 
     def score(distance: Column, least_spread: Column) -> Column:
-        return distance / F.greatest(_MAD_TO_DEVIATION * F.median(F.abs(distance)).over(currency), least_spread)
+        spread = F.percentile(F.abs(distance), 0.9).over(currency) / _DEVIATIONS_AT_P90
+        return distance / F.greatest(spread, least_spread)
 
     def steadied(count: str) -> Column:
         """Rescale a count so that its Poisson noise is about 1 at any level (Anscombe's transform)."""

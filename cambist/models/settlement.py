@@ -37,19 +37,18 @@ def expected_revenue(converted: DataFrame, learn_before: date) -> DataFrame:
     decided = has_status(SETTLED + CANCELED)
     cells = checkpoint(
         described.where(decided & (F.col("order_date") < learn_before))
-        .groupBy(*traits, has_status(SETTLED).alias("settled"))
-        .count()
+        .groupBy(*traits)
+        .agg(F.count("*").alias("orders"), F.count_if(has_status(SETTLED)).alias("settled"))
     )
-    total, settled = F.sum("count"), F.sum(F.col("count") * F.col("settled").cast("int"))
-    order_count, settled_count = (count or 0 for count in cells.agg(total, settled).first())
+    order_count, settled_count = (count or 0 for count in cells.agg(F.sum("orders"), F.sum("settled")).first())
     share = (settled_count + 1) / (order_count + 2)
-    methods = cells.groupBy("method").agg(
-        _log_odds((settled + _PRIOR_ORDERS * share) / (total + _PRIOR_ORDERS)).alias("method_odds")
-    )
+    method_share = (F.sum("settled") + _PRIOR_ORDERS * share) / (F.sum("orders") + _PRIOR_ORDERS)
+    methods = cells.groupBy("method").agg(_log_odds(method_share).alias("method_odds"))
     odds = F.coalesce("method_odds", _log_odds(F.lit(share)))
     if 0 < settled_count < order_count:
         features = [odds, F.col("guest"), F.col("unvalued"), F.col("size")]
-        odds = fit_linear_predictor(cells.join(methods, "method"), "binomial", features, F.col("settled"), F.col("count"))
+        cell_share = F.col("settled") / F.col("orders")
+        odds = fit_linear_predictor(cells.join(methods, "method"), "binomial", features, cell_share, F.col("orders"))
 
     wanted = described.where(has_status(OPEN) | (decided & (F.col("order_date") >= learn_before)))
     return (

@@ -33,31 +33,24 @@ def order_value(rate: Column) -> Column:
 
 def with_same_day_rate(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``matched`` and ``rate_to_eur``, which tell a missing rate row from a null rate."""
-    entries = rates.select(
-        F.col("rate_date").alias("order_date"), "currency_code", F.lit(True).alias("matched"), "rate_to_eur"
-    )
-    joined = lookup(orders, entries, ORDER_KEY, _varying_columns(orders))
-    return joined.withColumn("matched", F.col("matched").isNotNull())
+    return _join_same_day(orders, rates).withColumnsRenamed({"_matched": "matched", "_rate": "rate_to_eur"})
 
 
-def apply_same_day_rate(rated: DataFrame) -> DataFrame:
-    """Set the euro column of the matched orders in ``with_same_day_rate``; others keep theirs.
+def convert_same_day(orders: DataFrame, rates: DataFrame, flag: str | None = None) -> DataFrame:
+    """Convert each order that has a rate row for its own date and code; the others keep their value.
 
-    A null rate counts as 1. A zero rate fails the job whether or not ANSI mode is on.
+    Even euros need a row. A null rate counts as 1, and a zero rate fails the job whether or not ANSI
+    mode is on. ``flag`` names a column to add that tells whether the order had a row.
     """
-    rate = F.col("rate_to_eur")
+    rate = F.col("_rate")
     refusal = F.format_string("Zero rate for %s on %s.", "currency_code", F.col("order_date").cast("string"))
     value = (
-        F.when(~F.col("matched"), F.col(EUR_COLUMN))
+        F.when(~F.col("_matched"), F.col(EUR_COLUMN))
         .when((rate == 0) & _needs_division(), F.raise_error(refusal))
         .otherwise(order_value(F.when(rate != 0, rate).otherwise(1)))
     )
-    return with_eur_column(rated).withColumn(EUR_COLUMN, value)
-
-
-def convert_same_day(orders: DataFrame, rates: DataFrame) -> DataFrame:
-    """Convert each order that has a rate row for its own date and code. Even euros need one."""
-    return apply_same_day_rate(with_same_day_rate(orders, rates)).drop("matched", "rate_to_eur")
+    converted = _join_same_day(with_eur_column(orders), rates).withColumn(EUR_COLUMN, value).drop("_rate")
+    return converted.withColumnRenamed("_matched", flag) if flag else converted.drop("_matched")
 
 
 def refuse_zero_rates(orders: DataFrame, rates: DataFrame) -> None:
@@ -103,13 +96,15 @@ class RateCalendar:
 
     def with_rate(self, orders: DataFrame, on: str = "order_date") -> DataFrame:
         """Add the ``rate_date`` and ``rate_to_eur`` in force on the date in ``on``; none for euros."""
-        entries = self.days.where(F.col("currency_code") != EURO).withColumnRenamed("calendar_date", on)
-        return lookup(orders, entries, [on, "currency_code"], _varying_columns(orders), size=self.size)
+        return self._join(orders, on).withColumnsRenamed({"_rate_date": "rate_date", "_rate": "rate_to_eur"})
 
     def convert(self, orders: DataFrame, on: str = "order_date", into: str = EUR_COLUMN) -> DataFrame:
         """Put each order's euro value on the date in ``on`` into the column ``into``."""
-        rated = self.with_rate(orders, on)
-        return rated.withColumn(into, order_value(F.col("rate_to_eur"))).drop("rate_date", "rate_to_eur")
+        return self._join(orders, on).withColumn(into, order_value(F.col("_rate"))).drop("_rate_date", "_rate")
+
+    def _join(self, orders: DataFrame, on: str) -> DataFrame:
+        entries = self.days.where(F.col("currency_code") != EURO).toDF("currency_code", on, "_rate_date", "_rate")
+        return lookup(orders, entries, [on, "currency_code"], _varying_columns(orders), size=self.size)
 
 
 def convert_as_of(orders: DataFrame, rates: DataFrame, max_age_days: int = MAX_RATE_AGE_DAYS) -> DataFrame:
@@ -117,6 +112,12 @@ def convert_as_of(orders: DataFrame, rates: DataFrame, max_age_days: int = MAX_R
     return RateCalendar(rates, max_age_days).convert(orders)
 
 
+def _join_same_day(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    entries = rates.select("rate_date", "currency_code", F.lit(True), "rate_to_eur")
+    joined = lookup(orders, entries.toDF(*ORDER_KEY, "_matched", "_rate"), ORDER_KEY, _varying_columns(orders))
+    return joined.withColumn("_matched", F.col("_matched").isNotNull())
+
+
 def _needs_division() -> Column:
     return (F.col("currency_code") != EURO) & F.col("revenue").isNotNull()
 

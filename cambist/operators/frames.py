@@ -35,6 +35,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share out a scan of costly rows if it has fewer splits than there are cores; a larger one stays put."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+
+
 def clustered(frame: DataFrame, *keys: str) -> DataFrame:
     """Order rows by ``keys`` across tasks of even size, ready to be written into folders.
 

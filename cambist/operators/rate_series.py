@@ -13,7 +13,7 @@ from cambist.functions.money import divide, log_return
 from cambist.functions.neighbours import middle, neighbours
 from cambist.operators.conversion import MAX_RATE_AGE_DAYS, carry_forward
 from cambist.operators.rate_coverage import orders_per_rate
-from cambist.operators.rates import current_rates
+from cambist.operators.rates import current_rates, load_rates
 from cambist.schemas import RATE
 
 TREND_CUT_OFF = date(2023, 5, 1)
@@ -43,7 +43,8 @@ def rate_trend(
 
 def latest_trends(prepared: DataFrame) -> DataFrame:
     """Give every currency's current rates in date order, each with its load and number of loads."""
-    return current_rates(prepared).orderBy("time_period")
+    current = current_rates(load_rates(prepared), F.count("*").alias("load_count"))
+    return current.select(*POINT, "load_day", "load_count").orderBy("time_period")
 
 
 def positive_series(prepared: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """From overlapping loads to one rate per date and currency.
 
 Loads grow without limit, but their keys are bounded by the calendar and the list of currencies.
-Every operator here therefore starts with a hash aggregate that shrinks the loads inside the tasks
-that read them; sorts, windows and joins only see what is left.
+Every operator here therefore starts with an aggregate that shrinks the loads inside the tasks that
+read them; windows and joins only see what is left.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,16 +26,13 @@ def load_rates(prepared: DataFrame) -> DataFrame:
     )
 
 
-def current_rates(prepared: DataFrame) -> DataFrame:
-    """Give each key the rate of the newest load holding it, even a null one, and count its loads."""
+def current_rates(prepared: DataFrame, *extras: Column) -> DataFrame:
+    """Give each key the largest rate of the newest load holding it, even null, and any ``extras`` aggregates."""
+    newest = F.max(F.struct("load_day", "exchange_rate"))
     return (
-        load_rates(prepared)
-        .groupBy("currency", "time_period")
-        .agg(
-            F.max_by("exchange_rate", "load_day").alias("exchange_rate"),
-            F.max("load_day").alias("load_day"),
-            F.count("*").alias("load_count"),
-        )
+        prepared.where(has_key())
+        .groupBy(*LOAD_KEY)
+        .agg(newest["exchange_rate"].alias("exchange_rate"), newest["load_day"].alias("load_day"), *extras)
     )
 
 

@@ -44,12 +44,19 @@ def revenue_by_currency(
     return orders.where(has_status(statuses)).groupBy("currency_code").agg(F.sum(amount).alias("total_revenue"))
 
 
-def daily_revenue(orders: DataFrame, statuses: Sequence[str] = SETTLED, amount: str = "revenue") -> DataFrame:
-    """Sum ``amount`` per day, in date order. The recorded revenue mixes currencies; the euro column does not."""
+def revenue_over_time(
+    orders: DataFrame, grain: str = "day", statuses: Sequence[str] = SETTLED, amount: str = "revenue"
+) -> DataFrame:
+    """Sum ``amount`` per day, week or month in date order, each under its first day as ``order_date``.
+
+    The recorded revenue adds different currencies together; the euro column does not.
+    """
+    total = {"day": "daily_revenue", "week": "weekly_revenue", "month": "monthly_revenue"}[grain]
+    period = F.col("order_date") if grain == "day" else F.trunc("order_date", grain)
     return (
         orders.where(has_status(statuses))
-        .groupBy("order_date")
-        .agg(F.sum(amount).alias("daily_revenue"))
+        .groupBy(period.alias("order_date"))
+        .agg(F.sum(amount).alias(total))
         .orderBy(F.asc_nulls_last("order_date"))
     )
 

@@ -73,7 +73,7 @@ def convert_keeps_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, changes, rates = read_datasets(spark, data_dir, "shop_orders", "order_changes", "exchange_rates")
     editable = ("order_date", "currency_code", "revenue")
     edited = apply_updates(conversion.convert_same_day(orders, rates), changes, editable)
-    converted = conversion.apply_same_day_rate(conversion.with_same_day_rate(edited, rates))
+    converted = conversion.convert_same_day(edited, rates, flag="matched")
     return converted.select("order_id", *editable, "matched", EUR_COLUMN)
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cambist.operators.conversion import convert_as_of
+from cambist.operators.frames import spread
 from cambist.operators.rate_series import positive_series
 from cambist.session import scratch_folder
 from cambist.sources.datasets import dataset_path, read_dataset, read_datasets
@@ -29,6 +30,11 @@ def mirrored_feed(spark: SparkSession, data_dir: str) -> TableFeed:
     return TableFeed(read_dataset(spark, data_dir, "rate_feed"))
 
 
+def archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the raw files in ``rate_files``. They compress so well that a small scan is a lot of text."""
+    return spread(read_dataset(spark, data_dir, "rate_files"), "file_id")
+
+
 def orders_in_euros(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all orders with their as-of euro value."""
     return convert_as_of(*read_datasets(spark, data_dir, "shop_orders", "exchange_rates"))

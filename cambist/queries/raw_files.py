@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cambist.operators.raw_records import UNREADABLE_FILE, audit_files, scan_records
 from cambist.plans import prepare
 from cambist.queries import shared_sql as sql
-from cambist.queries.inputs import new_root
-from cambist.sources.datasets import read_dataset, read_datasets
+from cambist.queries.inputs import archived_files, new_root
+from cambist.sources.datasets import read_dataset
 
 
 def raw_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ RAW_CSV_SCAN_SQL = f"""
 def raw_rate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every unsound record, and list each with its file, line number and reason."""
     root = new_root(spark, data_dir)
-    prepare.quarantine_files(root, read_dataset(spark, data_dir, "rate_files"))
+    prepare.quarantine_files(root, archived_files(spark, data_dir))
     return root.quarantine.read().where(F.col("reason") != UNREADABLE_FILE).drop("file_name")
 
 
@@ -35,7 +35,7 @@ RAW_RATE_REJECTS_SQL = f"""
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every landed file whether it is usable, and whether it is a copy of another."""
-    return audit_files(read_dataset(spark, data_dir, "rate_files"))
+    return audit_files(archived_files(spark, data_dir))
 
 
 RAW_FILE_AUDIT_SQL = f"""
@@ -65,7 +65,7 @@ PREPARE_LOAD_SQL = f"FROM {sql.SOUND_RECORDS} WHERE load_day = (SELECT max(load_
 def prepare_loads_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare each waiting load only if none of its files is malformed, and report which were."""
     root = new_root(spark, data_dir, date_folders=False)
-    return prepare.prepare_files_strictly(root, read_dataset(spark, data_dir, "rate_files"))
+    return prepare.prepare_files_strictly(root, archived_files(spark, data_dir))
 
 
 PREPARE_LOADS_STRICT_SQL = f"""
@@ -77,9 +77,8 @@ PREPARE_LOADS_STRICT_SQL = f"""
 def replace_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the landed loads into a zone of earlier ones, and sum the zone up by load and date."""
     root = new_root(spark, data_dir, date_folders=False)
-    earlier, landed = read_datasets(spark, data_dir, "prepared_rates", "rate_files")
-    root.prepared.replace(earlier)
-    prepare.prepare_files(root, landed)
+    root.prepared.replace(read_dataset(spark, data_dir, "prepared_rates"))
+    prepare.prepare_files(root, archived_files(spark, data_dir))
     by_date = root.prepared.read().groupBy("load_day", "time_period")
     return by_date.agg(F.count("*").alias("row_count"), F.sum("exchange_rate").alias("rate_sum"))
 

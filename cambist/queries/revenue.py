@@ -29,7 +29,7 @@ REVENUE_BY_CURRENCY_SQL = f"""
 
 def revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the settled orders of each day as recorded, in date order."""
-    return revenue.daily_revenue(read_dataset(spark, data_dir, "shop_orders"))
+    return revenue.revenue_over_time(read_dataset(spark, data_dir, "shop_orders"))
 
 
 REVENUE_DAILY_SQL = f"""

@@ -94,17 +94,21 @@ class Table:
 
         ``check`` is given the rows as written, and can prevent their publication by raising.
         """
-        base = self.version()
+        base, schema = self.version(), rows.drop(PART).schema
         outgoing = set(base.folders_of(parts))
+        kept = {folder: part for folder, part in base.folders.items() if folder not in outgoing}
+        if kept:
+            schema = self._widened(base, schema)
         written = self._write(rows)
         if check:
-            check(self._scan(rows.drop(PART).schema, list(written)))
-        kept = {folder: part for folder, part in base.folders.items() if folder not in outgoing}
-        self._publish(base, rows.drop(PART).schema, kept | written, notes, batch_id)
+            check(self._scan(schema, list(written)))
+        self._publish(base, schema, kept | written, notes, batch_id)
 
     def append(self, rows: DataFrame, notes: dict | None = None, batch_id: int | None = None) -> DataFrame:
         """Add rows without touching the stored ones, and give them back as written."""
-        base, schema, written = self.version(), rows.drop(PART).schema, self._write(rows)
+        base = self.version()
+        schema = self._widened(base, rows.drop(PART).schema)
+        written = self._write(rows)
         self._publish(base, schema, base.folders | written, notes, batch_id)
         return self._scan(schema, list(written))
 
@@ -138,6 +142,15 @@ class Table:
             raise StorageError(f"There is no table at {self.path} yet.")
         return StructType.fromJson(state.schema)
 
+    def _widened(self, base: Version, incoming: StructType) -> StructType:
+        """Give the stored columns followed by any new ones. A column cannot change its type."""
+        columns = {column.name.lower(): column for column in self._schema_of(base)} if base.schema else {}
+        for column in incoming:
+            stored = columns.setdefault(column.name.lower(), column).dataType.simpleString()
+            if stored != column.dataType.simpleString():
+                raise StorageError(f"Cannot add {column.simpleString()} to {self.path}, where it is {stored}.")
+        return StructType(list(columns.values()))
+
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" if folder.startswith("data/") else folder for folder in folders]
         return self._spark.read.schema(schema).parquet(*paths) if paths else empty(self._spark, schema)
