@@ -18,7 +18,7 @@ from cambist.session import build_session
 from cambist.sources.feed import FEED_CURRENCIES, RateFeed, TableFeed
 from cambist.sources.root import StorageRoot
 from cambist.sources.web_feed import FeedClient, WebFeed
-from cambist.streaming.rates import load_new_files
+from cambist.streaming.rates import reload_changed_loads
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | str | None]
@@ -151,9 +151,9 @@ def _load(spark: SparkSession, options: Options) -> None:
 
 
 @_command("--root", "--as-of")
-def _load_new_files(spark: SparkSession, options: Options) -> None:
-    """Prepare and upsert every raw file not yet handled, and convert the orders."""
-    load_new_files(StorageRoot(spark, options.root), rule=options.rule)
+def _load_new(spark: SparkSession, options: Options) -> None:
+    """Prepare and upsert every raw load that has new files, and convert the orders."""
+    reload_changed_loads(StorageRoot(spark, options.root), options.rule)
 
 
 @_command("--root", "--changes", "--as-of")

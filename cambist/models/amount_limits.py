@@ -32,12 +32,12 @@ def amount_limits(orders: DataFrame, deviations: float = 3.0) -> DataFrame:
 
     is_final = is_near("smallest") & is_near("largest")
     mean = F.sum(F.col("size") * F.col("count")) / F.sum("count")
-    start = amounts.groupBy("currency_code").agg(
-        F.sum("count").alias("order_count"), mean.alias("mean"), mean.alias("centre")
-    )
+    totals = (F.sum("count").alias("order_count"), mean.alias("mean"), mean.alias("centre"))
+    start = checkpoint(amounts.groupBy("currency_code").agg(*totals))
     states = [checkpoint(_describe(lookup(amounts, start, ["currency_code"], ["size"], "inner")))]
-    while size := measure(unfinished := states[-1].where(~is_final)):
-        candidates = lookup(amounts, unfinished, ["currency_code"], ["size"], "inner", size)
+    largest_state = measure(states[0])
+    while not (unfinished := states[-1].where(~is_final)).isEmpty():
+        candidates = lookup(amounts, unfinished, ["currency_code"], ["size"], "inner", largest_state)
         remaining = candidates.where(F.col("size").between(F.col("smallest"), F.col("largest")) & is_near("size"))
         states.append(checkpoint(_describe(remaining)))
     return (

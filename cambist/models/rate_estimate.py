@@ -35,6 +35,7 @@ def estimate_rates(series: DataFrame, learn_before: date, min_points: int = 100)
     basket = F.pmod(F.xxhash64("currency"), F.lit(_BASKETS))
     returns = checkpoint(with_returns(series).withColumn("basket", basket))
     ordinary = F.when(F.abs("log_return") <= _LARGEST_MOVE, F.col("log_return")).otherwise(0.0)
+    # One row per date, holding at most one level for each basket.
     levels = (
         returns.groupBy("basket", "time_period")
         .agg(F.sum(ordinary).alias("move"))

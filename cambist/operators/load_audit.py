@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cambist.operators.rates import LOAD_KEY, has_key, with_load_effect
+from cambist.operators.rates import LOAD_KEY, has_key, load_rates, with_load_effect
 
 
 def load_contents(prepared: DataFrame) -> DataFrame:
@@ -51,6 +51,27 @@ def load_liveness(prepared: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(prepared: DataFrame) -> DataFrame:
+    """Tell per currency and month how long after its date a positive rate was first delivered.
+
+    A rate is on time if it came with the load labelled with its own date.
+    """
+    loaded_on = F.try_to_date("load_day", "yyyyMMdd")
+    delay = F.datediff(F.min(F.when(F.col("exchange_rate") > 0, loaded_on)), "time_period")
+    return (
+        load_rates(prepared)
+        .groupBy(*LOAD_KEY)
+        .agg(delay.alias("delay"))
+        .groupBy("currency", F.trunc("time_period", "month").alias("month_start"))
+        .agg(
+            F.count_if(F.col("delay") <= 0).alias("on_time_count"),
+            F.count_if(F.col("delay") > 0).alias("late_count"),
+            F.count_if(F.col("delay").isNull()).alias("unusable_count"),
+            F.max("delay").alias("longest_delay_days"),
+        )
+    )
+
+
 def _by_load_and_key(prepared: DataFrame) -> DataFrame:
     """Shrink the loads to one row per load and key. Rows without a key stay, so they can be counted."""
     return prepared.groupBy("load_day", *LOAD_KEY).agg(

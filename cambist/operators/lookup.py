@@ -16,7 +16,7 @@ from cambist.session import checkpoint
 
 BROADCAST_LIMIT = "spark.cambist.broadcastLimitBytes"
 
-_DEFAULT_LIMIT_BYTES = 128 * 2**20
+_DEFAULT_LIMIT_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 16
 _KEY_BUCKETS = 2**16
 _SALTS_PER_TASK = 4
@@ -42,16 +42,18 @@ def lookup(
     """Join ``facts`` to ``entries`` on equal ``keys``, keeping the columns of ``facts`` in front.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``spread_by`` names columns of ``facts``
-    that vary among rows with one key; salts come from them, so a retried task places each row where
-    the lost one did. ``size`` is a known upper bound in bytes for ``entries``. Without it they are
-    measured here, so entries that are costly to compute should be checkpointed first.
+    that vary among rows with one key, or none if the keys are unique there. Salts come from them, so
+    a retried task places each row where the lost one did. ``size`` is a known upper bound in bytes
+    for ``entries``. Unless it fits they are measured here, so costly ones should be checkpointed first.
     """
     keys = list(keys)
     limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT_BYTES)))
-    if (measure(entries) if size is None else size) <= limit:
+    if (size is not None and size <= limit) or measure(entries) <= limit:
         joined = facts.join(F.broadcast(entries), keys, how)
-    else:
+    elif spread_by:
         joined = _salted_join(facts, entries, keys, spread_by, how)
+    else:
+        joined = facts.join(entries.hint("merge"), keys, how)
     added = [] if how in ("semi", "anti") else [name for name in entries.columns if name not in keys]
     return joined.select(*[f"`{name}`" for name in facts.columns + added])
 

@@ -6,10 +6,13 @@ is the one with the greatest ``changed_at`` and then ``change_id``, whenever it
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cambist.schemas import ORDER_VALUES
+from cambist.functions.dates import utc_date
+from cambist.operators.lookup import lookup
+from cambist.schemas import ORDER_CORE, ORDER_VALUES
+from cambist.session import checkpoint
 
 CHANGE_RANK = ("changed_at", "change_id")
 CHANGE_FIELDS = (*CHANGE_RANK, "change_type", *ORDER_VALUES)
@@ -25,25 +28,61 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("order_id").agg(F.max(F.struct(*CHANGE_FIELDS)).alias("last")).select("order_id", "last.*")
 
 
+def named_in(orders: DataFrame, last: DataFrame) -> DataFrame:
+    """Keep the orders that ``last``, which has one row per order, concerns."""
+    return lookup(orders, last.select("order_id"), ["order_id"], spread_by=(), how="semi")
+
+
 def apply_updates(orders: DataFrame, changes: DataFrame, columns: Sequence[str] = ORDER_VALUES) -> DataFrame:
     """Give existing orders the ``columns`` of their last update, ignoring inserts and deletes."""
     updates = last_changes(changes.where(F.col("change_type") == "update"))
-    joined = orders.join(updates.select("order_id", F.struct(*columns).alias("_change")), "order_id", "left")
-    return _take_values(joined, columns).select(*orders.columns)
+    return _edit(orders, checkpoint(updates), columns)
 
 
 def merge_changes(orders: DataFrame, last: DataFrame) -> DataFrame:
-    """Merge the output of ``last_changes`` into orders.
+    """Merge the stored or checkpointed output of ``last_changes`` into orders.
 
     A delete removes the order. Any other change sets its values, nulls included, and creates it if
-    need be. Columns that changes do not carry stay as they were, and are null for new orders.
+    need be. Columns that changes do not carry stay as they were, and are null for new orders. New
+    orders are found from the ids alone, since a full outer join would always shuffle whole orders.
     """
-    change = F.struct(is_delete().alias("deletes"), *ORDER_VALUES).alias("_change")
-    joined = orders.join(last.select("order_id", change), "order_id", "full")
-    remaining = joined.where(~F.col("_change.deletes").eqNullSafe(True))
-    return _take_values(remaining, ORDER_VALUES).select(*orders.columns)
+    existing = named_in(orders.select("order_id"), last)
+    created = last.where(~is_delete()).join(existing, "order_id", "anti").select(*ORDER_CORE)
+    return _edit(orders, last, ORDER_VALUES).unionByName(created, allowMissingColumns=True)
 
 
-def _take_values(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
-    change = F.col("_change")
-    return joined.withColumns({c: F.when(change.isNull(), F.col(c)).otherwise(change[c]) for c in columns})
+def audit_changes(changes: DataFrame, orders: DataFrame) -> DataFrame:
+    """Count each month's changes by type, with those delivered again, over a day late, or for no known order.
+
+    An order is known if it is in ``orders`` or some change inserts it.
+    """
+    month = F.trunc(utc_date(F.col("received_at")), "month").alias("month_start")
+    is_late = F.unix_micros("received_at") - F.unix_micros("changed_at") > 86_400 * 10**6
+    distinct = changes.groupBy("change_id", "order_id", "change_type", month, is_late.alias("late")).count()
+    # After this step even the busiest order has only one row for each month and type.
+    by_order = distinct.groupBy("order_id", "month_start", "change_type").agg(
+        F.count("*").alias("changes"), F.sum("count").alias("deliveries"), F.count_if("late").alias("late")
+    )
+    inserted = F.bool_or(F.col("change_type") == "insert").over(Window.partitionBy("order_id"))
+    return (
+        by_order.join(orders.select("order_id", F.lit(True).alias("stored")), "order_id", "left")
+        .withColumn("known", F.coalesce("stored", inserted))
+        .groupBy("month_start", "change_type")
+        .agg(
+            F.sum("changes").alias("change_count"),
+            F.sum(F.col("deliveries") - F.col("changes")).alias("repeat_count"),
+            F.sum("late").alias("late_count"),
+            F.sum(F.when(F.col("known"), 0).otherwise(F.col("changes"))).alias("unknown_order_count"),
+        )
+    )
+
+
+def _edit(orders: DataFrame, last: DataFrame, columns: Sequence[str]) -> DataFrame:
+    edits = last.select("order_id", is_delete().alias("_deleted"), *[F.col(c).alias(f"_new_{c}") for c in columns])
+    untouched = F.col("_deleted").isNull()
+    return (
+        lookup(orders, edits, ["order_id"], spread_by=())
+        .where(untouched | ~F.col("_deleted"))
+        .withColumns({c: F.when(untouched, F.col(c)).otherwise(F.col(f"_new_{c}")) for c in columns})
+        .drop(*edits.columns[1:])
+    )

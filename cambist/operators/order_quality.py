@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from cambist.functions.money import EURO, is_currency_code
 from cambist.functions.statuses import SETTLED, has_status
 from cambist.functions.text import ascii_lower
-from cambist.operators.conversion import ORDER_KEY, convert_as_of
+from cambist.operators.conversion import ORDER_KEY, convert_as_of, order_value, with_same_day_rate
 from cambist.operators.frames import require_columns
 from cambist.operators.lookup import lookup
+from cambist.operators.revenue import dated_settled, month_start
 from cambist.schemas import AMOUNT_TOTAL, EUR_COLUMN, EUR_TOTAL, ORDER_CORE
 from cambist.session import checkpoint
 
@@ -76,5 +77,29 @@ def conversion_coverage(orders: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def rule_gap(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Sum the settled orders that the same-day and as-of rules value differently, by month and cause.
+
+    A null rate books a foreign amount as euros and a missing row books nothing, so ``gap_eur`` is
+    what the books gain by changing to the as-of rule. A zero rate counts here as booking nothing.
+    """
+    rate = F.col("rate_to_eur")
+    same_day = F.when(F.col("matched"), order_value(F.nullif(F.coalesce(rate, F.lit(1)), F.lit(0))))
+    cause = F.when(~F.col("matched"), "no_row").when(rate.isNull(), "null_rate").otherwise("bad_rate")
+    gap = F.coalesce("as_of_eur", F.lit(0)) - F.coalesce("same_day_eur", F.lit(0))
+    return (
+        with_same_day_rate(convert_as_of(dated_settled(orders), rates), rates)
+        .withColumn("same_day", same_day)
+        .where(~F.col("same_day").eqNullSafe(F.col(EUR_COLUMN)))
+        .groupBy(month_start(), "currency_code", cause.alias("cause"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.sum("same_day").alias("same_day_eur"),
+            F.sum(EUR_COLUMN).alias("as_of_eur"),
+        )
+        .withColumn("gap_eur", gap.cast(EUR_TOTAL))
+    )
+
+
 def _quoted_codes(rates: DataFrame) -> DataFrame:
     return rates.select("currency_code").distinct().withColumn("_quoted", F.lit(True))

@@ -5,11 +5,14 @@ Every operator here therefore starts with an aggregate that shrinks the loads in
 read them; windows and joins only see what is left.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LOAD_KEY = ("time_period", "currency")
 TABLE_KEY = ("rate_date", "currency_code")
+LOAD_THEN_RATE = ("load_day", "rate_to_eur")
 
 
 def has_key() -> Column:
@@ -46,17 +49,18 @@ def table_rows(prepared: DataFrame) -> DataFrame:
     )
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, newest_wins: bool = False) -> DataFrame:
+def upsert(stored: DataFrame, incoming: DataFrame, rank_by: Sequence[str] = ()) -> DataFrame:
     """Merge rate rows into the table, deleting nothing. Both sides are unique by key.
 
-    An incoming rate replaces the stored one even if it is null. With ``newest_wins`` it does so
-    only if it ranks at least as high by load and then by rate, which makes the outcome independent
-    of the order in which rows arrive. ``action`` tells what happened to each row.
+    An incoming rate replaces the stored one even if it is null. With ``rank_by`` it does so only if
+    it is at least as high in those columns, nulls being lowest; ranking by ``LOAD_THEN_RATE`` makes
+    the outcome independent of the order of arrival. ``action`` tells what happened to each row.
     """
     old, new = F.col("old"), F.col("new")
     taken = new.isNotNull()
-    if newest_wins:
-        taken &= old.isNull() | (new >= old)
+    if rank_by:
+        old_rank, new_rank = (F.struct(*[side[name].alias(name) for name in rank_by]) for side in (old, new))
+        taken &= new_rank >= old_rank
     winner = F.when(taken, new).otherwise(old)
     action = (
         F.when(~taken, "kept")
@@ -64,10 +68,10 @@ def upsert(stored: DataFrame, incoming: DataFrame, newest_wins: bool = False) ->
         .when(new["rate_to_eur"].eqNullSafe(old["rate_to_eur"]), "unchanged")
         .otherwise("updated")
     )
-    ranked = F.struct("load_day", "rate_to_eur")
+    row = F.struct(*LOAD_THEN_RATE)
     return (
-        stored.select(*TABLE_KEY, ranked.alias("old"))
-        .join(incoming.select(*TABLE_KEY, ranked.alias("new")), list(TABLE_KEY), "full")
+        stored.select(*TABLE_KEY, row.alias("old"))
+        .join(incoming.select(*TABLE_KEY, row.alias("new")), list(TABLE_KEY), "full")
         .select(
             *TABLE_KEY,
             winner["rate_to_eur"].alias("rate_to_eur"),

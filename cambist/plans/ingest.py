@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cambist.functions.dates import day_before, label_of, load_label
-from cambist.functions.money import parse_rate
-from cambist.operators.rate_coverage import missed_days, missing_rates
+from cambist.functions.money import EURO, parse_rate
+from cambist.operators.rate_coverage import missed_days, missing_rates, orders_per_rate
 from cambist.operators.rates import TABLE_KEY, upsert
 from cambist.operators.revenue import order_date_bounds
 from cambist.session import checkpoint
@@ -66,13 +66,7 @@ def catch_up(
 
 def backfill_missing(root: StorageRoot, feed: RateFeed, orders: DataFrame) -> DataFrame:
     """Fetch just the rates that orders need and the table lacks, upsert those found, and list all."""
-    wanted = checkpoint(missing_rates(orders, root.rates.read()))
-    fetched = feed.matching(wanted).select(
-        F.col("time_period").try_cast("date").alias("rate_date"),
-        F.col("currency").alias("currency_code"),
-        parse_rate(F.col("obs_value")).alias("fetched_rate"),
-    )
-    outcome = checkpoint(wanted.join(fetched, list(TABLE_KEY), "left"))
+    outcome = checkpoint(_with_fetched_rate(missing_rates(orders, root.rates.read()), feed))
     found = outcome.where(F.col("fetched_rate").isNotNull()).withColumns(
         {"rate_to_eur": F.col("fetched_rate"), "load_day": F.lit(None).cast("string")}
     )
@@ -80,6 +74,26 @@ def backfill_missing(root: StorageRoot, feed: RateFeed, orders: DataFrame) -> Da
     return outcome
 
 
+def compare_with_feed(root: StorageRoot, feed: RateFeed, orders: DataFrame) -> DataFrame:
+    """List the stored rates that orders use and that the feed now gives differently.
+
+    A daily load fetches only yesterday, so it never sees the feed revise an older rate.
+    """
+    stored = root.rates.read().select(*TABLE_KEY, F.col("rate_to_eur").alias("stored_rate"))
+    in_use = orders_per_rate(orders.where(F.col("currency_code") != EURO)).join(stored, list(TABLE_KEY))
+    return _with_fetched_rate(in_use, feed).where(F.col("fetched_rate") != F.col("stored_rate"))
+
+
+def _with_fetched_rate(wanted: DataFrame, feed: RateFeed) -> DataFrame:
+    wanted = checkpoint(wanted)
+    fetched = feed.matching(wanted).select(
+        F.col("time_period").try_cast("date").alias("rate_date"),
+        F.col("currency").alias("currency_code"),
+        parse_rate(F.col("obs_value")).alias("fetched_rate"),
+    )
+    return wanted.join(fetched, list(TABLE_KEY), "left")
+
+
 def _land(root: StorageRoot, observations: DataFrame, label: str) -> str:
     root.raw.land(observations.withColumn("load_day", F.lit(label)), [label])
     return label

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cambist.operators.lookup import lookup
-from cambist.operators.order_changes import CHANGE_FIELDS, last_changes, merge_changes
+from cambist.operators.order_changes import CHANGE_FIELDS, last_changes, merge_changes, named_in
 from cambist.operators.order_quality import with_faults
 from cambist.operators.sketches import daily_customer_sketches
 from cambist.plans.convert import AS_OF, Rule, Valuation, months_of
@@ -19,7 +18,8 @@ def merge_into_orders(root: StorageRoot, changes: DataFrame, rule: Rule = AS_OF)
     """Apply inserts, updates and deletes to the stored orders, and keep their euro values current.
 
     The winning changes are remembered, so an older change in a later call neither undoes a newer
-    one nor revives a deleted order. Only months with changed orders or rates are rewritten.
+    one nor revives a deleted order. A newer change does bring back an order that an earlier call
+    deleted, as a new order. Only months with changed orders or rates are rewritten.
     """
     merged_before = root.table("merged_changes", _LAST_CHANGES)
     changes = changes.select(*_LAST_CHANGES.names)
@@ -29,7 +29,7 @@ def merge_into_orders(root: StorageRoot, changes: DataFrame, rule: Rule = AS_OF)
     valuation = Valuation(rule, root.rates.read())
     months = valuation.stale_months(root.orders)
     if months is not None:
-        months += months_of(lookup(root.orders.read(), last.select("order_id"), ["order_id"], ["order_id"], "semi"))
+        months += months_of(named_in(root.orders.read(), last))
     root.orders.replace(valuation.apply(merge_changes(root.orders.read(months), last)), months, valuation.notes)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cambist.errors import ZeroRateError
 from cambist.operators import conversion, order_quality, point_in_time
-from cambist.operators.order_changes import apply_updates
+from cambist.operators.order_changes import apply_updates, audit_changes
 from cambist.plans import convert, order_table, refresh
 from cambist.plans.rate_table import upsert_loads
 from cambist.queries import shared_sql as sql
@@ -171,6 +171,21 @@ MERGE_ORDER_CHANGES_SQL = f"""
     LEFT JOIN (SELECT order_id, customer_id FROM shop_orders) USING (order_id)"""
 
 
+def order_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how reliable the change log is: repeats, late arrivals and changes to unknown orders."""
+    return audit_changes(*read_datasets(spark, data_dir, "order_changes", "shop_orders"))
+
+
+ORDER_CHANGE_AUDIT_SQL = """
+    WITH known AS (
+        SELECT order_id FROM shop_orders UNION SELECT order_id FROM order_changes WHERE change_type = 'insert')
+    SELECT date_trunc('month', make_timestamp(epoch_us(received_at)))::DATE AS month_start, change_type,
+           count(DISTINCT change_id) AS change_count, count(*) - change_count AS repeat_count,
+           count(DISTINCT change_id) FILTER (epoch_us(received_at) - epoch_us(changed_at) > 86400e6) AS late_count,
+           count(DISTINCT change_id) FILTER (order_id NOT IN (FROM known)) AS unknown_order_count
+    FROM order_changes GROUP BY 1, 2"""
+
+
 def order_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the orders into clean and quarantined ones, and list every reason for a quarantine."""
     root = new_root(spark, data_dir, "exchange_rates", "shop_orders")
@@ -210,3 +225,19 @@ CONVERSION_COVERAGE_SQL = f"""
     FROM {sql.as_of_orders()} o
     LEFT JOIN exchange_rates r ON r.rate_date = order_date AND r.currency_code = o.currency_code
     GROUP BY 1, 2"""
+
+
+def conversion_rule_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by how much, and why, same-day conversion misstates monthly revenue against the as-of rule."""
+    return order_quality.rule_gap(*read_datasets(spark, data_dir, "shop_orders", "exchange_rates"))
+
+
+CONVERSION_RULE_GAP_SQL = f"""
+    SELECT month_start, a.currency_code,
+           CASE WHEN NOT matched THEN 'no_row' WHEN s.rate_to_eur IS NULL THEN 'null_rate' ELSE 'bad_rate' END AS cause,
+           count(*) AS order_count, sum(s.order_revenue_eur)::DECIMAL(34,6) AS same_day_eur,
+           sum(a.order_revenue_eur)::DECIMAL(34,6) AS as_of_eur,
+           (coalesce(as_of_eur, 0) - coalesce(same_day_eur, 0))::DECIMAL(34,6) AS gap_eur
+    FROM {sql.DATED_SETTLED_IN_EUROS} a JOIN {sql.same_day_orders()} s USING (order_id)
+    WHERE a.order_revenue_eur IS DISTINCT FROM s.order_revenue_eur
+    GROUP BY 1, 2, 3"""

@@ -98,6 +98,22 @@ TARGETED_BACKFILL_SQL = f"""
     GROUP BY order_date, o.currency_code"""
 
 
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored rates that differ from what the feed serves today, with the orders that use each."""
+    root = new_root(spark, data_dir, "exchange_rates")
+    return ingest.compare_with_feed(root, mirrored_feed(spark, data_dir), read_dataset(spark, data_dir, "shop_orders"))
+
+
+FEED_RECONCILIATION_SQL = f"""
+    SELECT rate_date, r.currency_code, count(*) AS order_count, rate_to_eur AS stored_rate,
+           {sql.rate_from_text("obs_value")} AS fetched_rate
+    FROM shop_orders o
+    JOIN exchange_rates r ON rate_date = order_date AND r.currency_code = o.currency_code
+    JOIN {sql.DAILY_FEED} ON time_period = rate_date::VARCHAR AND currency = r.currency_code
+    WHERE r.currency_code <> 'EUR' AND fetched_rate <> rate_to_eur
+    GROUP BY ALL"""
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Take yesterday's rates from the feed through to converted orders, and report revenue per currency."""
     root = new_root(spark, data_dir, "exchange_rates", "shop_orders")

@@ -112,6 +112,21 @@ UPSERT_CHANGE_COUNTS_SQL = f"""
     GROUP BY load_day, rejected_rows"""
 
 
+def rate_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per currency and month the rates that came on time, late, or never in a usable form."""
+    return load_audit.arrival_delays(read_dataset(spark, data_dir, "prepared_rates"))
+
+
+RATE_ARRIVAL_DELAY_SQL = f"""
+    SELECT currency, date_trunc('month', time_period)::DATE AS month_start,
+           count(*) FILTER (delay <= 0) AS on_time_count, count(*) FILTER (delay > 0) AS late_count,
+           count(*) - count(delay) AS unusable_count, max(delay)::INT AS longest_delay_days
+    FROM (SELECT currency, time_period,
+                 strptime(min(load_day) FILTER (exchange_rate > 0), '%Y%m%d')::DATE - time_period AS delay
+          FROM prepared_rates WHERE {_KEYED} GROUP BY currency, time_period)
+    GROUP BY 1, 2"""
+
+
 def rate_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and give each version of each rate, with the loads that began and ended it."""
     return rate_table.publish_revisions(new_root(spark, data_dir, "prepared_rates"))

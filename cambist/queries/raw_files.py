@@ -53,9 +53,10 @@ RAW_FILE_AUDIT_SQL = f"""
 def prepare_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the newest raw load into Parquet with a folder per observation date, and read it back."""
     root = new_root(spark, data_dir)
-    root.raw.unpack(read_dataset(spark, data_dir, "rate_files"))
-    if labels := root.raw.labels():
-        prepare.prepare_load(root, max(labels))
+    files = read_dataset(spark, data_dir, "rate_files")
+    if label := max(prepare.labels_in(files), default=None):
+        root.raw.unpack(files.where(F.col("load_day") == label))
+        prepare.prepare_load(root, label)
     return root.prepared.read()
 
 

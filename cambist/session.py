@@ -9,6 +9,13 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column takes longer than many of the small jobs do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "cambist", master: str | None = None, settings: dict[str, str] | None = None
@@ -17,8 +24,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return builder.config(map=_DEFAULTS | (settings or {})).getOrCreate()
 
 
 @contextmanager

@@ -76,9 +76,11 @@ class PreparedZone(ParquetZone):
         state = self.compacted.version()
         if not state.folders:
             return recent
-        hidden = [*self._loads.locations(), *state.notes.get("expired", [])]
-        older = self.compacted.read(version=state.number).where(~F.col("load_day").isin(hidden))
-        return recent.unionByName(older if labels is None else older.where(F.col("load_day").isin(list(labels))))
+        hidden = {*self._loads.locations(), *state.notes.get("expired", [])}
+        label = F.col("load_day")
+        # With an empty list the optimizer drops the scan, so reading a recent load never touches old months.
+        wanted = ~label.isin(sorted(hidden)) if labels is None else label.isin(sorted(set(labels) - hidden))
+        return recent.unionByName(self.compacted.read(version=state.number).where(wanted))
 
     def expire(self, labels: Collection[str]) -> None:
         """Take loads out whole. Their compacted rows are hidden now and left out of the next compaction."""

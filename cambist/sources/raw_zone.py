@@ -1,5 +1,6 @@
 """The raw zone: CSV files as they came from the feed, in one folder per load."""
 
+import uuid
 from collections.abc import Collection, Iterator
 from functools import reduce
 
@@ -101,7 +102,10 @@ def _as_files(whole_files: DataFrame) -> DataFrame:
 
 
 def _write_files(files: DataFrame, folder: str) -> None:
-    """Write rows of a relative name and its bytes from the executors. A retry writes the same files."""
+    """Write rows of a relative name and its bytes from the executors.
+
+    Each file appears whole by a rename, so a retried or speculative task only puts the same file there.
+    """
     scheme, _, location = folder.partition(":")
     address = {"file": location, "s3a": f"s3:{location}"}.get(scheme, folder)
 
@@ -112,8 +116,10 @@ def _write_files(files: DataFrame, folder: str) -> None:
             for parent in {path.rsplit("/", 1)[0] for path in paths}:
                 system.create_dir(parent)
             for path, content in zip(paths, batch.column(1)):
-                with system.open_output_stream(path) as stream:
+                draft = f"{base}/.{uuid.uuid4().hex}"
+                with system.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
+                system.move(draft, path)
             yield pa.record_batch({"files": [batch.num_rows]})
 
     files.mapInArrow(write, "files long").write.format("noop").mode("append").save()

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cambist.functions.statuses import SETTLED, has_status
-from cambist.operators.lookup import lookup
-from cambist.operators.order_changes import CHANGE_RANK, is_delete
+from cambist.operators.order_changes import CHANGE_RANK, is_delete, named_in
 from cambist.schemas import AMOUNT_TOTAL, ORDER_CHANGES
 from cambist.session import checkpoint
 from cambist.sources.root import StorageRoot
@@ -62,10 +61,9 @@ def _transitions(batch: DataFrame, starting: DataFrame, log: Table) -> DataFrame
     known = starting
     if log.version().folders:
         known = known.union(log.read().select("order_id", "after"))
-    touched = lookup(known, incoming.select("order_id"), ["order_id"], ["order_id"], "semi")
-    return incoming.join(touched.groupBy("order_id").agg(F.max("state").alias("before")), "order_id", "left").where(
-        F.col("before").isNull() | (F.col("after") > F.col("before"))
-    )
+    before = named_in(known, incoming).groupBy("order_id").agg(F.max("state").alias("before"))
+    is_newer = F.col("before").isNull() | (F.col("after") > F.col("before"))
+    return incoming.join(before, "order_id", "left").where(is_newer)
 
 
 def _contributions(states: DataFrame, column: str, sign: int) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cambist.operators.rates import has_key, table_rows, upsert
+from cambist.operators.rates import LOAD_THEN_RATE, has_key, table_rows, upsert
 from cambist.operators.raw_records import check_lines, rejected_lines, sound_records
 from cambist.plans.convert import SAME_DAY, Rule, convert_stored_orders
+from cambist.plans.prepare import labels_in, prepare_files
 from cambist.plans.rate_table import set_aside_keyless
 from cambist.session import checkpoint
 from cambist.sources.root import StorageRoot
@@ -19,15 +20,15 @@ REVISION_ALERTS = "rate_revision_alerts"
 
 def upsert_newest(root: StorageRoot, prepared: DataFrame) -> None:
     """Upsert prepared rows so that the newest load wins, in whatever order and however often they come."""
-    root.rates.replace(upsert(root.rates.read(), table_rows(prepared), newest_wins=True))
+    root.rates.replace(upsert(root.rates.read(), table_rows(prepared), LOAD_THEN_RATE))
 
 
 def load_new_files(root: StorageRoot, files: DataFrame | None = None, rule: Rule = SAME_DAY) -> None:
     """Prepare and upsert the raw files not yet handled, bring the orders up to date, and end.
 
-    ``files`` is a stream of raw files, by default the raw zone. A file adds to its load; to replace
-    a load, prepare it again. Orders are converted once, after the last batch, so they are not
-    rewritten for every batch and a zero rate that a later file repairs does no harm.
+    ``files`` is a stream of raw files, by default the raw zone. Each file is read once and adds to
+    its load. Orders are converted after the last batch, so they are not rewritten for every batch
+    and a zero rate that a later file repairs does no harm.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -41,6 +42,22 @@ def load_new_files(root: StorageRoot, files: DataFrame | None = None, rule: Rule
     convert_stored_orders(root, rule)
 
 
+def reload_changed_loads(root: StorageRoot, rule: Rule = SAME_DAY) -> None:
+    """Like ``load_new_files``, but prepare whole every raw load in which a new file has appeared.
+
+    This reads a load's earlier files again. In return it suits a zone whose loads are landed anew
+    or were prepared by other jobs, where adding the new files would keep stale rows or double them.
+    """
+
+    def reload(batch: DataFrame, _: int) -> None:
+        labels = labels_in(batch)
+        prepare_files(root, root.raw.files(labels), labels)
+        root.rates.replace(upsert(root.rates.read(), table_rows(root.prepared.read(labels)), ["load_day"]))
+
+    run_stream(root, "raw_loads", root.raw.stream().select("load_day").writeStream.foreachBatch(reload))
+    convert_stored_orders(root, rule)
+
+
 def keep_rates_current(root: StorageRoot, prepared: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert a stream of prepared rows into the rate table; a late older load never undoes a newer one."""
 

@@ -154,6 +154,7 @@ def test_compaction_keeps_every_row_and_loads_stay_replaceable(spark, root):
     assert not list(Path(root.prepared.path).glob("day=*"))
     root.prepared.replace(rows.prepared(spark, NEW))
     assert stored_rates(root) == [None, 3, 3, 4, 5]
+    assert plan_of(root.prepared.read(["20240103"])).count("FileScan") == 1
     root.prepared.expire(["20240101", "20240102"])
     assert stored_rates(root) == [5]
     root.prepared.compact()

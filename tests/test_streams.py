@@ -11,6 +11,7 @@ from pyarrow import parquet
 from cambist.errors import ZeroRateError
 from cambist.operators.raw_records import check_lines, rejected_lines
 from cambist.plans.ingest import ingest_daily
+from cambist.plans.refresh import refresh_daily
 from cambist.queries import shared_sql, streams
 from cambist.schemas import EUR_COLUMN, ORDER_CORE
 from cambist.sources.datasets import dataset_path, read_dataset, stream_dataset
@@ -135,6 +136,19 @@ def test_the_raw_zone_is_watched_for_new_files(spark, root):
         assert root.prepared.read().count() == 10
 
 
+def test_a_load_that_is_landed_again_replaces_its_rows_and_rates(spark, root):
+    root.orders.replace(rows.orders(spark))
+    refresh_daily(root, rows.feed(spark, [("2023-04-27", "USD", "11")]), date(2023, 4, 28))
+    rates.reload_changed_loads(root)
+    assert rows_of(root.prepared.read(), "exchange_rate") == [(11,)]
+    ingest_daily(root, rows.feed(spark, [("2023-04-27", "USD", "2")]), date(2023, 4, 28))
+    rates.reload_changed_loads(root)
+    assert rows_of(root.prepared.read(), "exchange_rate") == [(2,)]
+    put_raw_file(root, "20230426", f"{HEADER}D,USD,2023-04-27,99")
+    rates.reload_changed_loads(root)
+    assert euros(root.orders.read()) == {1: 55}
+
+
 def test_a_stream_can_keep_running(spark, root, tmp_path):
     folder = dataset_path(tmp_path, "prepared_rates")
     query = rates.keep_rates_current(root, stream_dataset(spark, tmp_path, "prepared_rates"), every="100 milliseconds")
