@@ -14,7 +14,7 @@ class MissingColumnsError(CambistError):
 
 
 class StorageError(CambistError):
-    """A stored table or load is absent, or could not be published."""
+    """A stored table or load is absent or unsound, or could not be published."""
 
 
 class ZeroRateError(CambistError):

@@ -69,13 +69,14 @@ def unusual_days(converted: DataFrame, threshold: float = 5.0) -> DataFrame:
         )
     )
     shifted = (F.col("sized") >= _FEWEST_ORDERS) & (F.abs(size_shift) > _SMALLEST_SIZE_SHIFT)
+    unvalued = (F.col("valued") == 0) & (F.col("order_count") >= _FEWEST_ORDERS)
     revenue_off = F.abs("revenue_score") > threshold
     kind = (
         F.when(F.col("count_score") > threshold, "sales_peak")
         .when(F.col("count_score") < -threshold, "lost_orders")
         .when(shifted & (F.col("size_score") > threshold), "amounts_too_high")
         .when(shifted & (F.col("size_score") < -threshold), "amounts_too_low")
-        .when(F.col("usually_valued") & (F.col("valued") == 0) & (F.col("order_count") >= _FEWEST_ORDERS), "unconverted")
+        .when(F.col("usually_valued") & unvalued, "unconverted")
         .when(revenue_off & (2 * F.col("largest") >= F.abs(excess)), "outsized_order")
         .when(revenue_off, "unusual_revenue")
     )

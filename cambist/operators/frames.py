@@ -1,6 +1,7 @@
 """Small helpers that shape a DataFrame without changing what it says."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
+def union_all(spark: SparkSession, schema: StructType, frames: Sequence[DataFrame]) -> DataFrame:
+    """Unite any number of frames that have the columns of ``schema``, even none."""
+    return reduce(DataFrame.unionByName, frames) if frames else empty(spark, schema)
+
+
 def has_column(frame: DataFrame, name: str) -> bool:
     """Look for a column the way Spark resolves it, whatever its letter case."""
     return name.lower() in (column.lower() for column in frame.columns)

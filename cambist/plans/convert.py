@@ -11,9 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cambist.errors import StorageError
 from cambist.functions.dates import month_part
 from cambist.operators.conversion import MAX_RATE_AGE_DAYS, convert_as_of, convert_same_day, refuse_zero_rates
 from cambist.operators.frames import require_columns
+from cambist.operators.rates import TABLE_KEY
 from cambist.schemas import EUR_AMOUNT, EUR_COLUMN, RATES
 from cambist.sources.root import StorageRoot
 from cambist.sources.table import PART, Table
@@ -63,6 +65,12 @@ class Valuation:
         if months != []:
             orders.replace(self.apply(orders.read(months)), months, self.notes)
 
+    def append(self, orders: Table, new_orders: DataFrame, batch_id: int | None = None) -> None:
+        """Bring a table up to date and add converted orders to it, so that it stays up to date."""
+        if orders.version().folders:
+            self.refresh(orders)
+        orders.append(self.apply(new_orders), self.notes, batch_id)
+
 
 def ensure_eur_column(root: StorageRoot) -> bool:
     """Give the stored orders a euro column if they lack one, and tell whether it was added."""
@@ -74,6 +82,11 @@ def convert_stored_orders(root: StorageRoot, rule: Rule = SAME_DAY) -> None:
     Valuation(rule, root.rates.read()).refresh(root.orders)
 
 
+def add_orders(root: StorageRoot, new_orders: DataFrame, rule: Rule = SAME_DAY) -> None:
+    """Convert new orders and append them. Unlike a plain append, this causes no full conversion later."""
+    Valuation(rule, root.rates.read()).append(root.orders, new_orders)
+
+
 def restate_orders(root: StorageRoot, rule: Rule = SAME_DAY) -> DataFrame:
     """Convert like ``convert_stored_orders``, logging each order whose euro value changes.
 
@@ -103,6 +116,17 @@ def months_of(orders: DataFrame) -> list[str]:
 
 
 def _monthly_fingerprints(rates: DataFrame, reach_days: int) -> dict[str, int]:
+    """Hash the rates that reach into each month. A repeated key, which would double orders, is refused."""
     first, last = (F.trunc(F.date_add("rate_date", days), "month") for days in (0, reach_days))
-    reached = rates.withColumn("month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
-    return dict(reached.groupBy(month_part(F.col("month"))).agg(F.bit_xor(F.xxhash64(*RATES.names))).collect())
+    months = (
+        rates.withColumn("month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
+        .groupBy(month_part(F.col("month")).alias("part"))
+        .agg(
+            F.bit_xor(F.xxhash64(*RATES.names)).alias("fingerprint"),
+            (F.count("currency_code") > F.count_distinct(*TABLE_KEY)).alias("repeats"),
+        )
+        .collect()
+    )
+    if repeated := [month.part for month in months if month.repeats]:
+        raise StorageError(f"The rate table has several rows for one date and currency around {min(repeated)}.")
+    return {month.part: month.fingerprint for month in months}

@@ -16,6 +16,12 @@ def labels_in(rows: DataFrame) -> list[str]:
     return sorted(row.load_day for row in rows.select("load_day").distinct().collect())
 
 
+def sift(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse raw files once, and give their sound records and their rejected lines."""
+    checked = checkpoint(check_lines(files))
+    return sound_records(checked), checkpoint(rejected_lines(checked))
+
+
 def prepare_load(root: StorageRoot, label: str) -> None:
     """Prepare one load of the raw zone in place of its earlier version, which a failure leaves intact."""
     if label not in root.raw.labels():
@@ -26,9 +32,9 @@ def prepare_load(root: StorageRoot, label: str) -> None:
 def prepare_files(root: StorageRoot, files: DataFrame, labels: Collection[str] | None = None) -> None:
     """Replace each load in ``files`` by its sound records, even if it has none, and quarantine the rest."""
     labels = labels_in(files) if labels is None else labels
-    checked = checkpoint(check_lines(files))
-    root.quarantine.replace(rejected_lines(checked), labels)
-    root.prepared.replace(sound_records(checked), labels)
+    sound, rejected = sift(files)
+    root.quarantine.replace(rejected, labels)
+    root.prepared.replace(sound, labels)
 
 
 def quarantine_files(root: StorageRoot, files: DataFrame) -> None:

@@ -1,7 +1,6 @@
 """The zones of typed rows: prepared rates, and the quarantine of rejected lines."""
 
 from collections.abc import Collection
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql.types import StringType, StructType
 
 from cambist.errors import StorageError
 from cambist.functions.dates import month_part
-from cambist.operators.frames import clustered, empty
+from cambist.operators.frames import clustered, union_all
 from cambist.schemas import PREPARED_RATES, REJECTED_LINES
 from cambist.sources.load_folders import LoadFolders
 from cambist.sources.table import PART, Table
@@ -28,7 +27,7 @@ class ParquetZone:
         stored = StructType([f for f in self._schema if f.name != "load_day"]).add("day", StringType())
         scans = self._loads.scans(self._spark.read.format("parquet").schema(stored), labels)
         rows = [self._from_folders(scan).select(*self._schema.names) for scan in scans]
-        return reduce(DataFrame.unionByName, rows) if rows else empty(self._spark, self._schema)
+        return union_all(self._spark, self._schema, rows)
 
     def replace(self, rows: DataFrame, labels: Collection[str] = ()) -> None:
         """Replace each load found in ``rows`` whole. Any of ``labels`` without rows is emptied."""
@@ -68,7 +67,7 @@ class PreparedZone(ParquetZone):
     def __init__(self, spark: SparkSession, path: str, date_folders: bool = True):
         super().__init__(spark, path, PREPARED_RATES, ("time_period", "currency"))
         self._date_folders = date_folders
-        self.compacted = Table(spark, f"{path}_by_month", PREPARED_RATES)
+        self.compacted = Table(spark, f"{path}_by_month", PREPARED_RATES, required=PREPARED_RATES.names)
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """Read all loads or some, wherever they are kept."""

@@ -2,21 +2,20 @@
 
 import uuid
 from collections.abc import Collection, Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampType
 
-from cambist.operators.frames import empty
-from cambist.schemas import FEED, RATE_FILES
+from cambist.operators.frames import union_all
+from cambist.schemas import FEED, record
 from cambist.sources.load_folders import LoadFolders
 
-FILE_COLUMNS = ("file_id", "load_day", "file_name", "payload")
-
-_WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary, day string"
+_WHOLE_FILES = record(
+    path=StringType(), modificationTime=TimestampType(), length=LongType(), content=BinaryType(), day=StringType()
+)
 _HEADER = [name.upper() for name in FEED.names]
 _CSV = {
     "header": True,
@@ -60,7 +59,7 @@ class RawZone:
         """Read back every feed column of loads written by ``land``; another header is an error."""
         schema = StructType([*FEED]).add("day", StringType())
         reader = self._spark.read.format("csv").schema(schema).options(**_CSV, multiLine=True, enforceSchema=False)
-        rows = reduce(DataFrame.unionByName, self._loads.scans(reader, labels) or [empty(self._spark, schema)])
+        rows = union_all(self._spark, schema, self._loads.scans(reader, labels))
         return rows.select(F.col("day").alias("load_day"), *FEED.names)
 
     def unpack(self, archive: DataFrame) -> None:
@@ -78,9 +77,7 @@ class RawZone:
     def files(self, labels: Collection[str] | None = None) -> DataFrame:
         """Give one row per file of all loads or some, with its whole text as ``payload``."""
         scans = self._loads.scans(self._spark.read.format("binaryFile").schema(_WHOLE_FILES), labels)
-        if not scans:
-            return empty(self._spark, RATE_FILES).select(*FILE_COLUMNS)
-        return _as_files(reduce(DataFrame.unionByName, scans))
+        return _as_files(union_all(self._spark, _WHOLE_FILES, scans))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Give the rows of ``files`` as a stream, each file once, however old it is when it lands."""
@@ -98,7 +95,8 @@ def _as_files(whole_files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     given_id = F.regexp_extract(name, r"\Afile-(-?[0-9]+)\.csv\z", 1).try_cast("long")
     file_id = F.coalesce(given_id, F.xxhash64("day", name))
-    return whole_files.select(file_id, "day", name, F.col("content").cast("string")).toDF(*FILE_COLUMNS)
+    files = whole_files.select(file_id, "day", name, F.col("content").cast("string"))
+    return files.toDF("file_id", "load_day", "file_name", "payload")
 
 
 def _write_files(files: DataFrame, folder: str) -> None:

@@ -1,5 +1,6 @@
 """The folder under which the jobs keep everything."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cambist.functions.dates import month_part
-from cambist.schemas import STORED_RATES
+from cambist.schemas import ORDER_VALUES, RATES, STORED_RATES
 from cambist.sources.parquet_zones import PreparedZone, Quarantine
 from cambist.sources.raw_zone import RawZone
 from cambist.sources.table import Table
@@ -41,16 +42,18 @@ class StorageRoot:
     @cached_property
     def rates(self) -> Table:
         """One rate per date and currency."""
-        return self.table("exchange_rates", STORED_RATES)
+        return self.table("exchange_rates", STORED_RATES, required=RATES.names)
 
     @cached_property
     def orders(self) -> Table:
         """The orders, split by month so that a revised rate rewrites only its own month."""
-        return self.table("orders", split_by=month_part(F.col("order_date")))
+        return self.table("orders", split_by=month_part(F.col("order_date")), required=ORDER_VALUES)
 
-    def table(self, name: str, schema: StructType | None = None, split_by: Column | None = None) -> Table:
+    def table(
+        self, name: str, schema: StructType | None = None, split_by: Column | None = None, required: Sequence[str] = ()
+    ) -> Table:
         """Open any table by name."""
-        return Table(self.spark, f"{self.path}/tables/{name}", schema, split_by)
+        return Table(self.spark, f"{self.path}/tables/{name}", schema, split_by, required)
 
     def checkpoint_path(self, stream: str) -> str:
         """Name the folder in which a stream keeps its progress and state."""

@@ -8,13 +8,13 @@ Each write therefore goes to a new folder under ``data/``, and is published by o
 import json
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from cambist.errors import StorageError
-from cambist.operators.frames import empty
+from cambist.operators.frames import require_columns, union_all
 from cambist.sources.files import FileSystem
 
 PART = "table_part"
@@ -51,12 +51,18 @@ class Table:
 
     With a declared ``schema`` it reads as empty until it is first written. ``split_by`` puts each
     row into a named part, such as a month, so that parts can be read and replaced on their own.
+    ``required`` names the columns that attached data must have.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, split_by: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        split_by: Column | None = None,
+        required: Collection[str] = (),
     ):
-        self._spark, self._schema, self._split_by = spark, schema, split_by
+        self._spark, self._schema, self._split_by, self._required = spark, schema, split_by, required
         self._files = FileSystem(spark, path)
         self._latest = 0
         self.path = path
@@ -69,7 +75,7 @@ class Table:
     def read(self, parts: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """Read the table or some of its parts. Later writes do not affect the result."""
         state = self.version(version)
-        return self._scan(self._schema or self._schema_of(state), state.folders_of(parts))
+        return self._scan(self._schema_of(state), state.folders_of(parts))
 
     def create(self, schema: StructType) -> None:
         """Publish the table without rows, unless it exists."""
@@ -78,9 +84,10 @@ class Table:
 
     def attach(self, parquet_path: str) -> None:
         """Make existing Parquet data the table's content, without copying or ever changing it."""
-        schema = self._schema or self._spark.read.parquet(parquet_path).schema
+        existing = self._spark.read.parquet(parquet_path)
+        require_columns(existing, self._required)
         location = FileSystem(self._spark, parquet_path).qualified(parquet_path)
-        self._publish(self.version(), schema, {location: None})
+        self._publish(self.version(), self._widened(Version(), existing.schema), {location: None})
 
     def replace(
         self,
@@ -94,11 +101,10 @@ class Table:
 
         ``check`` is given the rows as written, and can prevent their publication by raising.
         """
-        base, schema = self.version(), rows.drop(PART).schema
+        base = self.version()
         outgoing = set(base.folders_of(parts))
         kept = {folder: part for folder, part in base.folders.items() if folder not in outgoing}
-        if kept:
-            schema = self._widened(base, schema)
+        schema = self._widened(base if kept else Version(), rows.drop(PART).schema)
         written = self._write(rows)
         if check:
             check(self._scan(schema, list(written)))
@@ -138,13 +144,14 @@ class Table:
         return [f"{self.path}/{folder}" for folder in stored if folder not in used]
 
     def _schema_of(self, state: Version) -> StructType:
-        if state.schema is None:
+        if state.schema is None and self._schema is None:
             raise StorageError(f"There is no table at {self.path} yet.")
-        return StructType.fromJson(state.schema)
+        return StructType.fromJson(state.schema or self._schema.jsonValue())
 
     def _widened(self, base: Version, incoming: StructType) -> StructType:
-        """Give the stored columns followed by any new ones. A column cannot change its type."""
-        columns = {column.name.lower(): column for column in self._schema_of(base)} if base.schema else {}
+        """Give the stored or declared columns followed by any new ones. A column cannot change its type."""
+        known = self._schema_of(base) if base.schema or self._schema else []
+        columns = {column.name.lower(): column for column in known}
         for column in incoming:
             stored = columns.setdefault(column.name.lower(), column).dataType.simpleString()
             if stored != column.dataType.simpleString():
@@ -152,8 +159,11 @@ class Table:
         return StructType(list(columns.values()))
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" if folder.startswith("data/") else folder for folder in folders]
-        return self._spark.read.schema(schema).parquet(*paths) if paths else empty(self._spark, schema)
+        """Read folders. Attached ones are scanned apart, since they may have partitions of their own."""
+        own = [f"{self.path}/{folder}" for folder in folders if folder.startswith("data/")]
+        attached = [folder for folder in folders if not folder.startswith("data/")]
+        scans = [self._spark.read.schema(schema).parquet(*paths) for paths in (own, attached) if paths]
+        return union_all(self._spark, schema, scans)
 
     def _write(self, rows: DataFrame) -> dict[str, str | None]:
         """Write rows to a new folder. Rows that already have the part column keep their order."""
@@ -170,9 +180,8 @@ class Table:
     def _publish(
         self, base: Version, schema: StructType, folders: dict, notes: dict | None = None, batch_id: int | None = None
     ) -> None:
-        state = replace(base, number=base.number + 1, schema=schema.jsonValue(), folders=folders, notes=notes or {})
-        if batch_id is not None:
-            state = replace(state, batch_id=batch_id)
+        last_batch = base.batch_id if batch_id is None else batch_id
+        state = Version(base.number + 1, schema.jsonValue(), folders, notes or {}, last_batch)
         self._files.create_text(self._version_file(state.number), json.dumps(asdict(state)))
 
     def _latest_number(self) -> int:

@@ -82,10 +82,7 @@ def value_orders_as_rates_arrive(
             return
         new_orders, new_rates = (batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in batch.columns)
         upsert_newest(root, new_rates)
-        valuation = Valuation(Rule("value_or_wait", value_or_wait), root.rates.read())
-        if table.version().folders:
-            valuation.refresh(table)
-        table.append(valuation.apply(new_orders), valuation.notes, batch_id)
+        Valuation(Rule("value_or_wait", value_or_wait), root.rates.read()).append(table, new_orders, batch_id)
 
     both = orders.select(F.struct("*").alias("new_order")).unionByName(
         prepared.select(F.struct("*").alias("new_rate")), allowMissingColumns=True

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cambist.operators.frames import spread
 from cambist.operators.rates import LOAD_THEN_RATE, has_key, table_rows, upsert
-from cambist.operators.raw_records import check_lines, rejected_lines, sound_records
 from cambist.plans.convert import SAME_DAY, Rule, convert_stored_orders
-from cambist.plans.prepare import labels_in, prepare_files
+from cambist.plans.prepare import labels_in, prepare_files, sift
 from cambist.plans.rate_table import set_aside_keyless
-from cambist.session import checkpoint
 from cambist.sources.root import StorageRoot
 from cambist.streaming.runner import mirror_aggregate, run_stream
 
@@ -32,10 +31,11 @@ def load_new_files(root: StorageRoot, files: DataFrame | None = None, rule: Rule
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        checked, change = checkpoint(check_lines(batch)), f"batch-{batch_id:010d}"
-        root.quarantine.extend(rejected_lines(checked), change)
-        root.prepared.extend(sound_records(checked), change)
-        upsert_newest(root, sound_records(checked))
+        sound, rejected = sift(spread(batch, "file_id"))
+        change = f"batch-{batch_id:010d}"
+        root.quarantine.extend(rejected, change)
+        root.prepared.extend(sound, change)
+        upsert_newest(root, sound)
 
     files = root.raw.stream() if files is None else files
     run_stream(root, "raw_files", files.writeStream.foreachBatch(load))

@@ -28,6 +28,7 @@ _AMOUNTS = ["0", "0.01", "-0.01", "19.99", "19.99", "-250", "99999999999.99", No
 _LABELS = ["20230428", "20240102", "20240301", "20240411", "20240412", "20240415", "20240927"]
 _VALUE_TEXTS = ["", "NaN", "nan", "1e3", " 1.5", "1.", ".5", "+1", "1,5", "-2.0000005", "1.2345675", "123456789012"]
 _DATE_TEXTS = ["2023-02-29", "2024-1-02", "2024-01-02 ", "2024-01", "0000-01-01", "２０２４-01-02", ""]
+_TITLES = [None, "", ' padded, "quoted" ', "back\\slash", 'a\\"b', "two\nlines", "cr\r\nlf"]
 _HEADERS = [
     "FREQ,CURRENCY,TIME_PERIOD,OBS_VALUE",
     'NOTE,obs_value,"Currency",Time_Period,freq',
@@ -121,7 +122,7 @@ def _feed(chance: random.Random) -> list[tuple]:
         for code in [*_LEVELS, "CHF"]:
             for freq, base in [("D", "EUR"), ("D", "USD"), ("M", "EUR")]:
                 value = chance.choice([None, *_VALUE_TEXTS]) if chance.random() < 0.3 else str(_rate(chance, code))
-                title = chance.choice([None, "", ' padded, "quoted" ', "back\\slash", 'a\\"b', "two\nlines", "cr\r\nlf"])
+                title = chance.choice(_TITLES)
                 rows.append((f"{freq}.{code}.{base}", freq, code, base, day, value, chance.choice(["A", ""]), title))
     return rows
 
@@ -154,7 +155,8 @@ def _files(chance: random.Random) -> list[tuple]:
         "20241001": [_payload(chance, _HEADERS[0], 0), "FREQ,CUR"],
         "20241003": [_payload(chance, header, 0.2) for header in _HEADERS * 5],
     }
-    loads["20241003"] += ["<html>\n<p>Error</p>", f"{_HEADERS[0]}\r\nD,USD,2024-10-01,1.5\r", "", *loads["20241003"][:2]]
+    loads["20241003"] += ["<html>\n<p>Error</p>", f"{_HEADERS[0]}\r\nD,USD,2024-10-01,1.5\r", ""]
+    loads["20241003"] += loads["20241003"][:2]
     files = [(label, payload) for label, payloads in loads.items() for payload in payloads]
     ids = chance.sample(range(-5, 1000), len(files))
     return [(i, label, "same name.csv", _moment(chance, DAYS[-1]), text) for i, (label, text) in zip(ids, files)]

@@ -102,5 +102,6 @@ def test_reports_on_the_hand_made_orders(spark):
     assert dict(revenue.revenue_by_currency(orders, ["pending"]).collect()) == {"GBP": 40}
     assert [total for _, total in revenue.revenue_over_time(orders).collect()] == [55, 110, 1315, 250, 5]
     assert rows_of(revenue.revenue_over_time(orders, "week")) == [("2023-04-24", 1730), ("2023-05-01", 5)]
-    in_euros = revenue.revenue_over_time(conversion.convert_as_of(orders, rows.rates(spark)), "month", amount=EUR_COLUMN)
+    converted = conversion.convert_as_of(orders, rows.rates(spark))
+    in_euros = revenue.revenue_over_time(converted, "month", amount=EUR_COLUMN)
     assert rows_of(in_euros) == [("2023-04-01", Decimal("476.666667")), ("2023-05-01", None)]

@@ -14,7 +14,9 @@ from cambist.sources.database import embedded_database
 from tests import rows
 from tests.rows import euros, rows_of
 
-ORDER_COLUMNS = "order_id BIGINT NOT NULL, order_date DATE, currency_code CLOB, revenue DECIMAL(18,2), order_status CLOB"
+ORDER_COLUMNS = (
+    "order_id BIGINT NOT NULL, order_date DATE, currency_code CLOB, revenue DECIMAL(18,2), order_status CLOB"
+)
 
 
 @pytest.fixture

@@ -165,6 +165,20 @@ def test_another_rule_or_a_foreign_write_converts_everything_again(spark, conver
     assert euros(converted_root.orders.read()) == rows.AS_OF_EUROS | {13: 10}
 
 
+def test_added_orders_are_converted_without_rewriting_the_others(spark, converted_root):
+    before = converted_root.orders.version()
+    convert.add_orders(converted_root, rows.orders(spark, [(13, "2023-04-27", "USD", "11")]))
+    convert.convert_stored_orders(converted_root)
+    assert before.folders.keys() < converted_root.orders.version().folders.keys()
+    assert euros(converted_root.orders.read()) == rows.SAME_DAY_EUROS | {13: 10}
+
+
+def test_a_repeated_rate_key_is_refused_before_it_doubles_orders(spark, converted_root):
+    converted_root.rates.append(rows.rates(spark, rows.RATES[:1]))
+    with pytest.raises(StorageError, match="several rows"):
+        convert.convert_stored_orders(converted_root)
+
+
 def test_a_zero_rate_is_stored_but_refused_until_the_table_is_restored(converted_root):
     before = converted_root.orders.version()
     upsert_rate(converted_root, "2023-04-27", "0")

@@ -107,7 +107,8 @@ def test_a_rate_estimate_sees_neither_its_own_point_nor_later_dates(spark, data_
 
 @pytest.mark.parametrize("start", [date(2024, 3, 1), date(2024, 8, 1)])
 def test_the_forecast_beats_the_baseline(spark, data_dirs, start):
-    days = estimates.revenue_forecast(spark, data_dirs["medium"], start).toPandas().set_index("order_date").astype(float)
+    forecast = estimates.revenue_forecast(spark, data_dirs["medium"], start)
+    days = forecast.toPandas().set_index("order_date").astype(float)
     assert sorted(days.index) == [start + timedelta(offset) for offset in range(28)]
     assert (days.forecast_eur - days.actual_eur).abs().sum() < (days.baseline_eur - days.actual_eur).abs().sum()
 

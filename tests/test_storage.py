@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from cambist import StorageRoot
-from cambist.errors import StorageError
+from cambist.errors import MissingColumnsError, StorageError
 from cambist.operators.rate_series import rate_trend
 from cambist.plans import rate_table
 from cambist.session import scratch_folder, shared_folder
@@ -84,6 +84,16 @@ def test_appended_rows_may_lack_or_add_columns_but_not_change_a_type(spark, root
     assert rows_of(table.read()) == [(0, "a", None), (1, None, "b")]
 
 
+def test_attached_data_keeps_its_partitions_and_must_have_the_required_columns(spark, root, tmp_path):
+    source = str(tmp_path / "orders")
+    rows.orders(spark).write.partitionBy("order_date").parquet(source)
+    root.orders.attach(source)
+    root.orders.append(rows.orders(spark, [(13, "2024-01-01")]))
+    assert rows_of(root.orders.read(), "order_id", "order_date") == [*(o[:2] for o in rows.ORDERS), (13, "2024-01-01")]
+    with pytest.raises(MissingColumnsError, match="rate_date, rate_to_eur"):
+        root.rates.attach(source)
+
+
 def test_the_newest_of_many_versions_is_found(spark, root):
     table = root.table("numbers")
     table.create(spark.range(0).schema)
