@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Orders that count as revenue, orders that still may, and orders that never will.
 SETTLED = ("complete", "closed")
 OPEN = ("pending", "processing", "on_hold")
 CANCELED = ("canceled",)

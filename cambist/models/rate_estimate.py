@@ -13,17 +13,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cambist.operators.rate_series import POINT, with_returns
-from cambist.session import checkpoint
+from cambist.operators.rate_series import POINT, POINT_DDL, with_returns
+from cambist.session import checkpoint, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _BASKETS = 128
 # A daily move beyond this is a slipped digit or a devaluation, and says nothing about other currencies.
 _LARGEST_MOVE = 0.05
+# The ridge penalty weighs as much as this many points on which the currency did not follow.
 _RIDGE_POINTS = 20
-_SCHEMA = (
-    "currency string, time_period date, exchange_rate decimal(18,6), previous_rate decimal(18,6), "
-    "estimated_rate double"
-)
 
 
 def estimate_rates(series: DataFrame, learn_before: date, min_points: int = 100) -> DataFrame:
@@ -32,42 +31,51 @@ def estimate_rates(series: DataFrame, learn_before: date, min_points: int = 100)
     Only currencies with ``min_points`` earlier points are estimated. An estimate uses the
     currency's earlier points and other currencies up to the same date, never the point itself.
     """
-    basket = F.pmod(F.xxhash64("currency"), F.lit(_BASKETS))
-    returns = checkpoint(with_returns(series).withColumn("basket", basket))
-    ordinary = F.when(F.abs("log_return") <= _LARGEST_MOVE, F.col("log_return")).otherwise(0.0)
-    # One row per date, holding at most one level for each basket.
-    levels = (
-        returns.groupBy("basket", "time_period")
-        .agg(F.sum(ordinary).alias("move"))
-        .withColumn("level", F.sum("move").over(Window.partitionBy("basket").orderBy("time_period")))
-        .groupBy("time_period")
-        .agg(F.map_from_entries(F.collect_list(F.struct("basket", "level"))).alias("by_basket"))
-        .select(
-            "time_period",
-            F.transform(
-                F.sequence(F.lit(0), F.lit(_BASKETS - 1)), lambda b: F.try_element_at("by_basket", b.cast("long"))
-            ).alias("levels"),
-        )
-    )
 
     def estimate(points: pd.DataFrame) -> pd.DataFrame:
         points = points.sort_values("time_period")
         known = (points["time_period"] < learn_before).to_numpy()
-        levels = np.stack(points["levels"].to_numpy()).astype(float)
-        moves = np.nan_to_num(np.diff(levels, axis=0, prepend=np.nan))
-        moves[:, points["basket"].iloc[0]] = 0.0
-        own = points["log_return"].to_numpy(float)
-        lesson = known & (np.abs(own) <= _LARGEST_MOVE)
-        gram = moves[lesson].T @ moves[lesson]
-        penalty = _RIDGE_POINTS * np.trace(gram) / max(1, np.count_nonzero(moves[lesson])) + 1e-12
-        slopes = np.linalg.solve(gram + penalty * np.eye(_BASKETS), moves[lesson].T @ own[lesson])
-        # Start from the median of the last three points if the previous one alone is far off.
-        previous = points["previous_rate"].astype(float)
-        steady = previous.rolling(3).median()
-        base = previous.mask(np.abs(np.log(previous / steady)) > 10 * _LARGEST_MOVE, steady)
-        estimated = base * np.exp(np.clip(moves @ slopes, -_LARGEST_MOVE, _LARGEST_MOVE))
+        estimated = _starting_rates(points) * np.exp(_expected_returns(points, known))
         result = points[[*POINT, "previous_rate"]].assign(estimated_rate=estimated)
         return result[~known & (known.sum() >= min_points)]
 
+    returns = checkpoint(with_returns(series).withColumn("basket", F.pmod(F.xxhash64("currency"), F.lit(_BASKETS))))
+    schema = f"{POINT_DDL}, previous_rate decimal(18,6), estimated_rate double"
     # A group is one currency's series, which has at most one point per calendar day.
-    return returns.join(levels, "time_period").groupBy("currency").applyInPandas(estimate, _SCHEMA)
+    return returns.join(_basket_levels(returns), "time_period").groupBy("currency").applyInPandas(estimate, schema)
+
+
+def _basket_levels(returns: DataFrame) -> DataFrame:
+    """Give each date an array of ``levels``, one for each basket and null where it has no quote."""
+    ordinary = F.when(F.abs("log_return") <= _LARGEST_MOVE, F.col("log_return")).otherwise(0.0)
+    baskets = F.sequence(F.lit(0).cast("long"), F.lit(_BASKETS - 1))
+    return (
+        returns.groupBy("basket", "time_period")
+        .agg(F.sum(ordinary).alias("move"))
+        .withColumn("level", F.sum("move").over(Window.partitionBy("basket").orderBy("time_period")))
+        .groupBy("time_period")
+        .agg(F.map_from_entries(F.collect_list(F.struct("basket", "level"))).alias("quoted"))
+        .select("time_period", F.transform(baskets, lambda basket: F.try_element_at("quoted", basket)).alias("levels"))
+    )
+
+
+def _expected_returns(points: pd.DataFrame, known: np.ndarray) -> np.ndarray:
+    """Fit one currency's returns on its ``known`` points, and predict them on all."""
+    levels = np.stack(points["levels"].to_numpy()).astype(float)
+    moves = np.nan_to_num(np.diff(levels, axis=0, prepend=np.nan))
+    # The currency's own basket contains the very return that is to be estimated.
+    moves[:, points["basket"].iloc[0]] = 0.0
+    returns = points["log_return"].to_numpy(float)
+    ordinary = known & (np.abs(returns) <= _LARGEST_MOVE)
+    features, targets = moves[ordinary], returns[ordinary]
+    gram = features.T @ features
+    penalty = _RIDGE_POINTS * np.trace(gram) / max(1, np.count_nonzero(features)) + 1e-12
+    slopes = np.linalg.solve(gram + penalty * np.eye(_BASKETS), features.T @ targets)
+    return np.clip(moves @ slopes, -_LARGEST_MOVE, _LARGEST_MOVE)
+
+
+def _starting_rates(points: pd.DataFrame) -> pd.Series:
+    """Give each point the previous rate, or the median of the last three if that one alone is far off."""
+    previous = points["previous_rate"].astype(float)
+    steady = previous.rolling(3).median()
+    return previous.mask(np.abs(np.log(previous / steady)) > 10 * _LARGEST_MOVE, steady)

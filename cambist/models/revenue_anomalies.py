@@ -32,66 +32,22 @@ _DEVIATIONS_AT_P90 = 1.645
 
 def unusual_days(converted: DataFrame, threshold: float = 5.0) -> DataFrame:
     """List the days of each currency that score beyond ``threshold``, with the likely ``kind`` of cause."""
-    currency = Window.partitionBy("currency_code")
-    same_weekday = Window.partitionBy("currency_code", F.weekday("order_date")).orderBy("order_date")
-    revenue = F.col("revenue_eur").cast("double")
-
-    def score(distance: Column, least_spread: Column) -> Column:
-        spread = F.percentile(F.abs(distance), 0.9).over(currency) / _DEVIATIONS_AT_P90
-        return distance / F.greatest(spread, least_spread)
-
-    def steadied(count: str) -> Column:
-        """Rescale a count so that its Poisson noise is about 1 at any level (Anscombe's transform)."""
-        return 2 * F.sqrt(F.col(count) + 3 / 8)
-
-    excess, size_shift = revenue - F.col("expected_eur"), F.col("size") - F.col("usual_size")
-    # A currency with few orders has no measurable spread; a few ordinary orders are then no surprise.
-    chance_revenue = 3 * F.exp("usual_size") * F.sqrt(F.greatest("expected_orders", F.lit(1)))
-    scored = (
-        _currency_days(converted)
-        .withColumns(
-            {
-                "counts_around": neighbours(F.col("order_count"), same_weekday, _WEEKS_AROUND),
-                "revenue_around": neighbours(revenue, same_weekday, _WEEKS_AROUND),
-                "usual_size": F.median("size").over(currency),
-                "usually_valued": 2 * F.sum("valued").over(currency) > F.sum("order_count").over(currency),
-            }
-        )
-        .where(F.array_size("counts_around") >= _FEWEST_WEEKS)
-        .withColumn("expected_orders", middle(F.col("counts_around")))
-        .withColumn("expected_eur", middle(F.col("revenue_around")))
-        .withColumns(
-            {
-                "count_score": score(steadied("order_count") - steadied("expected_orders"), F.lit(1.0)),
-                "size_score": score(size_shift * F.sqrt("sized"), F.lit(0.5)),
-                "revenue_score": score(excess, F.coalesce(chance_revenue, F.lit(1.0))),
-            }
+    return (
+        _with_scores(_with_normals(_currency_days(converted)))
+        .select(
+            "currency_code",
+            "order_date",
+            _kind(threshold).alias("kind"),
+            "order_count",
+            "expected_orders",
+            "revenue_eur",
+            "expected_eur",
+            "count_score",
+            "size_score",
+            "revenue_score",
         )
+        .where(F.col("kind").isNotNull())
     )
-    shifted = (F.col("sized") >= _FEWEST_ORDERS) & (F.abs(size_shift) > _SMALLEST_SIZE_SHIFT)
-    unvalued = (F.col("valued") == 0) & (F.col("order_count") >= _FEWEST_ORDERS)
-    revenue_off = F.abs("revenue_score") > threshold
-    kind = (
-        F.when(F.col("count_score") > threshold, "sales_peak")
-        .when(F.col("count_score") < -threshold, "lost_orders")
-        .when(shifted & (F.col("size_score") > threshold), "amounts_too_high")
-        .when(shifted & (F.col("size_score") < -threshold), "amounts_too_low")
-        .when(F.col("usually_valued") & unvalued, "unconverted")
-        .when(revenue_off & (2 * F.col("largest") >= F.abs(excess)), "outsized_order")
-        .when(revenue_off, "unusual_revenue")
-    )
-    return scored.select(
-        "currency_code",
-        "order_date",
-        kind.alias("kind"),
-        "order_count",
-        "expected_orders",
-        "revenue_eur",
-        "expected_eur",
-        "count_score",
-        "size_score",
-        "revenue_score",
-    ).where(F.col("kind").isNotNull())
 
 
 def _currency_days(converted: DataFrame) -> DataFrame:
@@ -119,3 +75,61 @@ def _currency_days(converted: DataFrame) -> DataFrame:
         .withColumns({name: F.coalesce(F.when(is_busy, F.col(name)), F.lit(0)) for name in counts})
         .withColumns({name: F.when(is_busy, F.col(name)) for name in shapes})
     )
+
+
+def _with_normals(days: DataFrame) -> DataFrame:
+    """Add what is normal for each day, and its distance from that. Days with too few neighbours have no normal."""
+    currency = Window.partitionBy("currency_code")
+    same_weekday = Window.partitionBy("currency_code", F.weekday("order_date")).orderBy("order_date")
+    revenue = F.col("revenue_eur").cast("double")
+    surroundings = {
+        "counts_around": neighbours(F.col("order_count"), same_weekday, _WEEKS_AROUND),
+        "revenue_around": neighbours(revenue, same_weekday, _WEEKS_AROUND),
+        "usual_size": F.median("size").over(currency),
+        "usually_valued": 2 * F.sum("valued").over(currency) > F.sum("order_count").over(currency),
+    }
+    return (
+        days.withColumns(surroundings)
+        .where(F.array_size("counts_around") >= _FEWEST_WEEKS)
+        .withColumn("expected_orders", middle(F.col("counts_around")))
+        .withColumn("expected_eur", middle(F.col("revenue_around")))
+        .withColumn("excess", revenue - F.col("expected_eur"))
+        .withColumn("size_shift", F.col("size") - F.col("usual_size"))
+    )
+
+
+def _with_scores(days: DataFrame) -> DataFrame:
+    # A currency with few orders has no measurable spread; a few ordinary orders are then no surprise.
+    chance_revenue = 3 * F.exp("usual_size") * F.sqrt(F.greatest("expected_orders", F.lit(1)))
+    return days.withColumns(
+        {
+            "count_score": _score(_steadied("order_count") - _steadied("expected_orders"), F.lit(1.0)),
+            "size_score": _score(F.col("size_shift") * F.sqrt("sized"), F.lit(0.5)),
+            "revenue_score": _score(F.col("excess"), F.coalesce(chance_revenue, F.lit(1.0))),
+        }
+    )
+
+
+def _score(distance: Column, least_spread: Column) -> Column:
+    spread = F.percentile(F.abs(distance), 0.9).over(Window.partitionBy("currency_code")) / _DEVIATIONS_AT_P90
+    return distance / F.greatest(spread, least_spread)
+
+
+def _steadied(count: str) -> Column:
+    """Rescale a count so that its Poisson noise is about 1 at any level (Anscombe's transform)."""
+    return 2 * F.sqrt(F.col(count) + 3 / 8)
+
+
+def _kind(threshold: float) -> Column:
+    shifted = (F.col("sized") >= _FEWEST_ORDERS) & (F.abs("size_shift") > _SMALLEST_SIZE_SHIFT)
+    unvalued = (F.col("valued") == 0) & (F.col("order_count") >= _FEWEST_ORDERS)
+    revenue_off = F.abs("revenue_score") > threshold
+    return (
+        F.when(F.col("count_score") > threshold, "sales_peak")
+        .when(F.col("count_score") < -threshold, "lost_orders")
+        .when(shifted & (F.col("size_score") > threshold), "amounts_too_high")
+        .when(shifted & (F.col("size_score") < -threshold), "amounts_too_low")
+        .when(F.col("usually_valued") & unvalued, "unconverted")
+        .when(revenue_off & (2 * F.col("largest") >= F.abs("excess")), "outsized_order")
+        .when(revenue_off, "unusual_revenue")
+    )

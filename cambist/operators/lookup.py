@@ -7,7 +7,7 @@ large side does not move. If not, both are shuffled and the crowded keys are sal
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -23,12 +23,16 @@ _SALTS_PER_TASK = 4
 _STREAM_SALTS = 16
 
 
-def measure(entries: DataFrame) -> int:
-    """Count the bytes that a frame of flat rows takes in memory, erring on the high side."""
+def total_bytes(entries: DataFrame) -> Column:
+    """Give the aggregate of the bytes that a frame of flat rows takes in memory, erring on the high side."""
     texts = [f.name for f in entries.schema if isinstance(f.dataType, StringType)]
     lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
-    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(entries.columns)))
-    return entries.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.coalesce(F.sum(sum(lengths, F.lit(_BYTES_PER_FIELD * len(entries.columns)))), F.lit(0))
+
+
+def measure(entries: DataFrame) -> int:
+    """Compute ``total_bytes``."""
+    return entries.agg(total_bytes(entries)).first()[0]
 
 
 def lookup(

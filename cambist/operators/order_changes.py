@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambist.functions.dates import utc_date
-from cambist.operators.lookup import lookup
+from cambist.operators.lookup import lookup, total_bytes
 from cambist.schemas import ORDER_CORE, ORDER_VALUES
 from cambist.session import checkpoint
 
@@ -29,8 +29,14 @@ def last_changes(changes: DataFrame) -> DataFrame:
 
 
 def named_in(orders: DataFrame, last: DataFrame) -> DataFrame:
-    """Keep the orders that ``last``, which has one row per order, concerns."""
-    return lookup(orders, last.select("order_id"), ["order_id"], spread_by=(), how="semi")
+    """Keep the orders that ``last``, which has one row per order, concerns.
+
+    Changes mostly concern recent orders, so their range of ids lets the scan skip the older files.
+    """
+    ids = last.select("order_id")
+    low, high, size = ids.agg(F.min("order_id"), F.max("order_id"), total_bytes(ids)).first()
+    in_range = orders.where(F.col("order_id").between(F.lit(low), F.lit(high)))
+    return lookup(in_range, ids, ["order_id"], spread_by=(), how="semi", size=size)
 
 
 def apply_updates(orders: DataFrame, changes: DataFrame, columns: Sequence[str] = ORDER_VALUES) -> DataFrame:

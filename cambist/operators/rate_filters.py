@@ -10,9 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from cambist.operators.rate_series import POINT
-
-_POINT_DDL = "currency string, time_period date, exchange_rate decimal(18,6)"
+from cambist.operators.rate_series import POINT, POINT_DDL
 
 
 def smoothed_trend(series: DataFrame, rate_weight: float = 0.1, return_weight: float = 0.06) -> DataFrame:
@@ -26,7 +24,7 @@ def smoothed_trend(series: DataFrame, rate_weight: float = 0.1, return_weight: f
             smoothed_rate=rate.ewm(alpha=rate_weight, adjust=False).mean(), volatility=np.sqrt(variance)
         )
 
-    schema = f"{_POINT_DDL}, smoothed_rate double, volatility double"
+    schema = f"{POINT_DDL}, smoothed_rate double, volatility double"
     return series.select(*POINT).groupBy("currency").applyInPandas(smooth, schema)
 
 
@@ -47,5 +45,5 @@ def band_filter(series: DataFrame, band: Decimal = Decimal("0.1"), patience: int
             verdicts.append((refusals == 0, in_force))
         return points.join(pd.DataFrame(verdicts, points.index, ["accepted", "rate_in_force"]))
 
-    schema = f"{_POINT_DDL}, accepted boolean, rate_in_force decimal(18,6)"
+    schema = f"{POINT_DDL}, accepted boolean, rate_in_force decimal(18,6)"
     return series.select(*POINT).groupBy("currency").applyInPandas(screen, schema)

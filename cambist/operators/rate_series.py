@@ -16,8 +16,11 @@ from cambist.operators.rate_coverage import orders_per_rate
 from cambist.operators.rates import current_rates, load_rates
 from cambist.schemas import RATE
 
+# A trend chart ends before this date unless it is given another.
 TREND_CUT_OFF = date(2023, 5, 1)
+
 POINT = ("currency", "time_period", "exchange_rate")
+POINT_DDL = "currency string, time_period date, exchange_rate decimal(18,6)"
 
 
 def in_date_order() -> WindowSpec:

@@ -12,6 +12,7 @@ from cambist.sources.datasets import dataset_path, read_dataset, read_datasets
 from cambist.sources.feed import TableFeed
 from cambist.sources.root import StorageRoot
 
+# The day on which the queries take themselves to run, and the load known to have brought zero rates.
 RUN_DATE = date(2024, 10, 4)
 BAD_LOAD = "20240412"
 

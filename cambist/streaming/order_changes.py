@@ -2,7 +2,8 @@
 
 The starting orders are never rewritten. For each order that a batch really changes, a log records
 its state before and after; the report then loses the one and gains the other. The log also keeps
-deletes, which is what stops a late older change from reviving an order.
+deletes, which is what stops a late older change from reviving an order. Each batch reads four
+columns of the starting orders within its range of ids, so few large batches cost less than many small.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -1,4 +1,4 @@
-"""Streams of new orders."""
+"""Streams of new orders. A stream that is given static ``rates`` sees newer ones after a restart."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

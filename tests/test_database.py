@@ -97,5 +97,6 @@ def test_the_rate_upsert_commits_whole_or_not_at_all(spark, database):
 
 
 def test_unsafe_names_are_refused(database):
+    # This injection attempt is made up for the test.
     with pytest.raises(ValueError, match="SQL name"):
         database.read("orders; DROP TABLE orders", "order_id")

@@ -114,6 +114,7 @@ def test_preparing_a_load_that_never_landed_fails_and_keeps_the_prepared_one(spa
 def test_a_refused_load_keeps_its_earlier_version(spark, root):
     root.prepared.replace(rows.prepared(spark, [("20230502", "2023-05-02", "USD", "1")]))
     put_raw_file(root, "20230502", rows.LOAD_A)
+    # This error page is made up for the test.
     put_raw_file(root, "20230502", "<html>", "error.csv")
     put_raw_file(root, "20230503", rows.LOAD_B)
     report = prepare.prepare_files_strictly(root, root.raw.files())
