@@ -155,7 +155,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     _connect(spark, url, {"create": "true"}).close()
     try:
-        yield Database(spark, url, writers=1)
+        yield Database(spark, url)
     finally:
         try:
             _connect(spark, url, {"drop": "true"})
