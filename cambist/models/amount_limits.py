@@ -9,7 +9,7 @@ from cambist.operators.lookup import lookup, measure
 from cambist.session import checkpoint
 
 # An amount exactly on a limit stays; this margin keeps floating-point error from pushing it over.
-_TIE_MARGIN = 1 + 1e-12
+_TIE_MARGIN = 1e-13
 
 
 def amount_limits(orders: DataFrame, deviations: float = 3.0) -> DataFrame:
@@ -28,7 +28,7 @@ def amount_limits(orders: DataFrame, deviations: float = 3.0) -> DataFrame:
     reach = F.col("deviation") * deviations
 
     def is_near(column: str) -> Column:
-        return F.abs(F.col(column) - F.col("mean")) <= reach * _TIE_MARGIN
+        return F.abs(F.col(column) - F.col("mean")) <= reach + _TIE_MARGIN
 
     is_final = is_near("smallest") & is_near("largest")
     mean = F.sum(F.col("size") * F.col("count")) / F.sum("count")

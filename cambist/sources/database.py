@@ -155,7 +155,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     _connect(spark, url, {"create": "true"}).close()
     try:
-        yield Database(spark, url)
+        # More writers than this only queue for the last page of the table.
+        yield Database(spark, url, writers=2)
     finally:
         try:
             _connect(spark, url, {"drop": "true"})

@@ -81,6 +81,12 @@ def test_amounts_exactly_on_a_limit_stay(spark):
     assert kept == {"single": 1, "on the limit": 10, "past the limit": 10, "close together": 20}
 
 
+def test_one_in_ten_is_never_trimmed_however_close_or_far(spark):
+    pairs = [(f"{base}.00", f"{other}.01") for base in range(1, 40_000, 997) for other in (base, base * 1000)]
+    orders = [(0, None, str(pair), amount) for pair in pairs for amount in [pair[0]] * 9 + [pair[1]]]
+    assert rows_of(amount_limits(rows.orders(spark, orders)), "kept_count") == [(10,)] * len(pairs)
+
+
 def test_estimated_rates_beat_carrying_the_last_one_forward(spark, data_dirs):
     points = estimates.missing_rate_estimate(spark, data_dirs["medium"]).drop("currency", "time_period").toPandas()
     errors = (points.astype(float).div(points.exchange_rate.astype(float), axis=0) - 1).abs()
