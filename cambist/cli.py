@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cambist.errors import CambistError
 from cambist.functions.dates import checked_label, day_before, label_of
 from cambist.operators import rate_series, revenue
-from cambist.plans import ingest, order_table, prepare, rate_table, refresh
+from cambist.plans import database_sync, ingest, order_table, prepare, rate_table, refresh
 from cambist.plans.convert import AS_OF, SAME_DAY
 from cambist.queries.catalog import all_queries
 from cambist.schemas import EUR_COLUMN
 from cambist.session import build_session
+from cambist.sources.database import JDBC_URL, Database
 from cambist.sources.feed import FEED_CURRENCIES, RateFeed, TableFeed
 from cambist.sources.root import StorageRoot
 from cambist.sources.web_feed import FeedClient, WebFeed
@@ -42,6 +43,9 @@ _OPTIONS = {
     "--changes": {"required": True, "help": "Parquet file or folder of order changes"},
     "--holidays": {"required": True, "help": "Parquet file or folder with a holiday_date column"},
     "--first-day": {"type": date.fromisoformat, "required": True, "help": "first day of the schedule"},
+    "--jdbc-url": {"help": f"database with the tables orders and exchange_rates (default: the setting {JDBC_URL})"},
+    "--key": {"default": "order_id", "help": "unique whole-number column of the orders table"},
+    "--date-column": {"default": "rate_date", "help": "date column of the rate table"},
     "--currency": {"default": "USD", "help": "currency to chart"},
     "--before": {"type": date.fromisoformat, "help": "leave out this date and later ones"},
     "--latest-only": {"action": "store_true", "help": "take each date from its newest load only"},
@@ -91,12 +95,20 @@ def _command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
+def _label(options: Options) -> str:
+    return options.label or label_of(day_before())
+
+
 def _feed(spark: SparkSession, options: Options) -> RateFeed:
     if options.feed.startswith(("http://", "https://")):
         return WebFeed(spark, FeedClient(options.feed))
     return TableFeed(spark.read.parquet(options.feed))
 
 
+def _database(spark: SparkSession, options: Options) -> Database:
+    return Database(spark, options.jdbc_url or spark.conf.get(JDBC_URL))
+
+
 @_command(*_FETCHING, "--orders", "--as-of")
 def _bootstrap(spark: SparkSession, options: Options) -> None:
     """Fill an empty root: fetch the orders' history, build the rate table and convert the orders."""
@@ -141,13 +153,13 @@ def _catch_up(spark: SparkSession, options: Options) -> str:
 @_command("--root", "--label")
 def _prepare(spark: SparkSession, options: Options) -> None:
     """Turn a raw load into typed Parquet."""
-    prepare.prepare_load(StorageRoot(spark, options.root), options.label or label_of(day_before()))
+    prepare.prepare_load(StorageRoot(spark, options.root), _label(options))
 
 
 @_command("--root", "--label", "--as-of")
 def _load(spark: SparkSession, options: Options) -> None:
     """Upsert a prepared load into the rate table and convert the orders."""
-    refresh.load_and_convert(StorageRoot(spark, options.root), options.label or label_of(day_before()), options.rule)
+    refresh.load_and_convert(StorageRoot(spark, options.root), _label(options), options.rule)
 
 
 @_command("--root", "--as-of")
@@ -156,6 +168,20 @@ def _load_new(spark: SparkSession, options: Options) -> None:
     reload_changed_loads(StorageRoot(spark, options.root), options.rule)
 
 
+@_command("--root", "--label", "--jdbc-url", "--key", "--date-column")
+def _load_database(spark: SparkSession, options: Options) -> str:
+    """Upsert a prepared load into a database and convert the orders there."""
+    root, database, label = StorageRoot(spark, options.root), _database(spark, options), _label(options)
+    changed = database_sync.load_and_convert_in_database(root, database, label, options.key, options.date_column)
+    return f"{changed} orders changed"
+
+
+@_command("--root", "--jdbc-url", "--key")
+def _extract_orders(spark: SparkSession, options: Options) -> None:
+    """Copy the orders of a database into the stored orders."""
+    database_sync.extract_orders(StorageRoot(spark, options.root), _database(spark, options), key=options.key)
+
+
 @_command("--root", "--changes", "--as-of")
 def _merge_changes(spark: SparkSession, options: Options) -> None:
     """Apply inserts, updates and deletes to the stored orders."""

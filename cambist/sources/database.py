@@ -15,6 +15,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+JDBC_URL = "spark.cambist.jdbcUrl"
 SLICES = 8
 
 _ROWS_PER_TRIP = "10000"
@@ -150,7 +151,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     It needs no server, and no other process can see it, so it only suits a ``local`` session.
     """
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise ValueError("Executors in other processes cannot reach an embedded database; use a shared one.")
+        raise ValueError(f"Executors in other processes cannot reach an embedded database; set {JDBC_URL}.")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     _connect(spark, url, {"create": "true"}).close()

@@ -3,6 +3,8 @@
 import pytest
 
 from cambist.cli import main
+from cambist.session import setting
+from cambist.sources.database import JDBC_URL, embedded_database
 from tests import rows
 from tests.rows import euros, rows_of
 
@@ -35,6 +37,33 @@ def test_bootstrap_and_then_a_daily_refresh(root, run):
     assert root.raw.labels() == ["20230501", "20230502"]
 
 
+def test_orders_and_rates_that_live_in_a_database(spark, root, run, capsys):
+    with embedded_database(spark) as database, setting(spark, JDBC_URL, database.url):
+        database.execute(
+            """CREATE TABLE exchange_rates ("date" DATE, currency_code CHAR(3), rate_to_eur DECIMAL(20,10))""",
+            """CREATE TABLE orders (id INT PRIMARY KEY, order_date DATE, currency_code VARCHAR(9),
+                                    revenue DECIMAL(12,2), order_status VARCHAR(9))""",
+            "INSERT INTO orders VALUES (1, '2023-04-27', 'USD', 110, 'closed'), (2, '2023-04-28', 'USD ', 5, NULL)",
+        )
+        assert run("extract-orders --key id") == run("history --feed {folder}/feed --run-date 2023-06-02") == 0
+        assert run("prepare --label 20230601") == 0
+        assert run('load-database --label 20230601 --key id --date-column "date"') == 0
+        assert "1 orders changed" in capsys.readouterr().out
+        assert rows_of(database.read("orders", "id"), "id", "order_revenue_eur") == [(1, 100), (2, None)]
+
+
+def test_catching_up_merging_and_restoring(spark, root, tmp_path, run):
+    spark.sql("SELECT DATE '2023-05-01' AS holiday_date").write.parquet(str(tmp_path / "holidays"))
+    rows.changes(spark, [(1, 10, "delete", "2023-06-01")]).write.parquet(str(tmp_path / "changes"))
+    fetching = "--feed {folder}/feed --run-date 2023-05-03"
+    assert run("attach-orders --orders {folder}/orders") == run(f"download {fetching}") == 0
+    assert run(f"catch-up {fetching} --first-day 2023-04-27 --holidays {{folder}}/holidays") == 0
+    assert run("load-new") == run("merge-changes --changes {folder}/changes") == 0
+    assert euros(root.orders.read()) == {order: value for order, value in rows.SAME_DAY_EUROS.items() if order != 10}
+    assert run("restore --bad-label 20230428") == 0
+    assert rows_of(root.rates.read(), "rate_date") == [("2023-04-27",)]
+
+
 def test_a_failure_gives_a_message_and_a_status(run, capsys):
     assert run("prepare --label 20230101") == 1
     assert "no load 20230101" in capsys.readouterr().err
