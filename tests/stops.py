@@ -1,39 +1,60 @@
 """Stopping a job at a chosen moment, as a crash would."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from itertools import count
 from unittest.mock import patch
 
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from cambist.sources.files import FileSystem
 
+_AT_RENAME = "stopped on purpose at a rename"
+_AFTER_BATCH = "stopped on purpose after a batch"
+
+Job = Callable[[], object]
+
 
 class Stopped(Exception):
     pass
 
 
-@contextmanager
-def stopping_at_rename(number: int) -> Iterator[None]:
-    """Let ``number`` renames through and fail the next. Everything is published by renames."""
+def is_stopped(job: Job, at_rename: int) -> bool:
+    """Let ``at_rename`` renames through, fail the next, and tell whether the job got that far.
+
+    Everything is published by renames, so this reaches every state that a crash can leave.
+    """
     move, calls = FileSystem.move, count()
 
     def move_or_stop(files: FileSystem, source: str, target: str) -> None:
-        if next(calls) == number:
-            raise Stopped("stopped on purpose")
+        if next(calls) == at_rename:
+            raise Stopped(_AT_RENAME)
         move(files, source, target)
 
     with patch.object(FileSystem, "move", move_or_stop):
-        yield
+        return _fails_with(_AT_RENAME, job)
+
+
+def run_without_committing(job: Job) -> None:
+    """Let a stream apply a whole batch but stop before Spark notes that, so its next run replays it."""
+    foreach_batch = DataStreamWriter.foreachBatch
+
+    def foreach_batch_then_stop(writer: DataStreamWriter, apply: Callable) -> DataStreamWriter:
+        def apply_then_stop(*batch) -> None:
+            apply(*batch)
+            raise Stopped(_AFTER_BATCH)
+
+        return foreach_batch(writer, apply_then_stop)
+
+    with patch.object(DataStreamWriter, "foreachBatch", foreach_batch_then_stop):
+        _fails_with(_AFTER_BATCH, job)
 
 
-def is_stopped(job: Callable[[], object], at_rename: int) -> bool:
-    """Run a job, and tell whether it got as far as that rename and was stopped there."""
+def _fails_with(message: str, job: Job) -> bool:
     try:
-        with stopping_at_rename(at_rename):
-            job()
+        job()
     except (Stopped, StreamingQueryException) as error:
-        assert "stopped on purpose" in str(error)
+        if message not in str(error):
+            raise
         return True
     return False

@@ -19,7 +19,7 @@ from cambist.streaming import order_changes, orders, rates
 from tests import rows
 from tests.compare import assert_matches_sql
 from tests.rows import HEADER, euros, put_raw_file, rows_of
-from tests.stops import is_stopped
+from tests.stops import is_stopped, run_without_committing
 
 DELIVERIES = 3
 
@@ -37,7 +37,7 @@ class Inbox:
         return read_dataset(self.spark, self.source, name)
 
     def feed(self, job, *names):
-        """After each delivery, restart the job until it gets through, stopping it a little later each time."""
+        """After each delivery, stop the job later and later until it has done all its work, then replay that."""
         for delivery in range(DELIVERIES):
             for name in names:
                 table = parquet.read_table(dataset_path(self.source, name))
@@ -45,7 +45,10 @@ class Inbox:
                 target = Path(dataset_path(self.folder, name))
                 target.mkdir(parents=True, exist_ok=True)
                 parquet.write_table(table.take(piece), target / f"{delivery}.parquet")
-            next(moment for moment in count() if not is_stopped(job, moment))
+            for moment in count():
+                if not is_stopped(lambda: run_without_committing(job), moment):
+                    break
+            job()
 
 
 @pytest.fixture
