@@ -28,6 +28,11 @@ def split_lines(payload: Column) -> Column:
     return F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
+def first_line(lines: Column) -> Column:
+    """Give the first line that is not empty, or null."""
+    return F.get(F.array_remove(lines, ""), 0)
+
+
 def split_fields(line: Column) -> Column:
     """Split a line at commas outside quotes. Fields keep their quotes; an open one ends with the line."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)

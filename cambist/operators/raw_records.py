@@ -1,7 +1,8 @@
 """Reading and validating raw rate files.
 
 The input has one row per file, with ``file_id``, ``file_name``, ``load_day`` and the text in
-``payload``. A file's header travels with its lines, so parsing needs no shuffle and no Python.
+``payload``; all but ``audit_files`` also take the pieces of ``RawZone.pieces``. A file's header
+travels with its lines, so parsing needs no shuffle and no Python.
 
 The first non-empty line is the header and each later one is a record. A file is *readable* if its
 header names each needed column once, in any case and order. A record is *sound* if it has as many
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from cambist.functions.dates import parse_date
 from cambist.functions.money import parse_rate
-from cambist.functions.text import ascii_lower, null_if_empty, split_fields, split_lines, unquote
-from cambist.operators.frames import computed_once
+from cambist.functions.text import ascii_lower, first_line, null_if_empty, split_fields, split_lines, unquote
+from cambist.operators.frames import computed_once, has_column
 from cambist.operators.lookup import lookup
 from cambist.schemas import REJECTED_LINES
 from cambist.session import checkpoint
@@ -129,8 +130,10 @@ def _is_sound() -> Column:
 
 def _lines(files: DataFrame) -> DataFrame:
     """Explode files into lines, each with the text of the needed fields as its header places them."""
-    split = computed_once(files, lines=split_lines(F.col("payload"))).select(*_ORIGIN, "lines")
-    headed = computed_once(split, header=F.get(F.array_remove("lines", ""), 0))
+    if not has_column(files, "lines_before"):
+        files = files.withColumns({"lines_before": F.lit(0), "earlier_header": F.lit(None).cast("string")})
+    split = computed_once(files, lines=split_lines(F.col("payload")))
+    headed = computed_once(split, header=F.coalesce("earlier_header", first_line(F.col("lines"))))
     named = computed_once(
         headed, names=F.transform(split_fields(F.col("header")), lambda name: ascii_lower(unquote(name)))
     )
@@ -138,19 +141,19 @@ def _lines(files: DataFrame) -> DataFrame:
     named_once = [width - F.array_size(F.array_remove("names", name)) == 1 for name in NEEDED_COLUMNS]
     laid_out = computed_once(
         named,
-        header_no=F.array_position("lines", F.col("header")),
+        first_no=F.coalesce("lines_before", F.lit(0)) + 1,
+        header_at=F.when(F.col("earlier_header").isNull(), F.array_position("lines", F.col("header")) - 1),
         width=width,
         readable=reduce(and_, named_once),
         places=F.struct(*[F.array_position("names", name).cast("int").alias(name) for name in NEEDED_COLUMNS]),
     )
-    lines = laid_out.select(
-        *_ORIGIN, "header_no", "width", "readable", "places", F.posexplode("lines").alias("offset", "line")
-    )
-    line_no = F.col("offset") + 1
+    layout = ("first_no", "header_at", "width", "readable", "places")
+    lines = laid_out.select(*_ORIGIN, *layout, F.posexplode("lines").alias("offset", "line"))
+    is_header = F.col("offset") == F.col("header_at")
     return computed_once(
         computed_once(lines, fields=split_fields(F.col("line"))),
-        line_no=line_no,
-        kind=F.when(F.col("line") == "", "blank").when(line_no == F.col("header_no"), "header").otherwise("record"),
+        line_no=F.col("first_no") + F.col("offset"),
+        kind=F.when(F.col("line") == "", "blank").when(is_header, "header").otherwise("record"),
         fits=F.array_size("fields") == F.col("width"),
         **{name: unquote(F.get("fields", F.col("places")[name] - 1)) for name in NEEDED_COLUMNS},
     )

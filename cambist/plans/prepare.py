@@ -26,7 +26,7 @@ def prepare_load(root: StorageRoot, label: str) -> None:
     """Prepare one load of the raw zone in place of its earlier version, which a failure leaves intact."""
     if label not in root.raw.labels():
         raise StorageError(f"There is no load {label} in {root.raw.path}.")
-    prepare_files(root, root.raw.files([label]), [label])
+    prepare_files(root, root.raw.pieces([label]), [label])
 
 
 def prepare_files(root: StorageRoot, files: DataFrame, labels: Collection[str] | None = None) -> None:

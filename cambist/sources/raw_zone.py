@@ -2,15 +2,18 @@
 
 import uuid
 from collections.abc import Collection, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampType
 
+from cambist.functions.text import first_line, split_lines
 from cambist.operators.frames import union_all
 from cambist.schemas import FEED, record
+from cambist.session import checkpoint, setting
 from cambist.sources.load_folders import LoadFolders
 
 _WHOLE_FILES = record(
@@ -24,8 +27,9 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A raw file is parsed by one task, so a long history is landed as many files of a few megabytes.
+# A long history is landed as many files of a few megabytes, which never need to be cut into pieces.
 _RECORDS_PER_FILE = 50_000
+_PIECE_BYTES = 16 * 2**20
 
 
 class RawZone:
@@ -76,8 +80,23 @@ class RawZone:
 
     def files(self, labels: Collection[str] | None = None) -> DataFrame:
         """Give one row per file of all loads or some, with its whole text as ``payload``."""
-        scans = self._loads.scans(self._spark.read.format("binaryFile").schema(_WHOLE_FILES), labels)
-        return _as_files(union_all(self._spark, _WHOLE_FILES, scans))
+        return _as_files(self._whole_files(labels))
+
+    def pieces(self, labels: Collection[str] | None = None, piece_bytes: int = _PIECE_BYTES) -> DataFrame:
+        """Give the rows of ``files``, but cut any file over ``piece_bytes`` so that many tasks parse it.
+
+        A piece also has the number of ``lines_before`` it, and the file's header as ``earlier_header``
+        if that is among those lines.
+        """
+        whole, is_large = self._whole_files(labels), F.col("length") > piece_bytes
+        if whole.where(is_large).isEmpty():
+            return _as_files(whole)
+        reader = self._spark.read.format("text").schema("value string, day string").option("lineSep", "\n")
+        large = [scan.where(F.col("_metadata.file_size") > piece_bytes) for scan in self._loads.scans(reader, labels)]
+        with setting(self._spark, "spark.sql.files.maxPartitionBytes", str(piece_bytes)):
+            splits = _splits(reduce(DataFrame.union, map(_placed_lines, large)))
+        cut = _as_files(splits, "lines_before", "earlier_header")
+        return _as_files(whole.where(~is_large)).unionByName(cut, allowMissingColumns=True)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Give the rows of ``files`` as a stream, each file once, however old it is when it lands."""
@@ -89,14 +108,49 @@ class RawZone:
         # A file can only go missing because its load was landed again, under new file names.
         return _as_files(reader.options(maxFileAge="36500d", ignoreMissingFiles=True).load(self.path))
 
+    def _whole_files(self, labels: Collection[str] | None) -> DataFrame:
+        scans = self._loads.scans(self._spark.read.format("binaryFile").schema(_WHOLE_FILES), labels)
+        # With the length taken from the listing, a filter on it drops files before any task starts.
+        listed = [scan.withColumn("length", F.col("_metadata.file_size")) for scan in scans]
+        return union_all(self._spark, _WHOLE_FILES, listed)
+
 
-def _as_files(whole_files: DataFrame) -> DataFrame:
+def _as_files(contents: DataFrame, *other_columns: str) -> DataFrame:
     """Identify each file by the id in its name, or else by a hash of its label and name."""
     name = F.substring_index("path", "/", -1)
     given_id = F.regexp_extract(name, r"\Afile-(-?[0-9]+)\.csv\z", 1).try_cast("long")
-    file_id = F.coalesce(given_id, F.xxhash64("day", name))
-    files = whole_files.select(file_id, "day", name, F.col("content").cast("string"))
-    return files.toDF("file_id", "load_day", "file_name", "payload")
+    return contents.select(
+        F.coalesce(given_id, F.xxhash64("day", name)).alias("file_id"),
+        F.col("day").alias("load_day"),
+        name.alias("file_name"),
+        F.col("content").cast("string").alias("payload"),
+        *other_columns,
+    )
+
+
+def _placed_lines(text_scan: DataFrame) -> DataFrame:
+    """Give each line its file, the ``start`` of its split, and an id that rises within the split."""
+    return text_scan.select(
+        "day",
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.struct(F.monotonically_increasing_id(), "value").alias("line"),
+    )
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Join the lines of each split, whose size the scan bounds, and add what the earlier splits held."""
+    split = ["day", "path", "start"]
+    content = F.concat(F.array_join(F.sort_array(F.collect_list("line"))["value"], "\n"), F.lit("\n"))
+    splits = checkpoint(lines.groupBy(*split).agg(F.count("*").alias("lines"), content.alias("content")))
+    outlines = splits.select(*split, "lines", first_line(split_lines(F.col("content"))).alias("first"))
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    context = outlines.select(
+        *split,
+        F.sum("lines").over(earlier).cast("int").alias("lines_before"),
+        F.first("first", ignorenulls=True).over(earlier).alias("earlier_header"),
+    )
+    return splits.join(context, split)
 
 
 def _write_files(files: DataFrame, folder: str) -> None:

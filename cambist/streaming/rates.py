@@ -51,7 +51,7 @@ def reload_changed_loads(root: StorageRoot, rule: Rule = SAME_DAY) -> None:
 
     def reload(batch: DataFrame, _: int) -> None:
         labels = labels_in(batch)
-        prepare_files(root, root.raw.files(labels), labels)
+        prepare_files(root, root.raw.pieces(labels), labels)
         root.rates.replace(upsert(root.rates.read(), table_rows(root.prepared.read(labels)), ["load_day"]))
 
     run_stream(root, "raw_loads", root.raw.stream().select("load_day").writeStream.foreachBatch(reload))

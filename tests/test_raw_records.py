@@ -6,6 +6,7 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from cambist.functions.text import split_fields, unquote
 from cambist.operators.raw_records import audit_files, check_lines, rejected_lines, sound_records
 from cambist.schemas import RATE_FILES, record
 from tests import rows
-from tests.rows import HEADER, rows_of
+from tests.rows import HEADER, put_raw_file, rows_of
 
 
 def files(spark, *payloads):
@@ -74,6 +75,19 @@ def test_a_very_long_quoted_field_is_read_to_its_end(spark):
     assert rows_of(sound, "currency", "exchange_rate") == [("USD", Decimal("1.5"))]
 
 
+@pytest.mark.parametrize("piece_bytes", [50, 700])
+def test_files_cut_into_pieces_give_the_same_lines_as_whole_ones(spark, root, piece_bytes):
+    records = "".join(f'D,"€{number}",2024-01-{number % 40:02},{number}\r\n\n' for number in range(60))
+    put_raw_file(root, "20240101", f"\ufeff{HEADER}{records}{HEADER}D,cut off", "marked.csv")
+    put_raw_file(root, "20240101", "\r\n" * 400 + rows.LOAD_B * 3, "late-header.csv")
+    put_raw_file(root, "20240102", "<html>\n" * 120, "error.csv")
+    put_raw_file(root, "20240102", rows.LOAD_A, "small.csv")
+    pieces = root.raw.pieces(piece_bytes=piece_bytes)
+    assert pieces.agg(F.max(F.octet_length("payload"))).first()[0] < piece_bytes + 60
+    cut, whole = (rows_of(check_lines(texts).where("kind <> 'blank'")) for texts in (pieces, root.raw.files()))
+    assert cut == whole
+
+
 def test_audit_classifies_files_and_finds_copies(spark):
     audited = audit_files(files(spark, "", "<html>", HEADER, HEADER + "D,USD", rows.LOAD_A, rows.LOAD_A, "", "\n"))
     assert rows_of(audited, "file_id", "state", "record_count", "sound_count", "copy_of") == [
