@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cambist.errors import StorageError
+from cambist.operators.rates import labels_in
 from cambist.operators.raw_records import check_lines, load_verdicts, rejected_lines, sound_records
 from cambist.session import checkpoint
 from cambist.sources.root import StorageRoot
 
 
-def labels_in(rows: DataFrame) -> list[str]:
-    """List the distinct ``load_day`` values of a frame; there is at most one per calendar day."""
-    return sorted(row.load_day for row in rows.select("load_day").distinct().collect())
-
-
 def sift(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse raw files once, and give their sound records and their rejected lines."""
     checked = checkpoint(check_lines(files))

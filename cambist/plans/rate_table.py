@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from cambist.functions.dates import checked_label
 from cambist.operators.load_audit import load_liveness
 from cambist.operators.rate_series import filled_calendar, positive_series
-from cambist.operators.rates import has_key, revision_history, table_rows, upsert
-from cambist.plans.prepare import labels_in
+from cambist.operators.rates import has_key, labels_in, revision_history, table_rows, upsert
 from cambist.schemas import PREPARED_RATES
 from cambist.session import checkpoint
 from cambist.sources.root import StorageRoot
@@ -39,6 +38,7 @@ def restore_before(root: StorageRoot, bad_label: str) -> None:
 
 def expire_superseded(root: StorageRoot) -> DataFrame:
     """Take out the loads whose every key was delivered again later, and report on each load."""
+    root.prepared.finish_pending()
     liveness = checkpoint(load_liveness(root.prepared.read()))
     root.prepared.expire(labels_in(liveness.where("expired")))
     remaining = root.prepared.read().groupBy("load_day").count()

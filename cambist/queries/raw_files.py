@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cambist.operators.rates import labels_in
 from cambist.operators.raw_records import UNREADABLE_FILE, audit_files, scan_records
 from cambist.plans import prepare
 from cambist.queries import shared_sql as sql
@@ -54,7 +55,7 @@ def prepare_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the newest raw load into Parquet with a folder per observation date, and read it back."""
     root = new_root(spark, data_dir)
     files = read_dataset(spark, data_dir, "rate_files")
-    if label := max(prepare.labels_in(files), default=None):
+    if label := max(labels_in(files), default=None):
         root.raw.unpack(files.where(F.col("load_day") == label))
         prepare.prepare_load(root, label)
     return root.prepared.read()

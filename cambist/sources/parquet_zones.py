@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructType
 from cambist.errors import StorageError
 from cambist.functions.dates import month_part
 from cambist.operators.frames import clustered, union_all
+from cambist.operators.rates import labels_in
 from cambist.schemas import PREPARED_RATES, REJECTED_LINES
 from cambist.sources.load_folders import LoadFolders
 from cambist.sources.table import PART, Table
@@ -81,6 +82,16 @@ class PreparedZone(ParquetZone):
         wanted = ~label.isin(sorted(hidden)) if labels is None else label.isin(sorted(set(labels) - hidden))
         return recent.unionByName(self.compacted.read(version=state.number).where(wanted))
 
+    def extend(self, rows: DataFrame, change: str) -> None:
+        """Add rows to their loads. A compacted load first gets its folder back, or the new one would hide it."""
+        if self.compacted.version().folders:
+            self.replace(self.read(set(labels_in(rows)) - set(self._loads.locations())))
+        super().extend(rows, change)
+
+    def finish_pending(self) -> None:
+        """Finish what a stopped job left, so that decisions about the zone rest on all of its rows."""
+        self._loads.finish_pending()
+
     def expire(self, labels: Collection[str]) -> None:
         """Take loads out whole. Their compacted rows are hidden now and left out of the next compaction."""
         state = self.compacted.version()
@@ -90,6 +101,7 @@ class PreparedZone(ParquetZone):
 
     def compact(self) -> None:
         """Rewrite the zone by observation month, and retire the load folders once nothing is found lost."""
+        self.finish_pending()
         labels, rows = list(self._loads.locations()), self.read()
 
         def check(written: DataFrame) -> None:

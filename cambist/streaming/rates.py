@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cambist.operators.frames import spread
-from cambist.operators.rates import LOAD_THEN_RATE, has_key, table_rows, upsert
+from cambist.operators.rates import LOAD_THEN_RATE, has_key, labels_in, table_rows, upsert
 from cambist.plans.convert import SAME_DAY, Rule, convert_stored_orders
-from cambist.plans.prepare import labels_in, prepare_files, sift
+from cambist.plans.prepare import prepare_files, sift
 from cambist.plans.rate_table import set_aside_keyless
 from cambist.sources.root import StorageRoot
 from cambist.streaming.runner import mirror_aggregate, run_stream

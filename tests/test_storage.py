@@ -188,6 +188,22 @@ def test_a_stopped_compaction_neither_loses_nor_doubles_rows(spark, root):
         assert stored_rates(root) == [1, 2, 3]
 
 
+def test_a_late_file_adds_to_a_load_that_was_compacted(spark, root):
+    root.prepared.replace(rows.prepared(spark, OLD))
+    root.prepared.compact()
+    for _ in range(2):
+        root.prepared.extend(rows.prepared(spark, NEW), "late")
+        assert stored_rates(root) == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("tidy", [rate_table.compact_prepared, rate_table.expire_superseded])
+def test_tidying_up_sees_the_rows_of_a_stopped_addition(spark, root, tidy):
+    root.prepared.replace(rows.prepared(spark, [OLD[1], ("20240102", "2024-01-01", "USD", "3")]))
+    assert is_stopped(lambda: root.prepared.extend(rows.prepared(spark, NEW), "late"), at_rename=1)
+    tidy(root)
+    assert stored_rates(root) == [2, 3, 4, 5]
+
+
 def test_a_compaction_that_loses_a_row_is_not_published(spark, root):
     root.prepared.replace(rows.prepared(spark, OLD))
     with patch("cambist.sources.parquet_zones.clustered", lambda frame, *keys: frame.limit(2)):
