@@ -43,11 +43,6 @@ def whole_text(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def with_fields(frame: DataFrame, record: Column, *names: str) -> DataFrame:
-    """Add fields of a struct as columns, in place of any columns of those names."""
-    return frame.withColumns({name: record[name] for name in names})
-
-
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Give the bytes of non-null values end to end, and the offsets at which the values start and end."""
     _, offsets, data = (wide := values.cast(pa.large_binary())).buffers()
@@ -76,7 +71,7 @@ def map_groups(
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results, rows = [], 0
-        for group in _groups(batches, keys):
+        for group in sorted_groups(batches, keys):
             if len(result := function(group)):
                 results.append(result)
                 rows += len(result)
@@ -86,11 +81,15 @@ def map_groups(
         if results:
             yield pa.concat_batches(results)
 
-    dealt = frame.repartition(task_count(frame.sparkSession), *keys)
-    return dealt.sortWithinPartitions(*keys).mapInArrow(apply, returns)
+    return in_groups(frame, keys).mapInArrow(apply, returns)
+
+
+def in_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal out the groups of equal ``keys`` over all tasks, each group's rows in a row."""
+    return frame.repartition(task_count(frame.sparkSession), *keys).sortWithinPartitions(*keys)
 
 
-def _groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by ``keys`` into one batch per key."""
     parts, current = [], None
     for batch in filter(len, batches):

@@ -1,15 +1,19 @@
 """Group-wise steps that stay evenly spread when one group holds much of the table."""
 
+import gc
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cambist.operators.frames import task_count
 from cambist.session import checkpoint
 
+TILE_KEYS = ("group", "left", "right")
+
 _PIECES_PER_TASK = 2
 _LEAST_PIECE_ROWS = 64
+_SPARE_DRAWS = 32
 
 
 def group_totals(rows: DataFrame, key: str, *aggregates: Column, keep: Column | None = None) -> DataFrame:
@@ -36,15 +40,34 @@ def join_totals(
     return left.join(right.hint("merge"), [key, "_salt"], how).drop("_salt", "_salts")
 
 
-def in_tiles(rows: DataFrame, block: Column, blocks: Column, leading: Column) -> DataFrame:
-    """Copy each row into every tile ``(left, right)`` that pairs its ``block`` with another, or with itself.
+def in_tiles(seats: DataFrame, member: str, weight: Column, block_weight: int) -> DataFrame:
+    """Copy rows into tiles so that any two of one ``group`` and different ``side`` meet in exactly one.
 
-    Of a group's ``blocks``, the first ``leading`` meet all blocks; the others meet only the leading ones.
+    A group is dealt by a hash of ``member`` into blocks of about ``block_weight``. A tile, named by
+    ``TILE_KEYS``, holds the rows whose ``block`` is its ``left`` or its ``right``. The heaviest side gets
+    blocks of its own that do not meet each other, so one huge side costs only in proportion to its size.
     """
-    partners = F.sequence(F.lit(0), F.when(block < leading, blocks).otherwise(leading) - 1)
-    paired = rows.withColumn("block", block).withColumn("_partner", F.explode(partners))
-    sides = {"left": F.least("block", "_partner"), "right": F.greatest("block", "_partner")}
-    return paired.withColumns(sides).drop("_partner")
+    sides = seats.groupBy("group", "side").agg(F.count("*").alias("rows"), F.sum(weight).alias("weight"))
+    whole = F.sum("weight") <= block_weight
+    layout = sides.groupBy("group").agg(
+        F.sum("rows").alias("group_size"),
+        F.when(~whole, F.max_by("side", "weight")).alias("_main"),
+        F.when(whole, 0).otherwise(F.ceil(F.max("weight") / block_weight)).alias("_main_blocks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("_mixed_blocks"),
+    )
+    main, mixed, draw = F.col("_main_blocks"), F.col("_mixed_blocks"), F.xxhash64(member)
+    placed = join_totals(seats, checkpoint(layout.where(mixed > 0)), "group", [member])
+    in_main = F.col("side") == F.col("_main")
+    placed = placed.withColumn("block", F.when(in_main, mixed + F.pmod(draw, main)).otherwise(F.pmod(draw, mixed)))
+    partners = F.sequence(F.lit(0), F.when(in_main, mixed).otherwise(mixed + main) - 1)
+    paired = placed.withColumn("_partner", F.explode(partners))
+    ends = F.least("block", "_partner").alias("left"), F.greatest("block", "_partner").alias("right")
+    return paired.select(*seats.columns, "block", *ends)
+
+
+def sample_rows(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """Apply ``sample_per_class`` to all rows as one class."""
+    return sample_per_class(rows.withColumn("_class", F.pmod(draw, F.lit(1))), "_class", draw, limit).drop("_class")
 
 
 def sample_per_class(rows: DataFrame, label: str, draw: Column, limit: int) -> DataFrame:
@@ -55,7 +78,14 @@ def sample_per_class(rows: DataFrame, label: str, draw: Column, limit: int) -> D
     sizes = dict(rows.groupBy(label).count().collect())
     if not sizes:
         return rows.withColumn("draw_order", F.lit(1))
-    shares = F.create_map(*[F.lit(item) for name, size in sizes.items() for item in (name, 2.0 * limit / size)])
+    drawn = 2.0 * limit + _SPARE_DRAWS
+    shares = F.create_map(*[F.lit(item) for name, size in sizes.items() for item in (name, drawn / size)])
     thinned = rows.where(F.pmod(draw, F.lit(2**52)) < shares[F.col(label)] * 2**52)
     numbered = thinned.withColumn("draw_order", F.row_number().over(Window.partitionBy(label).orderBy(draw)))
     return numbered.where(F.col("draw_order") <= limit)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files behind checkpoints now; by itself it waits for a chance garbage collection."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -6,7 +6,19 @@ Each applies one operator to a whole table. Bulky outputs, such as texts and tok
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cambist.llm import byte_bpe, language_id, packing, pieces, secret_scan, url_filter
+from cambist.llm import (
+    byte_bpe,
+    embedding_dedup,
+    language_id,
+    minhash,
+    packing,
+    pieces,
+    quality,
+    secret_scan,
+    suffix_dedup,
+    top_k,
+    url_filter,
+)
 from cambist.llm.url_filter import ALLOW, BLOCK, Rule
 from cambist.llm.vocabularies import tokenizer_file
 from cambist.operators.frames import spread
@@ -42,6 +54,11 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pivot_embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings with a cosine of 0.95 or more; give each one's number of links and its group."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
 def vector_best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; give each piece's place and a checksum of its ids."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
@@ -56,6 +73,33 @@ def string_kernel_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every repeated string of 200 bytes; give what each document loses and a digest of the rest."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return suffix_dedup.remove_repeats(_documents(spark, data_dir), min_bytes=200).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def ftrl_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels of three quarters of the documents; score all, and call those from 0.7 good."""
+    labels = _table(spark, data_dir, "labels").where(~_held_out())
+    weights = quality.fit_quality_model(_table(spark, data_dir, "documents"), labels)
+    return quality.score_quality(_documents(spark, data_dir), weights).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def norm_bucketed_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every fiftieth embedding its five best others by inner product, in steps of 1/256."""
+    vectors = _table(spark, data_dir, "embeddings").withColumn("embedding", top_k.quantize(F.col("embedding"), 256))
+    return top_k.top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def multipart_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's strong findings by kind, digest their spans, and list all spans found."""
 
@@ -73,6 +117,11 @@ def multipart_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def superminhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose three-word shingles have a Jaccard similarity of 0.85 or more."""
+    return minhash.near_duplicate_groups(_documents(spark, data_dir), shingle_words=3, threshold=0.85)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
