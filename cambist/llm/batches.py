@@ -9,8 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cambist.operators.frames import task_count
-
 PORTION_BYTES = 2**19
 PORTION_ROWS = 2048
 
@@ -85,8 +83,8 @@ def map_groups(
 
 
 def in_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal out the groups of equal ``keys`` over all tasks, each group's rows in a row."""
-    return frame.repartition(task_count(frame.sparkSession), *keys).sortWithinPartitions(*keys)
+    """Deal out the groups of equal ``keys`` over as many tasks as their size calls for, each group's rows in a row."""
+    return frame.repartition(*keys).sortWithinPartitions(*keys)
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
