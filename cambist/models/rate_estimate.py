@@ -1,16 +1,19 @@
 """Estimating a blank rate from how the other currencies moved.
 
-Currencies are hashed into a fixed number of baskets, each with a running index of its members'
-returns. One ridge regression per currency explains its return by the moves of all other baskets
-over the same days. Every currency takes part, yet no pairs of currencies are formed and the width
-of the model does not grow with their number.
+A few common factors drive all currencies. They are learned by alternating least squares: each
+currency is regressed on the factors, and each date's factors on all currencies quoted that day. For
+an estimate the currency's own share is taken out of the day's sums again, so it never sees itself.
+Every currency takes part, yet no pairs are formed, and the sums grow only with the calendar.
+
+No move is cut off. One that is huge for its currency, such as a slipped digit, just weighs very little.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cambist.operators.rate_series import POINT, POINT_DDL, with_returns
@@ -18,11 +21,23 @@ from cambist.session import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BASKETS = 128
-# A daily move beyond this is a slipped digit or a devaluation, and says nothing about other currencies.
-_LARGEST_MOVE = 0.05
+_FACTORS = 6
+_ROUNDS = 4
+# A move of this many times the currency's median move counts a quarter.
+_QUARTER_WEIGHT_AT = 10
 # The ridge penalty weighs as much as this many points on which the currency did not follow.
-_RIDGE_POINTS = 20
+_RIDGE_POINTS = 5
+# Every currency is taken to have at least this share of noise of its own, so that none becomes a factor by itself.
+_LEAST_OWN_SHARE = 0.1
+_TINY = 1e-18
+_SLIPPED_MOVE = 0.5
+
+
+class _Factors(NamedTuple):
+    """The common ``moves`` on each of the ``dates`` with a quote."""
+
+    dates: np.ndarray
+    moves: np.ndarray
 
 
 def estimate_rates(series: DataFrame, learn_before: date, min_points: int = 100) -> DataFrame:
@@ -31,51 +46,89 @@ def estimate_rates(series: DataFrame, learn_before: date, min_points: int = 100)
     Only currencies with ``min_points`` earlier points are estimated. An estimate uses the
     currency's earlier points and other currencies up to the same date, never the point itself.
     """
+    returns = checkpoint(with_returns(series).dropna(subset="log_return"))
+    factors, sums = _fit_factors(returns, learn_before)
 
     def estimate(points: pd.DataFrame) -> pd.DataFrame:
-        points = points.sort_values("time_period")
-        known = (points["time_period"] < learn_before).to_numpy()
-        estimated = _starting_rates(points) * np.exp(_expected_returns(points, known))
-        result = points[[*POINT, "previous_rate"]].assign(estimated_rate=estimated)
-        return result[~known & (known.sum() >= min_points)]
+        currency = _Currency(points, factors, learn_before)
+        estimated = _starting_rates(currency.points) * np.exp(currency.expected_returns(sums))
+        result = currency.points[[*POINT, "previous_rate"]].assign(estimated_rate=estimated)
+        return result[~currency.known & ((points["previous_date"] < learn_before).sum() >= min_points)]
 
-    returns = checkpoint(with_returns(series).withColumn("basket", F.pmod(F.xxhash64("currency"), F.lit(_BASKETS))))
-    schema = f"{POINT_DDL}, previous_rate decimal(18,6), estimated_rate double"
     # A group is one currency's series, which has at most one point per calendar day.
-    return returns.join(_basket_levels(returns), "time_period").groupBy("currency").applyInPandas(estimate, schema)
-
-
-def _basket_levels(returns: DataFrame) -> DataFrame:
-    """Give each date an array of ``levels``, one for each basket and null where it has no quote."""
-    ordinary = F.when(F.abs("log_return") <= _LARGEST_MOVE, F.col("log_return")).otherwise(0.0)
-    baskets = F.sequence(F.lit(0).cast("long"), F.lit(_BASKETS - 1))
-    return (
-        returns.groupBy("basket", "time_period")
-        .agg(F.sum(ordinary).alias("move"))
-        .withColumn("level", F.sum("move").over(Window.partitionBy("basket").orderBy("time_period")))
-        .groupBy("time_period")
-        .agg(F.map_from_entries(F.collect_list(F.struct("basket", "level"))).alias("quoted"))
-        .select("time_period", F.transform(baskets, lambda basket: F.try_element_at("quoted", basket)).alias("levels"))
-    )
-
-
-def _expected_returns(points: pd.DataFrame, known: np.ndarray) -> np.ndarray:
-    """Fit one currency's returns on its ``known`` points, and predict them on all."""
-    levels = np.stack(points["levels"].to_numpy()).astype(float)
-    moves = np.nan_to_num(np.diff(levels, axis=0, prepend=np.nan))
-    # The currency's own basket contains the very return that is to be estimated.
-    moves[:, points["basket"].iloc[0]] = 0.0
-    returns = points["log_return"].to_numpy(float)
-    ordinary = known & (np.abs(returns) <= _LARGEST_MOVE)
-    features, targets = moves[ordinary], returns[ordinary]
-    gram = features.T @ features
-    penalty = _RIDGE_POINTS * np.trace(gram) / max(1, np.count_nonzero(features)) + 1e-12
-    slopes = np.linalg.solve(gram + penalty * np.eye(_BASKETS), features.T @ targets)
-    return np.clip(moves @ slopes, -_LARGEST_MOVE, _LARGEST_MOVE)
+    schema = f"{POINT_DDL}, previous_rate decimal(18,6), estimated_rate double"
+    return returns.groupBy("currency").applyInPandas(estimate, schema)
+
+
+def _fit_factors(returns: DataFrame, learn_before: date) -> tuple[_Factors, np.ndarray]:
+    """Improve random factors round by round; give the last ones and each date's equations that follow from them."""
+    dates = np.array(sorted(day for (day,) in returns.select("time_period").distinct().collect()), "datetime64[D]")
+    factors = _Factors(dates, np.random.default_rng(0).normal(size=(len(dates), _FACTORS)))
+    for _ in range(_ROUNDS - 1):
+        moves = _solve(_daily_equations(returns, factors, learn_before))
+        past = moves[dates < np.datetime64(learn_before)]
+        spread = np.linalg.cholesky((past.T @ past + np.eye(_FACTORS)) / (len(past) + 1))
+        factors = _Factors(dates, moves @ np.linalg.inv(spread).T)
+    return factors, _daily_equations(returns, factors, learn_before)
+
+
+def _daily_equations(returns: DataFrame, factors: _Factors, learn_before: date) -> np.ndarray:
+    """Sum, for each date, what all currencies say about that day's factors."""
+
+    def shares(points: pd.DataFrame) -> pd.DataFrame:
+        currency = _Currency(points, factors, learn_before)
+        return pd.DataFrame({"day": currency.days, "terms": list(currency.equations().reshape(len(points), -1))})
+
+    total = F.array(*[F.sum(F.col("terms")[place]) for place in range(_FACTORS * (_FACTORS + 1))])
+    by_day = returns.groupBy("currency").applyInPandas(shares, "day int, terms array<double>").groupBy("day").agg(total)
+    return np.array([terms for _, terms in sorted(by_day.collect())]).reshape(-1, _FACTORS, _FACTORS + 1)
+
+
+def _solve(equations: np.ndarray) -> np.ndarray:
+    """Solve normal equations that carry their right side as a last column, shrinking towards no move."""
+    return np.linalg.solve(equations[..., :-1] + np.eye(_FACTORS), equations[..., -1:])[..., 0]
+
+
+class _Currency:
+    """One currency's returns in date order, of which the ``known`` ones may be learned from."""
+
+    def __init__(self, points: pd.DataFrame, factors: _Factors, learn_before: date):
+        self.points = points = points.sort_values("time_period")
+        self.known = (points["time_period"] < learn_before).to_numpy()
+        self.days = np.searchsorted(factors.dates, points["time_period"].to_numpy("datetime64[D]"))
+        self._first_days = np.searchsorted(factors.dates, points["previous_date"].to_numpy("datetime64[D]"), "right")
+        self._factors, self._returns = factors, points["log_return"].to_numpy(float)
+        moved = self._returns[self.known & (self._returns != 0)]
+        usual = np.median(np.abs(moved)) if len(moved) else np.inf
+        self._weights = (1 + (self._returns / (_QUARTER_WEIGHT_AT * usual)) ** 2) ** -2.0
+
+    def equations(self) -> np.ndarray:
+        """Give each point's share of the normal equations for its date's factors."""
+        moves = self._moves_in_gaps(self._factors.moves) + self._factors.moves[self.days]
+        loadings, taught = self._regress(moves), self._weights * self.known
+        unexplained = (self._returns - moves @ loadings) ** 2 + _LEAST_OWN_SHARE * self._returns**2
+        noise = taught @ unexplained / max(taught.sum(), 1) + _TINY
+        spans = self.days - self._first_days + 1
+        sides = np.column_stack([np.tile(loadings, (len(spans), 1)), self._returns / spans])
+        return np.einsum("p,i,pj->pij", self._weights / (noise * spans), loadings, sides)
+
+    def expected_returns(self, sums: np.ndarray) -> np.ndarray:
+        """Predict every return from the factors as the other currencies show them."""
+        moves = self._moves_in_gaps(_solve(sums)) + _solve(sums[self.days] - self.equations())
+        return moves @ self._regress(moves)
+
+    def _moves_in_gaps(self, moves: np.ndarray) -> np.ndarray:
+        """Sum the moves of the dates that lie between each point and the one before it."""
+        levels = np.vstack([np.zeros(_FACTORS), np.cumsum(moves, axis=0)])
+        return levels[self.days] - levels[self._first_days]
+
+    def _regress(self, moves: np.ndarray) -> np.ndarray:
+        weighted = moves.T * (self._weights * self.known)
+        return np.linalg.solve(weighted @ moves + _RIDGE_POINTS * np.eye(_FACTORS), weighted @ self._returns)
 
 
 def _starting_rates(points: pd.DataFrame) -> pd.Series:
     """Give each point the previous rate, or the median of the last three if that one alone is far off."""
     previous = points["previous_rate"].astype(float)
     steady = previous.rolling(3).median()
-    return previous.mask(np.abs(np.log(previous / steady)) > 10 * _LARGEST_MOVE, steady)
+    return previous.mask(np.abs(np.log(previous / steady)) > _SLIPPED_MOVE, steady)

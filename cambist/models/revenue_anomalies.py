@@ -10,6 +10,10 @@ scored apart, which tells the causes from one another:
 - ``unconverted``: there are orders but no rate, in a currency that usually has one.
 - ``outsized_order``: revenue is off, and one order explains at least half of that.
 - ``unusual_revenue``: revenue is off for none of these reasons.
+- ``too_little_history``: the currency is too new for the day to be judged.
+
+Every currency is followed up to the last day with any settled order. A silence that is too long to
+be chance is an *outage*: all its days are ``lost_orders``, and none of them counts towards normal.
 """
 
 import math
@@ -21,10 +25,14 @@ from cambist.functions.dates import each_day
 from cambist.functions.neighbours import middle, neighbours
 from cambist.operators.revenue import dated_settled
 from cambist.schemas import EUR_COLUMN
+from cambist.session import checkpoint
 
 _WEEKS_AROUND = 6
 _FEWEST_WEEKS = 4
 _FEWEST_ORDERS = 3
+_RECENT_DAYS = 56
+_COUNTS = ("order_count", "valued", "sized", "revenue_eur")
+_SHAPES = ("size", "largest")
 _SMALLEST_SIZE_SHIFT = math.log(2)
 # Nine in ten normal values lie within this many standard deviations of their mean.
 _DEVIATIONS_AT_P90 = 1.645
@@ -33,7 +41,7 @@ _DEVIATIONS_AT_P90 = 1.645
 def unusual_days(converted: DataFrame, threshold: float = 5.0) -> DataFrame:
     """List the days of each currency that score beyond ``threshold``, with the likely ``kind`` of cause."""
     return (
-        _with_scores(_with_normals(_currency_days(converted)))
+        _with_scores(_with_normals(_every_day(checkpoint(busy_days(converted)), threshold)))
         .select(
             "currency_code",
             "order_date",
@@ -50,30 +58,32 @@ def unusual_days(converted: DataFrame, threshold: float = 5.0) -> DataFrame:
     )
 
 
-def _currency_days(converted: DataFrame) -> DataFrame:
-    """Reduce the orders to a row per currency and day, from its first order to its last, without gaps."""
+def busy_days(converted: DataFrame) -> DataFrame:
+    """Reduce the settled orders to a row per currency and ``busy_date``."""
     value = F.col(EUR_COLUMN).cast("double")
     size = F.log(F.when(value > 0, value))
-    counts = {
-        "order_count": F.count("*"),
-        "valued": F.count(EUR_COLUMN),
-        "sized": F.count(size),
-        "revenue_eur": F.sum(EUR_COLUMN),
-    }
-    shapes = {"size": F.avg(size), "largest": F.max(F.abs(value))}
-    days = (
+    measures = F.count("*"), F.count(EUR_COLUMN), F.count(size), F.sum(EUR_COLUMN), F.avg(size), F.max(F.abs(value))
+    return (
         dated_settled(converted)
         .where(F.col("currency_code").isNotNull())
         .groupBy("currency_code", F.col("order_date").alias("busy_date"))
-        .agg(*[measure.alias(name) for name, measure in (counts | shapes).items()])
+        .agg(*[measure.alias(name) for name, measure in zip(_COUNTS + _SHAPES, measures)])
     )
-    next_busy = F.lead("busy_date").over(Window.partitionBy("currency_code").orderBy("busy_date"))
+
+
+def _every_day(days: DataFrame, threshold: float) -> DataFrame:
+    """Fill each currency's calendar from its first order to the last day of all, and mark any ``outage``."""
+    last_day = F.lit(days.agg(F.max("busy_date")).first()[0]).cast("date")
+    in_order = Window.partitionBy("currency_code").orderBy(F.unix_date("busy_date"))
+    until = F.coalesce(F.date_sub(F.lead("busy_date").over(in_order), 1), last_day)
+    busy_share = F.count("*").over(in_order.rangeBetween(-_RECENT_DAYS, -1)) / _RECENT_DAYS
     is_busy = F.col("order_date") == F.col("busy_date")
     return (
-        days.withColumn("until", F.coalesce(F.date_sub(next_busy, 1), "busy_date"))
+        days.withColumns({"until": until, "missed_days": busy_share * F.datediff(until, "busy_date")})
         .withColumn("order_date", each_day(F.col("busy_date"), F.col("until")))
-        .withColumns({name: F.coalesce(F.when(is_busy, F.col(name)), F.lit(0)) for name in counts})
-        .withColumns({name: F.when(is_busy, F.col(name)) for name in shapes})
+        .withColumns({name: F.coalesce(F.when(is_busy, F.col(name)), F.lit(0)) for name in _COUNTS})
+        .withColumns({name: F.when(is_busy, F.col(name)) for name in _SHAPES})
+        .withColumn("outage", ~is_busy & (_steadied("missed_days") - _steadied("order_count") > threshold))
     )
 
 
@@ -81,18 +91,22 @@ def _with_normals(days: DataFrame) -> DataFrame:
     """Add what is normal for each day, and its distance from that. Days with too few neighbours have no normal."""
     currency = Window.partitionBy("currency_code")
     same_weekday = Window.partitionBy("currency_code", F.weekday("order_date")).orderBy("order_date")
+    alike = Window.partitionBy("currency_code", F.weekday("order_date"), "outage").orderBy("order_date")
     revenue = F.col("revenue_eur").cast("double")
     surroundings = {
-        "counts_around": neighbours(F.col("order_count"), same_weekday, _WEEKS_AROUND),
-        "revenue_around": neighbours(revenue, same_weekday, _WEEKS_AROUND),
+        "counts_around": neighbours(F.col("order_count"), alike, _WEEKS_AROUND),
+        "revenue_around": neighbours(revenue, alike, _WEEKS_AROUND),
         "usual_size": F.median("size").over(currency),
         "usually_valued": 2 * F.sum("valued").over(currency) > F.sum("order_count").over(currency),
     }
+
+    def normal(around: str) -> Column:
+        own = F.when(~F.col("outage") & (F.array_size(around) >= _FEWEST_WEEKS), middle(F.col(around)))
+        return F.last(own, ignorenulls=True).over(same_weekday)
+
     return (
         days.withColumns(surroundings)
-        .where(F.array_size("counts_around") >= _FEWEST_WEEKS)
-        .withColumn("expected_orders", middle(F.col("counts_around")))
-        .withColumn("expected_eur", middle(F.col("revenue_around")))
+        .withColumns({"expected_orders": normal("counts_around"), "expected_eur": normal("revenue_around")})
         .withColumn("excess", revenue - F.col("expected_eur"))
         .withColumn("size_shift", F.col("size") - F.col("usual_size"))
     )
@@ -111,7 +125,8 @@ def _with_scores(days: DataFrame) -> DataFrame:
 
 
 def _score(distance: Column, least_spread: Column) -> Column:
-    spread = F.percentile(F.abs(distance), 0.9).over(Window.partitionBy("currency_code")) / _DEVIATIONS_AT_P90
+    ordinary = F.when(~F.col("outage"), F.abs(distance))
+    spread = F.percentile(ordinary, 0.9).over(Window.partitionBy("currency_code")) / _DEVIATIONS_AT_P90
     return distance / F.greatest(spread, least_spread)
 
 
@@ -126,10 +141,11 @@ def _kind(threshold: float) -> Column:
     revenue_off = F.abs("revenue_score") > threshold
     return (
         F.when(F.col("count_score") > threshold, "sales_peak")
-        .when(F.col("count_score") < -threshold, "lost_orders")
+        .when(F.col("outage") | (F.col("count_score") < -threshold), "lost_orders")
         .when(shifted & (F.col("size_score") > threshold), "amounts_too_high")
         .when(shifted & (F.col("size_score") < -threshold), "amounts_too_low")
         .when(F.col("usually_valued") & unvalued, "unconverted")
         .when(revenue_off & (2 * F.col("largest") >= F.abs("excess")), "outsized_order")
         .when(revenue_off, "unusual_revenue")
+        .when(F.col("expected_orders").isNull(), "too_little_history")
     )

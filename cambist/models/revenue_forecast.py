@@ -1,26 +1,35 @@
 """Forecasting daily settled revenue in euros.
 
-The model is a Poisson regression with a log link: weekday effects, a growth trend and a yearly
-wave multiply. Recent days weigh more, and each day is capped at the 90th percentile of its
-thirteen weeks, so a sale day or a mistyped amount does not lift the forecast.
+One model serves histories of every length: weekday effects, a growth trend and a yearly wave
+multiply. Each term is pulled towards zero until the days give evidence for it, so a short history
+yields a nearly flat forecast and terms fade in gradually. Recent days weigh more, and a day weighs
+less the further it lies from the fit, so a sale day or a mistyped amount does not lift the forecast.
 """
 
 import math
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cambist.functions.dates import each_day
-from cambist.models.linear import fit_linear_predictor
 from cambist.operators.revenue import daily_euros, on_every_day
-from cambist.session import checkpoint
+from cambist.session import checkpoint, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _YEAR_DAYS = 365.25
-_BLOCK_DAYS = 91
 _BASELINE_WEEKS = 4
-_DAYS_FOR_TREND = 120
-_DAYS_FOR_SEASON = 450
+# How large each term plausibly is, in logarithms: level, growth per year, the yearly wave, the weekdays.
+_PLAUSIBLE_SIZES = np.array([3.0, 1.0, 0.1, 0.1, *[0.3] * 7])
+# The relative scatter of a day that is assumed before any is seen.
+_PRIOR_SCATTER = 0.3
+# A day this many scatters from the fit counts half.
+_HALF_WEIGHT_AT = 3.0
+_DEVIATIONS_PER_MEDIAN = 1.4826
+_STEPS = 60
 
 
 def forecast_revenue(converted: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -44,33 +53,46 @@ def forecast_revenue(converted: DataFrame, start: date, days: int = 28) -> DataF
         .groupBy(weekday)
         .agg((F.sum("revenue_eur").cast("double") / _BASELINE_WEEKS).alias("baseline"))
     )
+
+    def predict(history: pd.DataFrame) -> pd.DataFrame:
+        ages = -np.arange(days)
+        return pd.DataFrame({"age": ages, "forecast": _forecast(history.age.to_numpy(), history.euros.to_numpy(), ages)})
+
+    history = on_every_day(earlier, past_days).select(age.alias("age"), F.col("revenue_eur").cast("double").alias("euros"))
+    # The one group has a row per calendar day, however many orders there are.
+    forecast = history.groupBy().applyInPandas(predict, "age int, forecast double")
     return (
         on_every_day(daily, coming_days)
-        .select("*", weekday)
+        .select("*", weekday, age.alias("age"))
+        .join(forecast, "age", "left")
         .join(baseline, "weekday", "left")
         .select(
             "order_date",
             F.col("revenue_eur").alias("actual_eur"),
             F.coalesce("baseline", F.lit(0.0)).alias("baseline_eur"),
-            _fit(on_every_day(earlier, past_days), age).alias("forecast_eur"),
+            F.coalesce("forecast", F.lit(0.0)).alias("forecast_eur"),
         )
     )
 
 
-def _fit(history: DataFrame, age: Column) -> Column:
-    """Fit the gapless history and give the forecast as an expression of ``order_date``."""
-    revenue = F.greatest(F.col("revenue_eur").cast("double"), F.lit(0.0))
-    ceiling = F.percentile(revenue, 0.9).over(Window.partitionBy(F.floor((age - 1) / _BLOCK_DAYS)))
-    capped = checkpoint(history.select("order_date", F.least(revenue, ceiling).alias("revenue")))
-    day_count, level = capped.agg(F.count("*"), F.avg("revenue")).first()
-    if not level or day_count < 14:
-        return F.lit(level or 0.0)
-    years = age / _YEAR_DAYS
-    features = [F.weekday("order_date") == day for day in range(1, 7)]
-    # A short history cannot tell growth from season, so terms join as it lengthens.
-    if day_count >= _DAYS_FOR_TREND:
-        features.append(years)
-    if day_count >= _DAYS_FOR_SEASON:
-        features += [F.sin(years * math.tau), F.cos(years * math.tau)]
-    relative, recency = F.col("revenue") / level, F.pow(0.5, years)
-    return F.exp(fit_linear_predictor(capped, "poisson", features, relative, recency)) * level
+def _forecast(ages: np.ndarray, revenue: np.ndarray, coming_ages: np.ndarray) -> np.ndarray:
+    """Fit the model to the days' relative errors by reweighted least squares, and extend it."""
+    if not (revenue > 0).any():
+        return np.zeros(len(coming_ages))
+    level, terms, recency = np.median(revenue[revenue > 0]), _terms(ages), 0.5 ** (ages / _YEAR_DAYS)
+    slopes, penalty = np.zeros(terms.shape[1]), np.diag(_PLAUSIBLE_SIZES**-2.0)
+    for _ in range(_STEPS):
+        errors = revenue / (level * np.exp(terms @ slopes)) - 1
+        seen_scatter = _DEVIATIONS_PER_MEDIAN * np.median(np.abs(errors))
+        variance = (len(ages) * seen_scatter**2 + _PRIOR_SCATTER**2) / (len(ages) + 1)
+        weighted = terms.T * (recency / (variance + (errors / _HALF_WEIGHT_AT) ** 2))
+        step = np.linalg.solve(weighted @ terms + penalty, weighted @ errors - penalty @ slopes)
+        # Short steps keep the exponential from overshooting while the fit is still far off.
+        slopes += step / max(1.0, np.abs(terms @ step).max())
+    return level * np.exp(_terms(coming_ages) @ slopes)
+
+
+def _terms(ages: np.ndarray) -> np.ndarray:
+    years = ages / _YEAR_DAYS
+    wave = np.sin(years * math.tau), np.cos(years * math.tau)
+    return np.column_stack([np.ones(len(ages)), years, *wave, np.eye(7)[ages % 7]])

@@ -111,6 +111,34 @@ def test_a_rate_estimate_sees_neither_its_own_point_nor_later_dates(spark, data_
     assert first.estimated_rate == pytest.approx(second.estimated_rate, rel=1e-12)
 
 
+def test_hundreds_of_currencies_are_estimated_and_a_large_common_move_is_followed(spark):
+    # The rates are made up: two common factors, a crash of 8% on day 150, and a slipped digit on day 40.
+    chance = np.random.default_rng(0)
+    factors = chance.normal(0, 0.004, (170, 2))
+    factors[150, 0] = 0.08
+    moves = factors @ chance.normal([[1], [0]], [[0.1], [1]], (2, 200)) + chance.normal(0, 0.002, (170, 200))
+    levels = 100 * np.exp(moves.cumsum(axis=0))
+    levels[40, :20] *= 10
+    points = [("", MONDAY + timedelta(day), f"C{code}", f"{rate:.6f}") for (day, code), rate in np.ndenumerate(levels)]
+    found = estimate_rates(rows.prepared(spark, points), MONDAY + timedelta(130)).drop("currency").toPandas()
+    found = found.set_index("time_period").astype(float)
+    errors = (found.div(found.exchange_rate, axis=0) - 1).abs()
+    assert len(found) == 200 * 40
+    assert errors.estimated_rate.median() < 0.6 * errors.previous_rate.median()
+    assert errors.estimated_rate[MONDAY + timedelta(150)].median() < 0.015
+
+
+@pytest.mark.parametrize("days", [14, 120, 450])
+def test_one_more_day_of_history_barely_moves_the_forecast(spark, days):
+    def total(history):
+        sales = [(day, (600 + day) * (0.5 if day % 7 > 4 else 1)) for day in range(-history, 28)]
+        return forecast_revenue(euro_orders(spark, sales), MONDAY).agg(F.sum("forecast_eur"), F.sum("actual_eur")).first()
+
+    (shorter, actual), (longer, _) = total(days - 1), total(days)
+    assert shorter == pytest.approx(longer, rel=0.01)
+    assert longer == pytest.approx(float(actual), rel=0.1)
+
+
 @pytest.mark.parametrize("start", [date(2024, 3, 1), date(2024, 8, 1)])
 def test_the_forecast_beats_the_baseline(spark, data_dirs, start):
     forecast = estimates.revenue_forecast(spark, data_dirs["medium"], start)
@@ -177,3 +205,15 @@ def test_planted_anomalies_are_found_and_named_and_nothing_else_is(spark):
         150: "outsized_order",
         180: "unconverted",
     }
+
+
+@pytest.mark.parametrize("silent_days", [3, 14, 100])
+def test_an_outage_that_lasts_to_the_end_is_flagged_and_a_new_currency_is_marked(spark, silent_days):
+    # The outage is made up for the test: euro orders stop, while a new currency sells on the last ten days.
+    established = euro_orders(spark, [(day, 10) for day in range(200 - silent_days)] * 25)
+    new = euro_orders(spark, [(day, 10) for day in range(190, 200)]).withColumn("currency_code", F.lit("SEK"))
+    found = rows_of(unusual_days(established.union(new)), "currency_code", "order_date", "kind", "expected_orders")
+    assert found == [
+        *[("EUR", str(MONDAY + timedelta(day)), "lost_orders", 25) for day in range(200 - silent_days, 200)],
+        *[("SEK", str(MONDAY + timedelta(day)), "too_little_history", None) for day in range(190, 200)],
+    ]
