@@ -36,6 +36,11 @@ def month_part(day: Column) -> Column:
     return F.coalesce(F.trunc(day, "month").cast("string"), F.lit("undated"))
 
 
+def day_part(day: Column) -> Column:
+    """Name the part of a table split by day that holds a date: the date itself, or ``undated``."""
+    return F.coalesce(day.cast("string"), F.lit("undated"))
+
+
 def parse_date(text: Column) -> Column:
     """Read a real date written exactly yyyy-MM-dd; other text gives null."""
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))

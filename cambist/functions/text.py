@@ -35,7 +35,8 @@ def first_line(lines: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Split a line at commas outside quotes. Fields keep their quotes; an open one ends with the line."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
+    return F.when(line.contains('"'), minding_quotes).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:

@@ -5,6 +5,12 @@ the order as it was. *As of* falls back on the latest positive rate of the days
 weekends and holidays. Both are one equi-join, so orders are not shuffled while the rates are small.
 """
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +59,17 @@ def convert_same_day(orders: DataFrame, rates: DataFrame, flag: str | None = Non
     return converted.withColumnRenamed("_matched", flag) if flag else converted.drop("_matched")
 
 
+@contextmanager
+def naming_zero_rates() -> Iterator[None]:
+    """Raise ``ZeroRateError`` in place of the Spark error with which a same-day conversion meets a zero rate."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if refusal := re.search(r"Zero rate for .*? on [0-9-]+\.", str(error), re.DOTALL):
+            raise ZeroRateError(refusal[0]) from error
+        raise
+
+
 def refuse_zero_rates(orders: DataFrame, rates: DataFrame) -> None:
     """Raise ``ZeroRateError`` if a same-day conversion would fail, reading only three order columns."""
     zeros = rates.where(F.col("rate_to_eur") == 0).select(F.col("rate_date").alias("order_date"), "currency_code")

@@ -1,7 +1,7 @@
 """Reading and validating raw rate files.
 
 The input has one row per file, with ``file_id``, ``file_name``, ``load_day`` and the text in
-``payload``; all but ``audit_files`` also take the pieces of ``RawZone.pieces``. A file's header
+``payload``; all but ``audit_files`` also take the rows of ``RawZone.lines``. A file's header
 travels with its lines, so parsing needs no shuffle and no Python.
 
 The first non-empty line is the header and each later one is a record. A file is *readable* if its
@@ -33,7 +33,7 @@ _ORIGIN = ("file_id", "file_name", "load_day")
 def scan_records(files: DataFrame) -> DataFrame:
     """Give the needed fields, as unchecked text, of each record that fits a readable header."""
     return (
-        _lines(files)
+        _fields(files)
         .where((F.col("kind") == "record") & F.col("readable") & F.col("fits"))
         .select("file_id", "load_day", *[null_if_empty(F.col(name)).alias(name) for name in NEEDED_COLUMNS])
     )
@@ -42,10 +42,10 @@ def scan_records(files: DataFrame) -> DataFrame:
 def check_lines(files: DataFrame) -> DataFrame:
     """Give one row per line, with its ``kind``, its typed values and any ``reason`` to reject it.
 
-    Every file has at least one line. The text of a line is kept only if it is rejected.
+    Every ``payload`` has at least one line. The text of a line is kept only if it is rejected.
     """
     typed = computed_once(
-        _lines(files), observed=parse_date(F.col("time_period")), rate=parse_rate(F.col("obs_value"))
+        _fields(files), observed=parse_date(F.col("time_period")), rate=parse_rate(F.col("obs_value"))
     )
     reason = (
         F.when((F.col("kind") == "header") & ~F.col("readable"), UNREADABLE_FILE)
@@ -124,36 +124,36 @@ def audit_files(files: DataFrame) -> DataFrame:
     return file_states(check_lines(files)).join(copies, "file_id", "left")
 
 
+def with_layout(headed: DataFrame) -> DataFrame:
+    """Replace ``header`` by what records need of it: its ``width``, if it is ``readable``, and each field's place."""
+    names = F.transform(split_fields(F.coalesce("header", F.lit(""))), lambda name: ascii_lower(unquote(name)))
+    width = F.array_size("names")
+    named_once = [width - F.array_size(F.array_remove("names", name)) == 1 for name in NEEDED_COLUMNS]
+    places = {f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in NEEDED_COLUMNS}
+    laid_out = computed_once(computed_once(headed, names=names), width=width, readable=reduce(and_, named_once), **places)
+    return laid_out.drop("header", "names")
+
+
 def _is_sound() -> Column:
     return (F.col("kind") == "record") & F.col("reason").isNull()
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """Explode files into lines, each with the text of the needed fields as its header places them."""
-    if not has_column(files, "lines_before"):
-        files = files.withColumns({"lines_before": F.lit(0), "earlier_header": F.lit(None).cast("string")})
-    split = computed_once(files, lines=split_lines(F.col("payload")))
-    headed = computed_once(split, header=F.coalesce("earlier_header", first_line(F.col("lines"))))
-    named = computed_once(
-        headed, names=F.transform(split_fields(F.col("header")), lambda name: ascii_lower(unquote(name)))
-    )
-    width = F.array_size("names")
-    named_once = [width - F.array_size(F.array_remove("names", name)) == 1 for name in NEEDED_COLUMNS]
-    laid_out = computed_once(
-        named,
-        first_no=F.coalesce("lines_before", F.lit(0)) + 1,
-        header_at=F.when(F.col("earlier_header").isNull(), F.array_position("lines", F.col("header")) - 1),
-        width=width,
-        readable=reduce(and_, named_once),
-        places=F.struct(*[F.array_position("names", name).cast("int").alias(name) for name in NEEDED_COLUMNS]),
-    )
-    layout = ("first_no", "header_at", "width", "readable", "places")
-    lines = laid_out.select(*_ORIGIN, *layout, F.posexplode("lines").alias("offset", "line"))
-    is_header = F.col("offset") == F.col("header_at")
+    """Explode whole texts into rows like those of ``RawZone.lines``."""
+    headed = computed_once(computed_once(files, lines=split_lines(F.col("payload"))), header=first_line(F.col("lines")))
+    placed = computed_once(headed, header_no=F.array_position("lines", F.col("header")))
+    laid_out = with_layout(placed.select(*_ORIGIN, "lines", "header_no", "header"))
+    lines = laid_out.select(*laid_out.drop("lines").columns, F.posexplode("lines").alias("line_no", "line"))
+    return lines.withColumn("line_no", F.col("line_no") + 1)
+
+
+def _fields(files: DataFrame) -> DataFrame:
+    """Give each line its ``kind`` and the text of the needed fields, as its header places them."""
+    lines = _lines(files) if has_column(files, "payload") else files
+    is_record = F.col("line_no") > F.col("header_no")
     return computed_once(
         computed_once(lines, fields=split_fields(F.col("line"))),
-        line_no=F.col("first_no") + F.col("offset"),
-        kind=F.when(F.col("line") == "", "blank").when(is_header, "header").otherwise("record"),
+        kind=F.when(F.col("line") == "", "blank").when(is_record, "record").otherwise("header"),
         fits=F.array_size("fields") == F.col("width"),
-        **{name: unquote(F.get("fields", F.col("places")[name] - 1)) for name in NEEDED_COLUMNS},
+        **{name: unquote(F.get("fields", F.col(f"{name}_at"))) for name in NEEDED_COLUMNS},
     )

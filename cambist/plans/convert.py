@@ -3,17 +3,18 @@
 A converted table notes a fingerprint of the rates behind each of its months. The next conversion
 rewrites only the months whose fingerprint differs, and ends as a full conversion would. Notes are
 published together with the rows and dropped by any other write, so they cannot go out of date.
+A job that is given no rule keeps to the one that the stored orders were last converted by.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambist.errors import StorageError
 from cambist.functions.dates import month_part
-from cambist.operators.conversion import MAX_RATE_AGE_DAYS, convert_as_of, convert_same_day, refuse_zero_rates
+from cambist.operators.conversion import MAX_RATE_AGE_DAYS, convert_as_of, convert_same_day, naming_zero_rates
 from cambist.operators.frames import require_columns
 from cambist.operators.rates import TABLE_KEY
 from cambist.schemas import EUR_AMOUNT, EUR_COLUMN, RATES
@@ -25,16 +26,16 @@ from cambist.sources.table import PART, Table
 class Rule:
     """A way to ``convert`` orders with rates, where a rate affects orders up to ``reach_days`` later.
 
-    ``check`` may refuse the conversion, by raising, before anything is written.
+    ``part_of`` names the part of the table in which the orders of a date lie.
     """
 
     name: str
     convert: Callable[[DataFrame, DataFrame], DataFrame]
     reach_days: int = 0
-    check: Callable[[DataFrame, DataFrame], None] | None = None
+    part_of: Callable[[Column], Column] = month_part
 
 
-SAME_DAY = Rule("same_day", convert_same_day, check=refuse_zero_rates)
+SAME_DAY = Rule("same_day", convert_same_day)
 AS_OF = Rule("as_of", convert_as_of, MAX_RATE_AGE_DAYS)
 
 
@@ -43,28 +44,36 @@ class Valuation:
 
     def __init__(self, rule: Rule, rates: DataFrame):
         self._rule, self._rates = rule, rates
-        self.notes = {"rule": rule.name, "rates": _monthly_fingerprints(rates, rule.reach_days)}
+        self.notes = {"rule": rule.name, "rates": _fingerprints(rates, rule)}
+
+    @classmethod
+    def of(cls, root: StorageRoot, rule: Rule | None = None) -> "Valuation":
+        """Pair a root's rates with ``rule``: by default that of its orders' last conversion, or else ``SAME_DAY``."""
+        known = {known.name: known for known in (SAME_DAY, AS_OF)}
+        numbers = range(root.orders.version().number, 0, -1)
+        used = (known.get(root.orders.version(number).notes.get("rule")) for number in numbers)
+        return cls(rule or next(filter(None, used), SAME_DAY), root.rates.read())
 
     def apply(self, orders: DataFrame) -> DataFrame:
-        """Check and convert orders."""
+        """Convert orders."""
         require_columns(orders, ["order_date", "currency_code", "revenue"])
-        if self._rule.check:
-            self._rule.check(orders, self._rates)
         return self._rule.convert(orders, self._rates)
 
-    def stale_months(self, orders: Table) -> list[str] | None:
-        """List the months of a table that this valuation could change; None stands for all."""
+    def stale_parts(self, orders: Table) -> list[str] | None:
+        """List the parts of a table that this valuation could change; None stands for all."""
         notes = orders.version().notes
         if notes.get("rule") != self._rule.name:
             return None
         return sorted({month for month, _ in notes["rates"].items() ^ self.notes["rates"].items()})
 
+    @naming_zero_rates()
     def refresh(self, orders: Table) -> None:
-        """Convert and rewrite the stale months of a table, publishing all of them or none."""
-        months = self.stale_months(orders)
-        if months != []:
-            orders.replace(self.apply(orders.read(months)), months, self.notes)
+        """Convert and rewrite the stale parts of a table, publishing all of them or none."""
+        parts = self.stale_parts(orders)
+        if parts != []:
+            orders.replace(self.apply(orders.read(parts)), parts, self.notes)
 
+    @naming_zero_rates()
     def append(self, orders: Table, new_orders: DataFrame, batch_id: int | None = None) -> None:
         """Bring a table up to date and add converted orders to it, so that it stays up to date."""
         if orders.version().folders:
@@ -77,25 +86,26 @@ def ensure_eur_column(root: StorageRoot) -> bool:
     return root.orders.add_column(EUR_COLUMN, EUR_AMOUNT)
 
 
-def convert_stored_orders(root: StorageRoot, rule: Rule = SAME_DAY) -> None:
+def convert_stored_orders(root: StorageRoot, rule: Rule | None = None) -> None:
     """Convert all stored orders with the rate table. On any error they stay exactly as they were."""
-    Valuation(rule, root.rates.read()).refresh(root.orders)
+    Valuation.of(root, rule).refresh(root.orders)
 
 
-def add_orders(root: StorageRoot, new_orders: DataFrame, rule: Rule = SAME_DAY) -> None:
+def add_orders(root: StorageRoot, new_orders: DataFrame, rule: Rule | None = None) -> None:
     """Convert new orders and append them. Unlike a plain append, this causes no full conversion later."""
-    Valuation(rule, root.rates.read()).append(root.orders, new_orders)
+    Valuation.of(root, rule).append(root.orders, new_orders)
 
 
-def restate_orders(root: StorageRoot, rule: Rule = SAME_DAY) -> DataFrame:
+@naming_zero_rates()
+def restate_orders(root: StorageRoot, rule: Rule | None = None) -> DataFrame:
     """Convert like ``convert_stored_orders``, logging each order whose euro value changes.
 
     The table ``restated_orders`` has a part for each version of the orders that was restated, so a
     rerun after a stop replaces its own entries. The new entries are returned.
     """
     ensure_eur_column(root)
-    valuation = Valuation(rule, root.rates.read())
-    candidates = root.orders.read(valuation.stale_months(root.orders))
+    valuation = Valuation.of(root, rule)
+    candidates = root.orders.read(valuation.stale_parts(root.orders))
     restated = (
         valuation.apply(candidates.withColumn("old_eur", F.col(EUR_COLUMN)))
         .select("order_id", "order_date", "currency_code", "old_eur", F.col(EUR_COLUMN).alias("new_eur"))
@@ -106,7 +116,7 @@ def restate_orders(root: StorageRoot, rule: Rule = SAME_DAY) -> DataFrame:
     log.replace(restated.withColumn(PART, F.lit(occasion)), [occasion])
     entries = log.read([occasion])
     months = months_of(entries) if root.orders.version().is_split else None
-    root.orders.replace(rule.convert(root.orders.read(months), root.rates.read()), months, valuation.notes)
+    root.orders.replace(valuation.apply(root.orders.read(months)), months, valuation.notes)
     return entries
 
 
@@ -115,18 +125,18 @@ def months_of(orders: DataFrame) -> list[str]:
     return [month for (month,) in orders.select(month_part(F.col("order_date"))).distinct().collect()]
 
 
-def _monthly_fingerprints(rates: DataFrame, reach_days: int) -> dict[str, int]:
-    """Hash the rates that reach into each month. A repeated key, which would double orders, is refused."""
-    first, last = (F.trunc(F.date_add("rate_date", days), "month") for days in (0, reach_days))
-    months = (
-        rates.withColumn("month", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
-        .groupBy(month_part(F.col("month")).alias("part"))
+def _fingerprints(rates: DataFrame, rule: Rule) -> dict[str, int]:
+    """Hash the rates that reach into each part. A repeated key, which would double orders, is refused."""
+    reached = F.sequence("rate_date", F.date_add("rate_date", rule.reach_days))
+    parts = (
+        rates.withColumn("name", F.explode(F.array_distinct(F.transform(reached, rule.part_of))))
+        .groupBy("name")
         .agg(
             F.bit_xor(F.xxhash64(*RATES.names)).alias("fingerprint"),
             (F.count("currency_code") > F.count_distinct(*TABLE_KEY)).alias("repeats"),
         )
         .collect()
     )
-    if repeated := [month.part for month in months if month.repeats]:
+    if repeated := [part.name for part in parts if part.repeats]:
         raise StorageError(f"The rate table has several rows for one date and currency around {min(repeated)}.")
-    return {month.part: month.fingerprint for month in months}
+    return {part.name: part.fingerprint for part in parts}

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cambist.functions.dates import day_before, label_of, load_label
+from cambist.functions.dates import day_before, label_of
 from cambist.functions.money import EURO, parse_rate
 from cambist.operators.rate_coverage import missed_days, missing_rates, orders_per_rate
 from cambist.operators.rates import TABLE_KEY, upsert
@@ -21,7 +21,8 @@ def ingest_daily(
 ) -> str:
     """Land yesterday's rates under yesterday's label, and give that label."""
     day = day_before(run_date)
-    return _land(root, feed.between(day, day, currencies), label_of(day))
+    feed.land_between(root.raw, label_of(day), day, day, currencies)
+    return label_of(day)
 
 
 def backfill_history(
@@ -35,7 +36,9 @@ def backfill_history(
     first, last = order_date_bounds(orders).first()
     if first is None:
         return None
-    return _land(root, feed.between(first, last, currencies), label_of(day_before(run_date)))
+    label = label_of(day_before(run_date))
+    feed.land_between(root.raw, label, first, last, currencies)
+    return label
 
 
 def catch_up(
@@ -60,13 +63,13 @@ def catch_up(
     labels = sorted(row.load_day for row in missed.collect())
     if labels:
         wanted = missed.select("day", F.explode(F.lit(list(currencies)))).toDF(*TABLE_KEY)
-        root.raw.land(feed.matching(wanted).withColumn("load_day", load_label(F.col("time_period"))), labels)
+        feed.land_days(root.raw, labels, wanted)
     return labels
 
 
 def backfill_missing(root: StorageRoot, feed: RateFeed, orders: DataFrame) -> DataFrame:
     """Fetch just the rates that orders need and the table lacks, upsert those found, and list all."""
-    outcome = checkpoint(_with_fetched_rate(missing_rates(orders, root.rates.read()), feed))
+    outcome = checkpoint(_with_fetched_rate(missing_rates(orders, root.rates.read()), feed, "left"))
     found = outcome.where(F.col("fetched_rate").isNotNull()).withColumns(
         {"rate_to_eur": F.col("fetched_rate"), "load_day": F.lit(None).cast("string")}
     )
@@ -77,23 +80,19 @@ def backfill_missing(root: StorageRoot, feed: RateFeed, orders: DataFrame) -> Da
 def compare_with_feed(root: StorageRoot, feed: RateFeed, orders: DataFrame) -> DataFrame:
     """List the stored rates that orders use and that the feed now gives differently.
 
-    A daily load fetches only yesterday, so it never sees the feed revise an older rate.
+    A daily load fetches only yesterday, so it never sees the feed revise an older rate. A blank
+    on one side differs from a number on the other; keys that the feed does not have are not listed.
     """
     stored = root.rates.read().select(*TABLE_KEY, F.col("rate_to_eur").alias("stored_rate"))
     in_use = orders_per_rate(orders.where(F.col("currency_code") != EURO)).join(stored, list(TABLE_KEY))
-    return _with_fetched_rate(in_use, feed).where(F.col("fetched_rate") != F.col("stored_rate"))
+    return _with_fetched_rate(in_use, feed, "inner").where(~F.col("fetched_rate").eqNullSafe(F.col("stored_rate")))
 
 
-def _with_fetched_rate(wanted: DataFrame, feed: RateFeed) -> DataFrame:
+def _with_fetched_rate(wanted: DataFrame, feed: RateFeed, how: str) -> DataFrame:
     wanted = checkpoint(wanted)
     fetched = feed.matching(wanted).select(
         F.col("time_period").try_cast("date").alias("rate_date"),
         F.col("currency").alias("currency_code"),
         parse_rate(F.col("obs_value")).alias("fetched_rate"),
     )
-    return wanted.join(fetched, list(TABLE_KEY), "left")
-
-
-def _land(root: StorageRoot, observations: DataFrame, label: str) -> str:
-    root.raw.land(observations.withColumn("load_day", F.lit(label)), [label])
-    return label
+    return wanted.join(fetched, list(TABLE_KEY), how)

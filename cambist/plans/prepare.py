@@ -1,6 +1,7 @@
 """Turning raw loads into prepared ones."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,29 +9,34 @@ from pyspark.sql import functions as F
 from cambist.errors import StorageError
 from cambist.operators.rates import labels_in
 from cambist.operators.raw_records import check_lines, load_verdicts, rejected_lines, sound_records
-from cambist.session import checkpoint
+from cambist.session import checkpoint, shared_folder
+from cambist.sources.files import FileSystem
 from cambist.sources.root import StorageRoot
 
 
-def sift(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse raw files once, and give their sound records and their rejected lines."""
-    checked = checkpoint(check_lines(files))
-    return sound_records(checked), checkpoint(rejected_lines(checked))
+@contextmanager
+def checked_once(files: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``check_lines`` of raw files as Parquet during a block, so each later step reads only what it needs."""
+    spark, checked = files.sparkSession, check_lines(files)
+    shared = shared_folder(spark)
+    with FileSystem(spark, shared).temporary_folder(shared) as folder:
+        checked.write.mode("append").parquet(folder)
+        yield spark.read.schema(checked.schema).parquet(folder)
 
 
 def prepare_load(root: StorageRoot, label: str) -> None:
     """Prepare one load of the raw zone in place of its earlier version, which a failure leaves intact."""
     if label not in root.raw.labels():
         raise StorageError(f"There is no load {label} in {root.raw.path}.")
-    prepare_files(root, root.raw.pieces([label]), [label])
+    prepare_files(root, root.raw.lines([label]), [label])
 
 
 def prepare_files(root: StorageRoot, files: DataFrame, labels: Collection[str] | None = None) -> None:
     """Replace each load in ``files`` by its sound records, even if it has none, and quarantine the rest."""
     labels = labels_in(files) if labels is None else labels
-    sound, rejected = sift(files)
-    root.quarantine.replace(rejected, labels)
-    root.prepared.replace(sound, labels)
+    with checked_once(files) as checked:
+        root.quarantine.replace(rejected_lines(checked), labels)
+        root.prepared.replace(sound_records(checked), labels)
 
 
 def quarantine_files(root: StorageRoot, files: DataFrame) -> None:
@@ -43,11 +49,11 @@ def prepare_files_strictly(root: StorageRoot, files: DataFrame) -> DataFrame:
 
     A refused load keeps its earlier prepared version and does not hold up the others.
     """
-    checked = checkpoint(check_lines(files))
-    verdicts = checkpoint(load_verdicts(checked))
-    published = dict(verdicts.select("load_day", "published").collect())
-    accepted = [label for label in published if published[label]]
-    root.prepared.replace(sound_records(checked).where(F.col("load_day").isin(accepted)), accepted)
+    with checked_once(files) as checked:
+        verdicts = checkpoint(load_verdicts(checked))
+        published = dict(verdicts.select("load_day", "published").collect())
+        accepted = [label for label in published if published[label]]
+        root.prepared.replace(sound_records(checked).where(F.col("load_day").isin(accepted)), accepted)
     stored = root.prepared.read(published).groupBy("load_day").count()
     return verdicts.join(stored, "load_day", "left").select(
         *verdicts.columns, F.coalesce("count", F.lit(0)).alias("prepared_rows")

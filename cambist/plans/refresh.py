@@ -9,8 +9,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from cambist.operators.conversion import naming_zero_rates
 from cambist.operators.revenue import converted_revenue_by_currency
-from cambist.plans.convert import SAME_DAY, Rule, Valuation, convert_stored_orders
+from cambist.plans.convert import Rule, Valuation, convert_stored_orders
 from cambist.plans.ingest import backfill_history, ingest_daily
 from cambist.plans.prepare import prepare_load
 from cambist.plans.rate_table import upsert_loads
@@ -18,7 +19,7 @@ from cambist.sources.feed import FEED_CURRENCIES, RateFeed
 from cambist.sources.root import StorageRoot
 
 
-def load_and_convert(root: StorageRoot, label: str | None, rule: Rule = SAME_DAY) -> None:
+def load_and_convert(root: StorageRoot, label: str | None, rule: Rule | None = None) -> None:
     """Upsert one prepared load, or all for None, and convert the stored orders even if it was empty."""
     upsert_loads(root, label)
     convert_stored_orders(root, rule)
@@ -29,7 +30,7 @@ def refresh_daily(
     feed: RateFeed,
     run_date: date | None = None,
     currencies: Sequence[str] = FEED_CURRENCIES,
-    rule: Rule = SAME_DAY,
+    rule: Rule | None = None,
 ) -> DataFrame:
     """Fetch, land, prepare and upsert yesterday's rates, convert the orders and report settled revenue."""
     label = ingest_daily(root, feed, run_date, currencies)
@@ -38,17 +39,18 @@ def refresh_daily(
     return converted_revenue_by_currency(root.orders.read())
 
 
+@naming_zero_rates()
 def bootstrap(
     root: StorageRoot,
     feed: RateFeed,
     orders: DataFrame,
     run_date: date | None = None,
     currencies: Sequence[str] = FEED_CURRENCIES,
-    rule: Rule = SAME_DAY,
+    rule: Rule | None = None,
 ) -> None:
     """Fill an empty root: fetch the orders' history, build the rate table and store them converted."""
     if label := backfill_history(root, feed, orders, run_date, currencies):
         prepare_load(root, label)
     upsert_loads(root, label)
-    valuation = Valuation(rule, root.rates.read())
+    valuation = Valuation.of(root, rule)
     root.orders.replace(valuation.apply(orders), notes=valuation.notes)

@@ -110,7 +110,7 @@ FEED_RECONCILIATION_SQL = f"""
     FROM shop_orders o
     JOIN exchange_rates r ON rate_date = order_date AND r.currency_code = o.currency_code
     JOIN {sql.DAILY_FEED} ON time_period = rate_date::VARCHAR AND currency = r.currency_code
-    WHERE r.currency_code <> 'EUR' AND fetched_rate <> rate_to_eur
+    WHERE r.currency_code <> 'EUR' AND fetched_rate IS DISTINCT FROM rate_to_eur
     GROUP BY ALL"""
 
 

@@ -15,7 +15,7 @@ def raw_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack all loads into a raw zone, and read every file's records by header name, unchecked."""
     root = new_root(spark, data_dir)
     root.raw.unpack(read_dataset(spark, data_dir, "rate_files"))
-    return scan_records(root.raw.pieces())
+    return scan_records(root.raw.lines())
 
 
 RAW_CSV_SCAN_SQL = f"""

@@ -45,6 +45,9 @@ RATE_FILES = record(
     payload=StringType(),
 )
 
+# Files of loads that are delivered more than once; a greater landing_no replaces the whole load.
+RATE_LANDINGS = StructType([*RATE_FILES, *record(landing_no=IntegerType())])
+
 REJECTED_LINES = record(
     file_id=LongType(),
     file_name=StringType(),

@@ -4,7 +4,7 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,8 @@ _DEFAULTS = {
     # Recording the Python call site of every column takes longer than many of the small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def build_session(
@@ -41,6 +43,21 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, earlier)
 
 
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """List folders in one task per core during a block; a task for each folder costs more than the listing."""
+    return setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+
+
+def with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """Give a twin session whose scans cut their files alike every time, even if the cluster grows meanwhile."""
+    twin = spark.newSession()
+    fixed = dict.fromkeys((_LEAST_SPLITS, _LISTING_TASKS), str(spark.sparkContext.defaultParallelism)) | spark.conf.getAll
+    for key, value in fixed.items() - twin.conf.getAll.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            twin.conf.set(key, value)
+    return twin
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Give the folder named in ``spark.checkpoint.dir``.
 

@@ -8,6 +8,7 @@ SCHEMAS = {
     "shop_orders": schemas.ORDERS,
     "order_changes": schemas.ORDER_CHANGES,
     "rate_files": schemas.RATE_FILES,
+    "rate_landings": schemas.RATE_LANDINGS,
     "prepared_rates": schemas.PREPARED_RATES,
     "exchange_rates": schemas.RATES,
     "rate_feed": schemas.FEED,

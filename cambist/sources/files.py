@@ -1,10 +1,12 @@
 """The few folder operations that publishing needs, on any file system that Spark can reach.
 
-There is deliberately no way to delete. What a job replaces is set aside, and stays until the
-storage's own retention rules remove it.
+There is deliberately no way to delete a given path. What a job replaces is set aside, and stays
+until the storage's own retention rules remove it.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +39,16 @@ class FileSystem:
         """Make a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder inside ``parent``, and remove it again at the end of a block."""
+        folder = f"{parent}/cambist-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that must not exist yet."""
         self.make_folder(target.rsplit("/", 1)[0])

@@ -14,13 +14,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from cambist.functions.dates import checked_label
-from cambist.session import setting
+from cambist.session import listing_in_few_tasks
 from cambist.sources.files import FileSystem
 
 Writer = Callable[[str], None]
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 class LoadFolders:
     """The loads under ``path``. A ``Writer`` fills the folder it is given with ``day=`` folders."""
@@ -41,8 +39,7 @@ class LoadFolders:
         for label, folder in self.locations().items():
             if labels is None or label in labels:
                 by_parent[folder.rsplit("/", 1)[0]].append(folder)
-        # By default Spark lists each folder in a task of its own, which costs more than the listing.
-        with setting(self._spark, _LISTING_TASKS, str(self._spark.sparkContext.defaultParallelism)):
+        with listing_in_few_tasks(self._spark):
             return [reader.load(folders, basePath=parent) for parent, folders in by_parent.items()]
 
     def replace(self, write: Writer, labels: Iterable[str] = ()) -> None:

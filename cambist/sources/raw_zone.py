@@ -2,23 +2,25 @@
 
 import uuid
 from collections.abc import Collection, Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampType
 
 from cambist.functions.text import first_line, split_lines
-from cambist.operators.frames import union_all
+from cambist.operators.frames import empty, union_all
+from cambist.operators.lookup import lookup
+from cambist.operators.raw_records import with_layout
 from cambist.schemas import FEED, record
-from cambist.session import checkpoint, setting
+from cambist.session import checkpoint, with_fixed_splits
 from cambist.sources.load_folders import LoadFolders
 
 _WHOLE_FILES = record(
     path=StringType(), modificationTime=TimestampType(), length=LongType(), content=BinaryType(), day=StringType()
 )
+_TEXT_LINES = record(value=StringType(), day=StringType())
 _HEADER = [name.upper() for name in FEED.names]
 _CSV = {
     "header": True,
@@ -27,9 +29,10 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A long history is landed as many files of a few megabytes, which never need to be cut into pieces.
 _RECORDS_PER_FILE = 50_000
-_PIECE_BYTES = 16 * 2**20
+# Spark does not list files of zero bytes, so each gets a marker with this suffix that holds one empty line.
+_EMPTY_MARKER = ".empty"
+_BYTE_ORDER_MARK_BYTES = 3
 
 
 class RawZone:
@@ -66,37 +69,48 @@ class RawZone:
         rows = union_all(self._spark, schema, self._loads.scans(reader, labels))
         return rows.select(F.col("day").alias("load_day"), *FEED.names)
 
-    def unpack(self, archive: DataFrame) -> None:
-        """Replace loads by the files of an archive table with ``file_id``, ``load_day`` and ``payload``."""
+    def unpack(self, archive: DataFrame, labels: Collection[str] = ()) -> None:
+        """Replace loads by files, byte for byte, from rows with ``file_id``, ``load_day`` and ``payload``.
+
+        Any of ``labels`` without a file is emptied. If reading the rows fails, nothing changes.
+        """
 
         def write(folder: str) -> None:
             name = F.format_string("day=%s/file-%d.csv", F.url_encode("load_day"), "file_id")
-            # Spark does not list files of zero bytes, so those are stored as one empty line.
-            text = F.when(F.col("payload") == "", "\n").otherwise(F.col("payload"))
-            files = archive.select(name.alias("name"), text.cast("binary").alias("content"))
+            files = archive.select(name.alias("name"), F.col("payload").cast("binary").alias("content"))
             _write_files(files, self._loads.files.qualified(folder))
 
-        self._loads.replace(write)
+        self._loads.replace(write, labels)
 
     def files(self, labels: Collection[str] | None = None) -> DataFrame:
         """Give one row per file of all loads or some, with its whole text as ``payload``."""
-        return _as_files(self._whole_files(labels))
-
-    def pieces(self, labels: Collection[str] | None = None, piece_bytes: int = _PIECE_BYTES) -> DataFrame:
-        """Give the rows of ``files``, but cut any file over ``piece_bytes`` so that many tasks parse it.
-
-        A piece also has the number of ``lines_before`` it, and the file's header as ``earlier_header``
-        if that is among those lines.
+        scans = self._loads.scans(self._spark.read.format("binaryFile").schema(_WHOLE_FILES), labels)
+        return _as_files(union_all(self._spark, _WHOLE_FILES, scans))
+
+    def inventory(self, labels: Collection[str] | None = None) -> DataFrame:
+        """List the files of all loads or some, each with its header line, size and SHA-256 digest."""
+        return self.files(labels).select(
+            "file_id",
+            "load_day",
+            first_line(split_lines(F.col("payload"))).alias("header"),
+            F.octet_length("payload").cast("long").alias("byte_count"),
+            F.sha2("payload", 256).alias("sha256"),
+        )
+
+    def lines(self, labels: Collection[str] | None = None) -> DataFrame:
+        """Give every ``line`` of all loads or some, with its file, its ``line_no`` and the layout of its header.
+
+        Files of any size are read in Spark's own splits, and lines are not shuffled: a first pass sums up
+        each split, and the lines then look up what came before theirs.
         """
-        whole, is_large = self._whole_files(labels), F.col("length") > piece_bytes
-        if whole.where(is_large).isEmpty():
-            return _as_files(whole)
-        reader = self._spark.read.format("text").schema("value string, day string").option("lineSep", "\n")
-        large = [scan.where(F.col("_metadata.file_size") > piece_bytes) for scan in self._loads.scans(reader, labels)]
-        with setting(self._spark, "spark.sql.files.maxPartitionBytes", str(piece_bytes)):
-            splits = _splits(reduce(DataFrame.union, map(_placed_lines, large)))
-        cut = _as_files(splits, "lines_before", "earlier_header")
-        return _as_files(whole.where(~is_large)).unionByName(cut, allowMissingColumns=True)
+        reader = with_fixed_splits(self._spark).read.format("text").schema(_TEXT_LINES).option("lineSep", "\n")
+        scans = [_placed_lines(scan) for scan in self._loads.scans(reader, labels) or [reader.load([])]]
+        lines = union_all(self._spark, scans[0].schema, [empty(self._spark, scans[0].schema), *scans])
+        splits = checkpoint(with_layout(_split_outlines(lines)))
+        placed = lookup(lines.select("file", "start", "id", "value"), splits, ["file", "start"], spread_by=())
+        line = _without_ending("value", "id")
+        numbered = placed.withColumns({"line_no": (F.col("id") - F.col("id_of_line_0")).cast("int"), "line": line})
+        return numbered.drop("file", "start", "id", "value", "id_of_line_0", "unended_id")
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Give the rows of ``files`` as a stream, each file once, however old it is when it lands."""
@@ -108,49 +122,66 @@ class RawZone:
         # A file can only go missing because its load was landed again, under new file names.
         return _as_files(reader.options(maxFileAge="36500d", ignoreMissingFiles=True).load(self.path))
 
-    def _whole_files(self, labels: Collection[str] | None) -> DataFrame:
-        scans = self._loads.scans(self._spark.read.format("binaryFile").schema(_WHOLE_FILES), labels)
-        # With the length taken from the listing, a filter on it drops files before any task starts.
-        listed = [scan.withColumn("length", F.col("_metadata.file_size")) for scan in scans]
-        return union_all(self._spark, _WHOLE_FILES, listed)
-
 
-def _as_files(contents: DataFrame, *other_columns: str) -> DataFrame:
+def _origin() -> list[Column]:
     """Identify each file by the id in its name, or else by a hash of its label and name."""
     name = F.substring_index("path", "/", -1)
-    given_id = F.regexp_extract(name, r"\Afile-(-?[0-9]+)\.csv\z", 1).try_cast("long")
-    return contents.select(
-        F.coalesce(given_id, F.xxhash64("day", name)).alias("file_id"),
-        F.col("day").alias("load_day"),
-        name.alias("file_name"),
-        F.col("content").cast("string").alias("payload"),
-        *other_columns,
-    )
+    given_id = F.regexp_extract(name, rf"\Afile-(-?[0-9]+)\.csv(\{_EMPTY_MARKER})?\z", 1).try_cast("long")
+    file_id = F.coalesce(given_id, F.xxhash64("day", name))
+    return [file_id.alias("file_id"), F.col("day").alias("load_day"), name.alias("file_name")]
+
+
+def _as_files(contents: DataFrame) -> DataFrame:
+    is_marker = F.col("path").endswith(f".csv{_EMPTY_MARKER}")
+    return contents.select(*_origin(), F.when(is_marker, "").otherwise(F.col("content").cast("string")).alias("payload"))
 
 
 def _placed_lines(text_scan: DataFrame) -> DataFrame:
-    """Give each line its file, the ``start`` of its split, and an id that rises within the split."""
+    """Give each line its file, the ``start`` of its split, and an ``id`` that counts up within the split."""
     return text_scan.select(
         "day",
         F.col("_metadata.file_path").alias("path"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_block_start").alias("start"),
-        F.struct(F.monotonically_increasing_id(), "value").alias("line"),
+        F.monotonically_increasing_id().alias("id"),
+        "value",
     )
 
 
-def _splits(lines: DataFrame) -> DataFrame:
-    """Join the lines of each split, whose size the scan bounds, and add what the earlier splits held."""
-    split = ["day", "path", "start"]
-    content = F.concat(F.array_join(F.sort_array(F.collect_list("line"))["value"], "\n"), F.lit("\n"))
-    splits = checkpoint(lines.groupBy(*split).agg(F.count("*").alias("lines"), content.alias("content")))
-    outlines = splits.select(*split, "lines", first_line(split_lines(F.col("content"))).alias("first"))
-    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    context = outlines.select(
-        *split,
-        F.sum("lines").over(earlier).cast("int").alias("lines_before"),
-        F.first("first", ignorenulls=True).over(earlier).alias("earlier_header"),
+def _split_outlines(lines: DataFrame) -> DataFrame:
+    """Give each split its file's header, the id that line 0 would have, and the id of a last line without LF."""
+    filled_id = F.when(~F.col("value").isin("", "\r"), F.col("id"))
+    splits = lines.groupBy("file", "start").agg(
+        *[F.first(name).alias(name) for name in ("day", "path", "size")],
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("value") + 1).alias("bytes"),
+        F.min("id").alias("first_id"),
+        F.min(filled_id).alias("filled_id"),
+        F.min_by("value", filled_id).alias("filled"),
     )
-    return splits.join(context, split)
+    in_order = Window.partitionBy("file").orderBy("start")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_id = F.col("first_id") + F.col("lines") - 1
+    # The reader drops each LF and a leading byte-order mark, so only the sizes tell whether the last LF was there.
+    lacks_last_lf = (F.col("size") + 1 - F.sum("bytes").over(whole_file)).isin(0, _BYTE_ORDER_MARK_BYTES)
+    unended_id = F.when(lacks_last_lf & F.lead("start").over(in_order).isNull(), last_id)
+    placed = splits.withColumns({"id_of_line_0": last_id - F.sum("lines").over(in_order), "unended_id": unended_id})
+    return placed.select(
+        "file",
+        "start",
+        *_origin(),
+        "id_of_line_0",
+        "unended_id",
+        F.min(F.col("filled_id") - F.col("id_of_line_0")).over(whole_file).alias("header_no"),
+        F.first(_without_ending("filled", "filled_id"), ignorenulls=True).over(whole_file).alias("header"),
+    )
+
+
+def _without_ending(text: str, line_id: str) -> Column:
+    """Take the CR of a CRLF off a line. A CR with which the file ends is content."""
+    has_crlf = F.col(text).endswith("\r") & ~F.col(line_id).eqNullSafe(F.col("unended_id"))
+    return F.when(has_crlf, F.left(text, F.length(text) - 1)).otherwise(F.col(text))
 
 
 def _write_files(files: DataFrame, folder: str) -> None:
@@ -167,11 +198,12 @@ def _write_files(files: DataFrame, folder: str) -> None:
             paths = [f"{base}/{name}" for name in batch.column(0).to_pylist()]
             for parent in {path.rsplit("/", 1)[0] for path in paths}:
                 system.create_dir(parent)
-            for path, content in zip(paths, batch.column(1)):
-                draft = f"{base}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(draft) as stream:
-                    stream.write(content.as_buffer())
-                system.move(draft, path)
+            for path, content in zip(paths, batch.column(1).to_pylist()):
+                for target, data in [(path, content)] + ([] if content else [(path + _EMPTY_MARKER, b"\n")]):
+                    draft = f"{base}/.{uuid.uuid4().hex}"
+                    with system.open_output_stream(draft) as stream:
+                        stream.write(data)
+                    system.move(draft, target)
             yield pa.record_batch({"files": [batch.num_rows]})
 
     files.mapInArrow(write, "files long").write.format("noop").mode("append").save()

@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, StructType
 
 from cambist.errors import StorageError
 from cambist.operators.frames import require_columns, union_all
+from cambist.session import listing_in_few_tasks
 from cambist.sources.files import FileSystem
 
 PART = "table_part"
@@ -162,7 +163,8 @@ class Table:
         """Read folders. Attached ones are scanned apart, since they may have partitions of their own."""
         own = [f"{self.path}/{folder}" for folder in folders if folder.startswith("data/")]
         attached = [folder for folder in folders if not folder.startswith("data/")]
-        scans = [self._spark.read.schema(schema).parquet(*paths) for paths in (own, attached) if paths]
+        with listing_in_few_tasks(self._spark):
+            scans = [self._spark.read.schema(schema).parquet(*paths) for paths in (own, attached) if paths]
         return union_all(self._spark, schema, scans)
 
     def _write(self, rows: DataFrame) -> dict[str, str | None]:

@@ -1,17 +1,23 @@
 """Streams of rates: raw files as they land, and prepared rows."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cambist.operators.frames import spread
-from cambist.operators.rates import LOAD_THEN_RATE, has_key, labels_in, table_rows, upsert
-from cambist.plans.convert import SAME_DAY, Rule, convert_stored_orders
-from cambist.plans.prepare import prepare_files, sift
+from cambist.operators.lookup import lookup
+from cambist.operators.rates import LOAD_KEY, LOAD_THEN_RATE, TABLE_KEY, has_key, labels_in, table_rows, upsert
+from cambist.operators.raw_records import rejected_lines, sound_records
+from cambist.plans.convert import Rule, convert_stored_orders
+from cambist.plans.prepare import checked_once, prepare_files
 from cambist.plans.rate_table import set_aside_keyless
+from cambist.schemas import RATE_LANDINGS, STORED_RATES
 from cambist.sources.root import StorageRoot
+from cambist.sources.table import Table
 from cambist.streaming.runner import mirror_aggregate, run_stream
 
 REVISION_ALERTS = "rate_revision_alerts"
@@ -22,42 +28,79 @@ def upsert_newest(root: StorageRoot, prepared: DataFrame) -> None:
     root.rates.replace(upsert(root.rates.read(), table_rows(prepared), LOAD_THEN_RATE))
 
 
-def load_new_files(root: StorageRoot, files: DataFrame | None = None, rule: Rule = SAME_DAY) -> None:
+def load_new_files(root: StorageRoot, files: DataFrame | None = None, rule: Rule | None = None) -> None:
     """Prepare and upsert the raw files not yet handled, bring the orders up to date, and end.
 
-    ``files`` is a stream of raw files, by default the raw zone. Each file is read once and adds to
-    its load. Orders are converted after the last batch, so they are not rewritten for every batch
-    and a zero rate that a later file repairs does no harm.
+    By default this is ``reload_changed_loads``, since a load of the raw zone may have been landed again.
+    Given ``files``, a stream that only ever gains files, each is read once and adds to its load.
+    Orders are converted after the last batch, so they are not rewritten for every batch and a zero
+    rate that a later file repairs does no harm.
     """
+    if files is None:
+        return reload_changed_loads(root, rule)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        sound, rejected = sift(spread(batch, "file_id"))
-        change = f"batch-{batch_id:010d}"
-        root.quarantine.extend(rejected, change)
-        root.prepared.extend(sound, change)
-        upsert_newest(root, sound)
+        with checked_once(spread(batch, "file_id")) as checked:
+            _extend_zones(root, checked, f"batch-{batch_id:010d}")
+            upsert_newest(root, sound_records(checked))
 
-    files = root.raw.stream() if files is None else files
     run_stream(root, "raw_files", files.writeStream.foreachBatch(load))
     convert_stored_orders(root, rule)
 
 
-def reload_changed_loads(root: StorageRoot, rule: Rule = SAME_DAY) -> None:
-    """Like ``load_new_files``, but prepare whole every raw load in which a new file has appeared.
+def reload_changed_loads(root: StorageRoot, rule: Rule | None = None) -> None:
+    """Prepare whole every raw load in which a new file has appeared, update rates and orders, and end.
 
-    This reads a load's earlier files again. In return it suits a zone whose loads are landed anew
-    or were prepared by other jobs, where adding the new files would keep stale rows or double them.
+    What such a load held before leaves no trace in the rate table.
     """
 
     def reload(batch: DataFrame, _: int) -> None:
         labels = labels_in(batch)
-        prepare_files(root, root.raw.pieces(labels), labels)
-        root.rates.replace(upsert(root.rates.read(), table_rows(root.prepared.read(labels)), ["load_day"]))
+        prepare_files(root, root.raw.lines(labels), labels)
+        _upsert_in_place_of(root, root.prepared.read(labels), labels)
 
     run_stream(root, "raw_loads", root.raw.stream().select("load_day").writeStream.foreachBatch(reload))
     convert_stored_orders(root, rule)
 
 
+def current_landings(root: StorageRoot) -> Table:
+    """Open the table of the ``landing_no`` that each ``load_day`` was prepared from."""
+    return root.table("current_landings", StructType([RATE_LANDINGS[name] for name in ("load_day", "landing_no")]))
+
+
+def load_landings(root: StorageRoot, files: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the prepared zone and the rate table at each load's greatest ``landing_no`` in a stream of files.
+
+    Files of a newer landing replace their load whole, those of the current one add to it, and those
+    of an older one are passed over. No file is read twice.
+    """
+    landings = current_landings(root)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= landings.version().batch_id:
+            return
+        # Both hold at most one entry per calendar day.
+        known = dict(landings.read().collect())
+        arrived = dict(batch.groupBy("load_day").max("landing_no").collect())
+        newer = {label: number for label, number in arrived.items() if label not in known or number > known[label]}
+        entries = [F.lit(item) for entry in (known | newer).items() for item in entry]
+        current = F.create_map(*entries).cast("map<string, int>")
+        wanted = F.col("landing_no") == current[F.col("load_day")]
+        with checked_once(spread(batch.where(wanted), "file_id")) as checked:
+            replacing = F.col("load_day").isin(list(newer))
+            if newer:
+                root.quarantine.replace(rejected_lines(checked.where(replacing)), newer)
+                root.prepared.replace(sound_records(checked.where(replacing)), newer)
+            if arrived.items() & known.items():
+                _extend_zones(root, checked.where(~replacing), f"landings-{batch_id:010d}")
+            _upsert_in_place_of(root, sound_records(checked), list(newer))
+        rows = root.spark.range(1, numPartitions=1).select(F.explode(current))
+        # Published last, so that a batch replayed after a stop takes the same decisions again.
+        landings.replace(rows.toDF("load_day", "landing_no"), batch_id=batch_id)
+
+    return run_stream(root, "landings", files.writeStream.foreachBatch(load), every)
+
+
 def keep_rates_current(root: StorageRoot, prepared: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert a stream of prepared rows into the rate table; a late older load never undoes a newer one."""
 
@@ -84,3 +127,25 @@ def alert_on_revisions(
         .where(F.col("high_rate") - F.col("low_rate") > F.abs("low_rate") * tolerance)
     )
     return mirror_aggregate(root, REVISION_ALERTS, alerts, every)
+
+
+def _extend_zones(root: StorageRoot, checked: DataFrame, change: str) -> None:
+    root.quarantine.extend(rejected_lines(checked), change)
+    root.prepared.extend(sound_records(checked), change)
+
+
+def _upsert_in_place_of(root: StorageRoot, prepared: DataFrame, replaced: Sequence[str]) -> None:
+    """Upsert prepared rows after withdrawing the rates that came from the loads ``replaced``.
+
+    A withdrawn key takes its rate from the prepared zone as it is now, or else gets back the row
+    that it had before any load, or else disappears.
+    """
+    stored, originals = root.rates.read(), root.table("rates_without_load", STORED_RATES)
+    originals.replace(upsert(originals.read(), stored.where(F.col("load_day").isNull())))
+    withdrawn = stored.where(F.col("load_day").isin(list(replaced))).select(*TABLE_KEY)
+    if not withdrawn.isEmpty():
+        rivals = lookup(root.prepared.read(), withdrawn.toDF(*LOAD_KEY), LOAD_KEY, ["load_day"], "semi")
+        restored = originals.read().join(withdrawn, list(TABLE_KEY), "semi")
+        stored = stored.join(withdrawn, list(TABLE_KEY), "anti").unionByName(restored)
+        prepared = prepared.unionByName(rivals)
+    root.rates.replace(upsert(stored, table_rows(prepared), LOAD_THEN_RATE))

@@ -56,6 +56,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "exchange_rates": _rates(chance),
         "rate_feed": _feed(chance),
         "feed_holidays": [(date(2023, 12, 25), "winter"), (date(2024, 1, 1), None), (date(2024, 1, 6), "a Saturday")],
+        "rate_landings": _landings(chance),
     }
 
 
@@ -160,3 +161,10 @@ def _files(chance: random.Random) -> list[tuple]:
     files = [(label, payload) for label, payloads in loads.items() for payload in payloads]
     ids = chance.sample(range(-5, 1000), len(files))
     return [(i, label, "same name.csv", _moment(chance, DAYS[-1]), text) for i, (label, text) in zip(ids, files)]
+
+
+def _landings(chance: random.Random) -> list[tuple]:
+    landings = [("20241001", 1), ("20241001", 2), ("20241001", 3), ("20241002", 1), ("20241003", 1), ("20241003", 2)]
+    files = [(*landing, _payload(chance, header, 0.1)) for landing in landings for header in _HEADERS[:4]]
+    files += [("20241002", 2, ""), ("20240930", 1, "<html>")]
+    return [(i, label, "same name.csv", _moment(chance, DAYS[-1]), text, no) for i, (label, no, text) in enumerate(files)]

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 from cambist.functions.text import split_fields, unquote
 from cambist.operators.raw_records import audit_files, check_lines, rejected_lines, sound_records
 from cambist.schemas import RATE_FILES, record
+from cambist.session import setting
 from tests import rows
 from tests.rows import HEADER, put_raw_file, rows_of
 
@@ -75,17 +76,22 @@ def test_a_very_long_quoted_field_is_read_to_its_end(spark):
     assert rows_of(sound, "currency", "exchange_rate") == [("USD", Decimal("1.5"))]
 
 
-@pytest.mark.parametrize("piece_bytes", [50, 700])
-def test_files_cut_into_pieces_give_the_same_lines_as_whole_ones(spark, root, piece_bytes):
+@pytest.mark.parametrize("split_bytes", [23, 50, 700, 2**27])
+def test_files_read_in_splits_give_the_same_lines_as_whole_ones(spark, root, split_bytes):
     records = "".join(f'D,"€{number}",2024-01-{number % 40:02},{number}\r\n\n' for number in range(60))
     put_raw_file(root, "20240101", f"\ufeff{HEADER}{records}{HEADER}D,cut off", "marked.csv")
     put_raw_file(root, "20240101", "\r\n" * 400 + rows.LOAD_B * 3, "late-header.csv")
     put_raw_file(root, "20240102", "<html>\n" * 120, "error.csv")
     put_raw_file(root, "20240102", rows.LOAD_A, "small.csv")
-    pieces = root.raw.pieces(piece_bytes=piece_bytes)
-    assert pieces.agg(F.max(F.octet_length("payload"))).first()[0] < piece_bytes + 60
-    cut, whole = (rows_of(check_lines(texts).where("kind <> 'blank'")) for texts in (pieces, root.raw.files()))
-    assert cut == whole
+    marks_inside = HEADER + "\ufeffD,USD,2024-01-02,1\n" * 9 + "D,GBP,2024-01-02,0.8"
+    texts = product(["", "\ufeff", "\ufeff\ufeff"], [marks_inside, HEADER.strip(), ""], ["", "\r", "\r\n", "\r\r\n"])
+    for number, parts in enumerate(texts):
+        put_raw_file(root, "20240103", "".join(parts), f"ending-{number}.csv")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)):
+        lines = root.raw.lines()
+    assert lines.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= split_bytes
+    split, whole = (rows_of(check_lines(texts).where("kind <> 'blank'")) for texts in (lines, root.raw.files()))
+    assert split == whole
 
 
 def test_audit_classifies_files_and_finds_copies(spark):
