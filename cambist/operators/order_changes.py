@@ -45,15 +45,18 @@ def apply_updates(orders: DataFrame, changes: DataFrame, columns: Sequence[str]
     return _edit(orders, checkpoint(updates), columns)
 
 
-def merge_changes(orders: DataFrame, last: DataFrame) -> DataFrame:
+def merge_changes(orders: DataFrame, last: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
     """Merge the stored or checkpointed output of ``last_changes`` into orders.
 
     A delete removes the order. Any other change sets its values, nulls included, and creates it if
-    need be. Columns that changes do not carry stay as they were, and are null for new orders. New
-    orders are found from the ids alone, since a full outer join would always shuffle whole orders.
+    need be. Columns that changes do not carry stay as they were; an order that comes back takes them
+    from its row in ``deleted``, and a new one has nulls. New orders are found from the ids alone, since
+    a full outer join would always shuffle whole orders.
     """
     existing = named_in(orders.select("order_id"), last)
     created = last.where(~is_delete()).join(existing, "order_id", "anti").select(*ORDER_CORE)
+    if deleted is not None:
+        created = created.join(deleted.drop(*ORDER_VALUES), "order_id", "left")
     return _edit(orders, last, ORDER_VALUES).unionByName(created, allowMissingColumns=True)
 
 

@@ -4,33 +4,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cambist.operators.order_changes import CHANGE_FIELDS, last_changes, merge_changes, named_in
+from cambist.functions.dates import month_part
+from cambist.operators.conversion import naming_zero_rates
+from cambist.operators.order_changes import CHANGE_FIELDS, is_delete, last_changes, merge_changes, named_in
+from cambist.operators.order_history import status_history
 from cambist.operators.order_quality import with_faults
 from cambist.operators.sketches import daily_customer_sketches
-from cambist.plans.convert import AS_OF, Rule, Valuation, months_of
+from cambist.plans.convert import Rule, Valuation, months_of
 from cambist.schemas import ORDER_CHANGES
+from cambist.session import checkpoint
 from cambist.sources.root import StorageRoot
+from cambist.sources.table import PART
 
 _LAST_CHANGES = StructType([ORDER_CHANGES[name] for name in ("order_id", *CHANGE_FIELDS)])
+_FOLD_AFTER = 8
 
 
-def merge_into_orders(root: StorageRoot, changes: DataFrame, rule: Rule = AS_OF) -> None:
+@naming_zero_rates()
+def merge_into_orders(root: StorageRoot, changes: DataFrame, rule: Rule | None = None) -> None:
     """Apply inserts, updates and deletes to the stored orders, and keep their euro values current.
 
-    The winning changes are remembered, so an older change in a later call neither undoes a newer
-    one nor revives a deleted order. A newer change does bring back an order that an earlier call
-    deleted, as a new order. Only months with changed orders or rates are rewritten.
+    The winning changes and the rows of deleted orders are remembered, so the outcome does not depend
+    on how the changes are spread over calls. The one exception belongs to the same-day rule: an order
+    left without a rate keeps whatever euro value it had. Only months with changed orders or rates are
+    rewritten.
     """
-    merged_before = root.table("merged_changes", _LAST_CHANGES)
-    changes = changes.select(*_LAST_CHANGES.names)
-    rivals = merged_before.read().join(changes.select("order_id").distinct(), "order_id", "semi")
-    last = merged_before.append(last_changes(changes.unionByName(rivals)))
-
-    valuation = Valuation(rule, root.rates.read())
-    months = valuation.stale_months(root.orders)
+    last = _winning_changes(root, changes.select(*_LAST_CHANGES.names))
+    valuation = Valuation.of(root, rule)
+    months = valuation.stale_parts(root.orders)
     if months is not None:
         months += months_of(named_in(root.orders.read(), last))
-    root.orders.replace(valuation.apply(merge_changes(root.orders.read(months), last)), months, valuation.notes)
+    orders = root.orders.read(months)
+    merged = valuation.apply(merge_changes(orders, last, _deleted_orders(root, orders, last)))
+    by_month = merged.withColumn(PART, month_part(F.col("order_date"))).hint("rebalance", PART)
+    root.orders.replace(by_month, months, valuation.notes)
+
+
+def publish_status_history(root: StorageRoot, orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Store every status that each order has had as the table ``order_status_history``, and read it back."""
+    table = root.table("order_status_history")
+    table.replace(status_history(orders, changes))
+    return table.read()
 
 
 def validate_orders(root: StorageRoot, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -50,3 +64,25 @@ def publish_customer_sketches(root: StorageRoot, orders: DataFrame) -> DataFrame
     table = root.table("customer_sketches")
     table.replace(daily_customer_sketches(orders))
     return table.read()
+
+
+def _winning_changes(root: StorageRoot, changes: DataFrame) -> DataFrame:
+    """Give the last change ever seen of each order that ``changes`` names, and remember those that are new."""
+    table = root.table("merged_changes", _LAST_CHANGES)
+    if len(table.version().folders) >= _FOLD_AFTER:
+        table.replace(last_changes(table.read()))
+    last = checkpoint(last_changes(changes))
+    rivals = named_in(table.read(), last)
+    if table.version().folders:
+        last = checkpoint(last_changes(last.unionByName(rivals)))
+    if not (news := last.join(rivals, ["order_id", "change_id"], "anti")).isEmpty():
+        table.append(news)
+    return last
+
+
+def _deleted_orders(root: StorageRoot, orders: DataFrame, last: DataFrame) -> DataFrame:
+    """Add the orders that ``last`` is about to delete to those deleted earlier, and give all, one row each."""
+    table = root.table("deleted_orders", orders.schema)
+    if not (leaving := checkpoint(named_in(orders, last.where(is_delete())))).isEmpty():
+        table.replace(leaving.unionByName(table.read().join(leaving, "order_id", "anti"), allowMissingColumns=True))
+    return table.read()

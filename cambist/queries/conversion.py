@@ -161,7 +161,7 @@ RECONVERT_AFFECTED_ORDERS_SQL = f"""
 def merge_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change log into the stored orders, and give them with their as-of euro values."""
     root = new_root(spark, data_dir, "exchange_rates", "shop_orders")
-    order_table.merge_into_orders(root, read_dataset(spark, data_dir, "order_changes"))
+    order_table.merge_into_orders(root, read_dataset(spark, data_dir, "order_changes"), convert.AS_OF)
     return root.orders.read().select(*ORDER_CORE, "customer_id", EUR_COLUMN)
 
 
@@ -171,6 +171,27 @@ MERGE_ORDER_CHANGES_SQL = f"""
     LEFT JOIN (SELECT order_id, customer_id FROM shop_orders) USING (order_id)"""
 
 
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every status that each order has had, with the times between which it held, and read that back."""
+    tables = read_datasets(spark, data_dir, "shop_orders", "order_changes")
+    return order_table.publish_status_history(new_root(spark, data_dir), *tables)
+
+
+ORDER_STATUS_HISTORY_SQL = """
+    WITH events AS (
+        SELECT order_id, 0 AS kind, booked_at AS moment, 0 AS change_id, order_status, false AS deleted FROM shop_orders
+        UNION ALL
+        SELECT DISTINCT order_id, 1, changed_at, change_id, if(change_type = 'delete', NULL, order_status),
+               change_type = 'delete'
+        FROM order_changes),
+    starts AS (
+        FROM events WINDOW w AS (PARTITION BY order_id ORDER BY kind, moment, change_id)
+        QUALIFY deleted IS DISTINCT FROM lag(deleted) OVER w OR order_status IS DISTINCT FROM lag(order_status) OVER w)
+    SELECT order_id, (row_number() OVER w)::INT AS version, order_status, deleted, moment AS valid_from,
+           lead(moment) OVER w AS valid_to
+    FROM starts WINDOW w AS (PARTITION BY order_id ORDER BY kind, moment, change_id)"""
+
+
 def order_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how reliable the change log is: repeats, late arrivals and changes to unknown orders."""
     return audit_changes(*read_datasets(spark, data_dir, "order_changes", "shop_orders"))

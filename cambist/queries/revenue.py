@@ -1,10 +1,13 @@
 """Revenue reports. Euro values are as-of values: the latest usable rate of the past week."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cambist.operators import fx_effects, revenue
+from cambist.operators import fx_effects, fx_risk, revenue
+from cambist.plans.ledger import close_months
 from cambist.queries import shared_sql as sql
-from cambist.queries.inputs import orders_in_euros
+from cambist.queries.inputs import RUN_DATE, new_root, orders_in_euros
 from cambist.sources.datasets import read_dataset, read_datasets
 from cambist.sources.feed import FEED_CURRENCIES
 
@@ -177,3 +180,62 @@ SETTLEMENT_FX_GAIN_SQL = f"""
     SELECT order_id, a.settled_date, a.order_revenue_eur AS ordered_eur, b.order_revenue_eur AS settled_eur,
            (settled_eur - ordered_eur)::DECIMAL(25,6) AS gain_eur
     FROM {sql.as_of_orders("settling")} a JOIN {sql.as_of_orders("settling", "settled_date")} b USING (order_id)"""
+
+
+def month_end_close(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Close every month from what was known by its end, and give the ledger of postings and later adjustments."""
+    tables = read_datasets(spark, data_dir, "shop_orders", "order_changes", "exchange_rates")
+    return close_months(new_root(spark, data_dir), *tables, run_date)
+
+
+MONTH_END_CLOSE_SQL = f"""
+    WITH events AS (
+        SELECT {sql.ORDER_CORE}, NULL AS changed_at, NULL AS change_id, 'booking' AS change_type,
+               coalesce(make_timestamp(epoch_us(booked_at))::DATE, order_date) AS known_on FROM shop_orders
+        UNION ALL
+        SELECT {sql.ORDER_CORE}, changed_at, change_id, change_type, make_timestamp(epoch_us(received_at))::DATE
+        FROM order_changes),
+    closes AS (SELECT DISTINCT date_trunc('month', known_on)::DATE AS close_month FROM events WHERE known_on NOTNULL),
+    states AS (
+        FROM closes JOIN events ON known_on <= last_day(close_month)
+        QUALIFY row_number() OVER (
+            PARTITION BY close_month, order_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1),
+    counted AS (
+        SELECT * REPLACE ((close_month, order_id) AS order_id) FROM states
+        WHERE change_type <> 'delete' AND {sql.SETTLED} AND order_date IS NOT NULL),
+    sums AS (
+        SELECT close_month, date_trunc('month', order_date)::DATE AS order_month, sum(order_revenue_eur) AS euros
+        FROM {sql.as_of_orders("counted")} GROUP BY ALL),
+    totals AS (
+        SELECT close_month, order_month, coalesce(euros, 0) AS total_eur
+        FROM (FROM closes, (SELECT DISTINCT order_month FROM sums)) LEFT JOIN sums USING (close_month, order_month))
+    SELECT close_month, order_month,
+           total_eur - lag(total_eur, 1, 0) OVER (PARTITION BY order_month ORDER BY close_month) AS posted_eur, total_eur
+    FROM totals QUALIFY posted_eur <> 0"""
+
+
+def open_order_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the open orders would lose on the worst day in twenty, per currency and together."""
+    return fx_risk.value_at_risk(*read_datasets(spark, data_dir, "shop_orders", "exchange_rates"))
+
+
+OPEN_ORDER_VALUE_AT_RISK_SQL = """
+    WITH series AS (
+        SELECT *, lag(rate_to_eur) OVER (PARTITION BY currency_code ORDER BY rate_date) AS previous
+        FROM exchange_rates WHERE rate_to_eur > 0 AND currency_code <> 'EUR'),
+    positions AS (
+        SELECT currency_code, sum(revenue) / any_value(newest) AS exposure_eur
+        FROM shop_orders JOIN (SELECT currency_code, arg_max(rate_to_eur, rate_date) AS newest
+                               FROM series GROUP BY ALL HAVING count(*) > 1) USING (currency_code)
+        WHERE order_status IN ('pending', 'processing', 'on_hold') AND revenue IS NOT NULL GROUP BY ALL),
+    losses AS (
+        SELECT currency_code, exposure_eur, rate_date, exposure_eur * (1 - previous / rate_to_eur) AS loss
+        FROM positions JOIN series USING (currency_code) WHERE previous IS NOT NULL),
+    scenarios AS (
+        SELECT 'currency' AS level, currency_code, exposure_eur, loss FROM losses
+        UNION ALL
+        SELECT 'portfolio', NULL, (SELECT sum(exposure_eur) FROM positions), sum(loss) FROM losses GROUP BY rate_date)
+    SELECT * EXCLUDE (worst), list_min(worst) AS value_at_risk_eur, list_avg(worst) AS shortfall_eur
+    FROM (SELECT level, currency_code, exposure_eur, count(*) AS scenario_count,
+                 list(loss ORDER BY loss DESC)[:(count(*) + 19) // 20] AS worst
+          FROM scenarios GROUP BY 1, 2, 3)"""

@@ -3,15 +3,18 @@
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyarrow import parquet
+from pyspark.sql import functions as F
 
 from cambist import StorageRoot
 from cambist.errors import MissingColumnsError, StorageError, ZeroRateError
 from cambist.functions.dates import day_before
 from cambist.operators.rate_series import rate_trend
-from cambist.plans import convert, ingest, order_table, prepare, rate_table, refresh
+from cambist.plans import convert, ingest, ledger, order_table, prepare, rate_table, refresh
+from cambist.sources.datasets import dataset_path, read_dataset
 from tests import rows
 from tests.rows import HEADER, euros, put_raw_file, rows_of
 from tests.stops import is_stopped
@@ -242,6 +245,54 @@ def test_merging_changes_in_any_order_and_twice(spark, converted_root):
     assert converted_root.orders.read().count() == 12
 
 
+def test_a_log_split_over_several_merges_gives_the_same_table_in_every_column(spark, data_dirs, tmp_path):
+    changes = read_dataset(spark, data_dirs["awkward"], "order_changes")
+    # Deletes go first, so many orders are removed and then come back.
+    share = F.when(F.col("change_type") == "delete", 0).otherwise(F.pmod(F.hash("change_id"), F.lit(2)) + 1)
+    tables = []
+    for batches in ([changes], [changes.where(share == call) for call in range(3)]):
+        root = StorageRoot(spark, tmp_path / str(len(batches)))
+        root.orders.attach(dataset_path(data_dirs["awkward"], "shop_orders"))
+        root.rates.attach(dataset_path(data_dirs["awkward"], "exchange_rates"))
+        for batch in batches:
+            order_table.merge_into_orders(root, batch, convert.AS_OF)
+        tables.append(rows_of(root.orders.read()))
+    assert tables[0] == tables[1]
+
+
+def test_remembered_changes_are_folded_and_do_not_grow_on_a_rerun(spark, converted_root):
+    with patch.object(order_table, "_FOLD_AFTER", 2):
+        for change in (1, 2, 2):
+            order_table.merge_into_orders(converted_root, rows.changes(spark, [(change, 9, "update", "2023-06-01")]))
+    assert rows_of(converted_root.table("merged_changes").read(), "order_id", "change_id") == [(9, 2)]
+
+
+def test_jobs_keep_to_the_rule_that_was_used_last(spark, converted_root):
+    convert.convert_stored_orders(converted_root, convert.AS_OF)
+    converted_root.orders.append(rows.orders(spark, [(13, "2023-04-29", "USD", "5")]))
+    refresh.load_and_convert(converted_root, None)
+    assert euros(converted_root.orders.read()) == rows.AS_OF_EUROS | {13: 4}
+
+
+def test_a_revised_rate_is_posted_in_the_open_month_and_final_closes_stay(spark, root):
+    def close(rate, run_date):
+        orders, rates = rows.orders(spark, rows.ORDERS[:1]), rows.rates(spark, [("2023-04-27", "USD", rate)])
+        return rows_of(ledger.close_months(root, orders, rows.changes(spark, []), rates, run_date))
+
+    april = ("2023-04-01", "2023-04-01", 100, 100)
+    assert close("1.1", date(2023, 5, 1)) == [april]
+    assert close("2", date(2023, 5, 9)) == [april, ("2023-05-01", "2023-04-01", -45, 55)]
+    assert close("1", date(2023, 6, 1)) == close("1", date(2023, 6, 2)) == [april, ("2023-05-01", "2023-04-01", 10, 110)]
+
+
+def test_preparing_leaves_no_copy_of_its_lines_behind(spark, root):
+    put_raw_file(root, "20230502", rows.LOAD_A)
+    with prepare.checked_once(root.raw.lines()) as checked:
+        (file,) = [Path(name.removeprefix("file://")) for name in checked.inputFiles()]
+        assert file.exists()
+    assert not file.parent.exists()
+
+
 def test_every_order_is_either_clean_or_quarantined(spark, root):
     root.rates.replace(rows.rates(spark))
     twins = [(order, "2023-04-27", "USD", "1", "closed", 77) for order in (14, 13)]
