@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cambist.errors import CambistError
 from cambist.functions.dates import checked_label, day_before, label_of
 from cambist.operators import rate_series, revenue
-from cambist.plans import database_sync, ingest, order_table, prepare, rate_table, refresh
+from cambist.plans import database_sync, ingest, ledger, order_table, prepare, rate_table, refresh
 from cambist.plans.convert import AS_OF, SAME_DAY
 from cambist.queries.catalog import all_queries
 from cambist.schemas import EUR_COLUMN
 from cambist.session import build_session
-from cambist.sources.database import JDBC_URL, Database
+from cambist.sources.database import JDBC_URL, SLICES, Database
 from cambist.sources.feed import FEED_CURRENCIES, RateFeed, TableFeed
 from cambist.sources.root import StorageRoot
 from cambist.sources.web_feed import FeedClient, WebFeed
@@ -36,8 +36,13 @@ _OPTIONS = {
         "dest": "rule",
         "action": "store_const",
         "const": AS_OF,
-        "default": SAME_DAY,
-        "help": "convert at the latest rate of the past week instead of the same day's",
+        "help": "convert at the latest rate of the past week (default: the rule last used, at first --same-day)",
+    },
+    "--same-day": {
+        "dest": "rule",
+        "action": "store_const",
+        "const": SAME_DAY,
+        "help": "convert only at the rate of the order's own day",
     },
     "--orders": {"required": True, "help": "Parquet file or folder of orders"},
     "--changes": {"required": True, "help": "Parquet file or folder of order changes"},
@@ -46,6 +51,9 @@ _OPTIONS = {
     "--jdbc-url": {"help": f"database with the tables orders and exchange_rates (default: the setting {JDBC_URL})"},
     "--key": {"default": "order_id", "help": "unique whole-number column of the orders table"},
     "--date-column": {"default": "rate_date", "help": "date column of the rate table"},
+    "--slices": {"type": int, "default": SLICES, "help": "ranges of orders to read from the database at once"},
+    "--writers": {"type": int, "default": Database.writers, "help": "tasks that may write to the database at once"},
+    "--changed-only": {"action": "store_true", "help": "skip converted orders from before the load's first date"},
     "--currency": {"default": "USD", "help": "currency to chart"},
     "--before": {"type": date.fromisoformat, "help": "leave out this date and later ones"},
     "--latest-only": {"action": "store_true", "help": "take each date from its newest load only"},
@@ -56,6 +64,7 @@ _OPTIONS = {
     "--output": {"help": "new Parquet folder for the whole result (default: show its first rows)"},
 }
 _FETCHING = ("--root", "--feed", "--run-date", "--currencies")
+_RULES = ("--as-of", "--same-day")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -105,18 +114,18 @@ def _feed(spark: SparkSession, options: Options) -> RateFeed:
     return TableFeed(spark.read.parquet(options.feed))
 
 
-def _database(spark: SparkSession, options: Options) -> Database:
-    return Database(spark, options.jdbc_url or spark.conf.get(JDBC_URL))
+def _database(spark: SparkSession, options: Options, writers: int = Database.writers) -> Database:
+    return Database(spark, options.jdbc_url or spark.conf.get(JDBC_URL), writers=writers)
 
 
-@_command(*_FETCHING, "--orders", "--as-of")
+@_command(*_FETCHING, "--orders", *_RULES)
 def _bootstrap(spark: SparkSession, options: Options) -> None:
     """Fill an empty root: fetch the orders' history, build the rate table and convert the orders."""
     root, orders = StorageRoot(spark, options.root), spark.read.parquet(options.orders)
     refresh.bootstrap(root, _feed(spark, options), orders, options.run_date, options.currencies, options.rule)
 
 
-@_command(*_FETCHING, "--as-of", "--output")
+@_command(*_FETCHING, *_RULES, "--output")
 def _refresh(spark: SparkSession, options: Options) -> DataFrame:
     """Download, prepare and load yesterday's rates, and report revenue."""
     root = StorageRoot(spark, options.root)
@@ -156,38 +165,49 @@ def _prepare(spark: SparkSession, options: Options) -> None:
     prepare.prepare_load(StorageRoot(spark, options.root), _label(options))
 
 
-@_command("--root", "--label", "--as-of")
+@_command("--root", "--label", *_RULES)
 def _load(spark: SparkSession, options: Options) -> None:
     """Upsert a prepared load into the rate table and convert the orders."""
     refresh.load_and_convert(StorageRoot(spark, options.root), _label(options), options.rule)
 
 
-@_command("--root", "--as-of")
+@_command("--root", *_RULES)
 def _load_new(spark: SparkSession, options: Options) -> None:
     """Prepare and upsert every raw load that has new files, and convert the orders."""
     reload_changed_loads(StorageRoot(spark, options.root), options.rule)
 
 
-@_command("--root", "--label", "--jdbc-url", "--key", "--date-column")
+@_command("--root", "--label", "--jdbc-url", "--key", "--date-column", "--slices", "--writers", "--changed-only")
 def _load_database(spark: SparkSession, options: Options) -> str:
     """Upsert a prepared load into a database and convert the orders there."""
-    root, database, label = StorageRoot(spark, options.root), _database(spark, options), _label(options)
-    changed = database_sync.load_and_convert_in_database(root, database, label, options.key, options.date_column)
+    root, database = StorageRoot(spark, options.root), _database(spark, options, options.writers)
+    changed = database_sync.load_and_convert_in_database(
+        root, database, _label(options), options.key, options.date_column, options.slices, options.changed_only
+    )
     return f"{changed} orders changed"
 
 
-@_command("--root", "--jdbc-url", "--key")
+@_command("--root", "--jdbc-url", "--key", "--slices")
 def _extract_orders(spark: SparkSession, options: Options) -> None:
     """Copy the orders of a database into the stored orders."""
-    database_sync.extract_orders(StorageRoot(spark, options.root), _database(spark, options), key=options.key)
+    root, database = StorageRoot(spark, options.root), _database(spark, options)
+    database_sync.extract_orders(root, database, key=options.key, slices=options.slices)
 
 
-@_command("--root", "--changes", "--as-of")
+@_command("--root", "--changes", *_RULES)
 def _merge_changes(spark: SparkSession, options: Options) -> None:
     """Apply inserts, updates and deletes to the stored orders."""
     order_table.merge_into_orders(StorageRoot(spark, options.root), spark.read.parquet(options.changes), options.rule)
 
 
+@_command("--root", "--orders", "--changes", "--run-date", "--output")
+def _close_months(spark: SparkSession, options: Options) -> DataFrame:
+    """Post settled euro revenue to the ledger, and make the months before the run date's final."""
+    root = StorageRoot(spark, options.root)
+    orders, changes = spark.read.parquet(options.orders), spark.read.parquet(options.changes)
+    return ledger.close_months(root, orders, changes, root.rates.read(), options.run_date)
+
+
 @_command("--root", "--currency", "--before", "--latest-only", "--output")
 def _trend(spark: SparkSession, options: Options) -> DataFrame:
     """Give a currency's rates in date order."""

@@ -20,9 +20,11 @@ SLICES = 8
 
 _ROWS_PER_TRIP = "10000"
 _LOAD_ATTEMPTS = 3
+_TRANSACTION_ATTEMPTS = 5
 
-# SQL states: the class of constraint violations, and how Derby reports that it dropped a database.
+# SQL states: the classes of constraint violations and of deadlocks, and how Derby reports a dropped database.
 _CONSTRAINT_VIOLATED = "23"
+_LOST_TO_ANOTHER_WRITER = "40"
 _CLEAN_SHUTDOWN = "08006"
 
 
@@ -49,17 +51,25 @@ class Database:
         return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
 
     def execute(self, *statements: str) -> list[int]:
-        """Run statements in one transaction and give their row counts, or roll back and raise."""
-        with self._transaction() as session:
-            return [session.executeUpdate(statement) for statement in statements]
+        """Run statements in one transaction and give their row counts, or roll back and raise.
+
+        A transaction that the database gives up for the sake of another is run again.
+        """
+        for attempts_left in reversed(range(_TRANSACTION_ATTEMPTS)):
+            try:
+                with self._transaction() as session:
+                    return [session.executeUpdate(statement) for statement in statements]
+            except Py4JJavaError as error:
+                if not attempts_left or not _sql_state(error).startswith(_LOST_TO_ANOTHER_WRITER):
+                    raise
 
     def columns(self, table: str) -> list[str]:
         """List a table's column names in lower case."""
         return self._scan(table).columns
 
-    def read(self, table: str, key: str, slices: int = SLICES) -> DataFrame:
-        """Read a table in about ``slices`` parallel ranges of the whole-number column ``key``."""
-        return self._scan(table, self.slice_conditions(table, key, slices))
+    def read(self, table: str, key: str, slices: int = SLICES, where: str = "1 = 1") -> DataFrame:
+        """Read the rows that meet the SQL condition ``where``, in about ``slices`` ranges of the integer ``key``."""
+        return self._scan(table, [f"({part}) AND ({where})" for part in self.slice_conditions(table, key, slices)])
 
     def read_by_date(self, table: str, column: str, slices: int = SLICES) -> DataFrame:
         """Read a table whose rows are spread evenly over a date column, in periods of equal length."""

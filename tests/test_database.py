@@ -1,6 +1,9 @@
 """The database jobs, against a database embedded in the test's own process."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
 from decimal import Decimal
+from threading import Barrier
 from unittest.mock import patch
 
 import pytest
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cambist.plans import database_sync
 from cambist.schemas import ORDER_CORE
-from cambist.sources.database import embedded_database
+from cambist.sources.database import Database, embedded_database
 from tests import rows
 from tests.rows import euros, rows_of
 
@@ -96,6 +99,35 @@ def test_the_rate_upsert_commits_whole_or_not_at_all(spark, database):
     assert stored() == [1, None, Decimal("3.5")]
 
 
+def test_writers_that_bring_the_same_new_keys_at_once_both_succeed(spark, database):
+    columns = f"{database_sync.RATE_COLUMNS}, {database_sync.LOAD_COLUMN}, PRIMARY KEY (rate_date, currency_code)"
+    database.execute(f"CREATE TABLE exchange_rates ({columns})")
+    execute, both_ready = Database.execute, Barrier(2, timeout=120)
+
+    def execute_together(self, *statements):
+        if len(statements) > 1:
+            both_ready.wait()
+        return execute(self, *statements)
+
+    def upsert(label, rate):
+        loads = [(label, date(2023, 1, 1) + timedelta(day), "USD", rate) for day in range(300)]
+        return database_sync.upsert_database_rates(database, rows.prepared(spark, loads))
+
+    with patch.object(Database, "execute", execute_together), ThreadPoolExecutor(2) as writers:
+        counts = list(writers.map(upsert, ["20240102", "20240101"], [None, "9"]))
+    assert sorted(inserted for _, inserted in counts) == [0, 300]
+    assert upsert("20240101", "9") == (0, 0)
+    stored = database.read_by_date("exchange_rates", "rate_date")
+    assert rows_of(stored, "rate_to_eur", "load_day") == [(None, "20240102")] * 300
+
+
+def test_a_write_back_since_a_date_leaves_older_converted_orders_unread(spark, database, orders):
+    database_sync.ensure_database_eur_column(database, orders)
+    database.execute(f"UPDATE {orders} SET order_revenue_eur = 42 WHERE order_id IN (1, 10)")
+    database_sync.convert_database_orders(database, rows.rates(spark), orders, since=date(2023, 5, 2))
+    assert euros(database.read(orders, "order_id")) == rows.SAME_DAY_EUROS | {1: 42}
+
+
 def test_unsafe_names_are_refused(database):
     # This injection attempt is made up for the test.
     with pytest.raises(ValueError, match="SQL name"):
