@@ -20,7 +20,6 @@ _DEFAULT_LIMIT_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 16
 _KEY_BUCKETS = 2**16
 _SALTS_PER_TASK = 4
-_STREAM_SALTS = 16
 
 
 def total_bytes(entries: DataFrame) -> Column:
@@ -70,7 +69,7 @@ def _salted_join(
     sides = [side.withColumn("_bucket", bucket) for side in (facts, entries)]
     if facts.isStreaming:
         # A stream cannot be counted beforehand, so all of its keys are treated as crowded.
-        left, right = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in sides)
+        left, right = (side.withColumn("_salts", F.lit(task_count(facts.sparkSession))) for side in sides)
     else:
         crowded = F.broadcast(_crowded_buckets(sides[0]))
         left, right = (side.join(crowded, "_bucket", "left") for side in sides)

@@ -1,9 +1,12 @@
 """Queries that read input tables as streams, run until those are drained, and give the stored outcome."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cambist.operators.conversion import with_same_day_rate
+from cambist.operators.lookup import lookup
+from cambist.operators.rates import LOAD_KEY, TABLE_KEY
 from cambist.queries import shared_sql as sql
 from cambist.queries.inputs import new_root
 from cambist.schemas import EUR_AMOUNT, EUR_COLUMN, ORDER_CORE, ORDERS
@@ -22,6 +25,24 @@ INCREMENTAL_LOAD_SQL = f"""
     SELECT order_id, rate_to_eur, order_revenue_eur FROM {sql.same_day_orders(sql.upserted_rates(sql.SOUND_RECORDS))}"""
 
 
+def reload_changed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream files of loads that get landed again; give the rate table with each key's landing and prepared rows."""
+    root = new_root(spark, data_dir, "exchange_rates", date_folders=False)
+    rates.load_landings(root, stream_dataset(spark, data_dir, "rate_landings"))
+    counts = root.prepared.read().groupBy(*LOAD_KEY).count().toDF(*TABLE_KEY, "prepared_rows")
+    table = lookup(root.rates.read().drop("action"), rates.current_landings(root).read(), ["load_day"], TABLE_KEY)
+    return table.join(counts, list(TABLE_KEY), "left").withColumn("prepared_rows", F.zeroifnull("prepared_rows"))
+
+
+_LAST_LANDINGS = "(FROM rate_landings QUALIFY landing_no = max(landing_no) OVER (PARTITION BY load_day))"
+
+RELOAD_CHANGED_LOADS_SQL = f"""
+    WITH rate_files AS {_LAST_LANDINGS}, sound AS {sql.SOUND_RECORDS}
+    SELECT t.*, (SELECT max(landing_no) FROM rate_landings l WHERE l.load_day = t.load_day) AS landing_no,
+           (SELECT count(*) FROM sound WHERE time_period = rate_date AND currency = currency_code) AS prepared_rows
+    FROM {sql.upserted_rates("sound")} t"""
+
+
 def stream_rate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream prepared rows into the rate table, the newest load winning whenever it arrives."""
     root = new_root(spark, data_dir, "exchange_rates")

@@ -1,79 +1,114 @@
 """Keeping the revenue report right under a stream of order changes.
 
-The starting orders are never rewritten. For each order that a batch really changes, a log records
-its state before and after; the report then loses the one and gains the other. The log also keeps
-deletes, which is what stops a late older change from reviving an order. Each batch reads four
-columns of the starting orders within its range of ids, so few large batches cost less than many small.
+Spark's state store holds the newest state of every order, deleted ones included, which is what stops
+a late older change from reviving an order. The starting orders enter the stream once, as states
+that any change beats. After that a batch reads and writes only the state of its own orders, and the
+report loses what each was worth before and gains what it is worth now.
+
+Orders with neighbouring ids share one entry of the store, so Python is called per block, not per order.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StringType
 
 from cambist.functions.statuses import SETTLED, has_status
-from cambist.operators.order_changes import CHANGE_RANK, is_delete, named_in
-from cambist.schemas import AMOUNT_TOTAL, ORDER_CHANGES
-from cambist.session import checkpoint
+from cambist.operators.order_changes import CHANGE_RANK, is_delete
+from cambist.schemas import AMOUNT_TOTAL, record
+from cambist.session import setting, ship_with_tasks
 from cambist.sources.root import StorageRoot
-from cambist.sources.table import PART, Table
 from cambist.streaming.runner import run_stream
 
+ship_with_tasks(__name__)
+
 REVENUE_BY_CURRENCY = "revenue_by_currency"
 
+_REPORT = record(currency_code=StringType(), order_count=LongType(), total_revenue=AMOUNT_TOTAL, amount_count=LongType())
+_MOVES = "currency_code string, revenue string, sign long"
+_BEFORE_ANY_CHANGE = -(2**63)
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def track_revenue(
-    root: StorageRoot, orders: DataFrame, changes: DataFrame, every: str | None = None, fold_after: int = 32
+    root: StorageRoot, orders: DataFrame, changes: DataFrame, every: str | None = None, block_bits: int = 10
 ) -> StreamingQuery:
     """Keep the table ``revenue_by_currency`` for ``orders`` as edited by the stream ``changes``.
 
-    ``orders`` must be the same on every restart. After ``fold_after`` batches the log is folded to
-    one row per order, so that it grows with the edited orders and not with their edits.
+    ``orders`` is read on the first run only. Ids that differ only in their last ``block_bits`` share a
+    block, so that number must stay the same on every restart.
     """
-    report, log = root.table(REVENUE_BY_CURRENCY), root.table("order_transitions")
-    # A starting state has no rank, and null sorts first, so any change beats it.
-    no_change = {name: F.lit(None).cast(ORDER_CHANGES[name].dataType) for name in (*CHANGE_RANK, "change_type")}
-    starting = orders.withColumns(no_change).select("order_id", _state().alias("state"))
-    if not report.version().number:
-        report.replace(_totals(_contributions(starting, "state", 1)))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        part = str(batch_id)
-        if log.version().batch_id < batch_id:
-            log.append(_transitions(batch, starting, log).withColumn(PART, F.lit(part)), batch_id=batch_id)
+    report = root.table(REVENUE_BY_CURRENCY)
+    report.create(_REPORT)
+
+    def apply(moves: DataFrame, batch_id: int) -> None:
         if report.version().batch_id < batch_id:
-            moved = log.read([part])
-            difference = _contributions(moved, "after", 1).union(_contributions(moved, "before", -1))
-            report.replace(_totals(report.read().unionByName(difference)), batch_id=batch_id)
-        if len(log.version().folders) > fold_after:
-            folded = log.read().groupBy("order_id").agg(*[F.max(side).alias(side) for side in ("after", "before")])
-            log.replace(folded.withColumn(PART, F.lit("folded")))
-
-    return run_stream(root, REVENUE_BY_CURRENCY, changes.writeStream.foreachBatch(apply), every)
-
-
-def _state() -> Column:
-    counts = (has_status(SETTLED) & ~is_delete()).alias("counts")
-    return F.struct(*CHANGE_RANK, counts, "currency_code", "revenue")
-
-
-def _transitions(batch: DataFrame, starting: DataFrame, log: Table) -> DataFrame:
-    """Pair each order's last change in the batch with its known state, and keep it if it is newer."""
-    incoming = checkpoint(batch.groupBy("order_id").agg(F.max(_state()).alias("after")))
-    known = starting
-    if log.version().folders:
-        known = known.union(log.read().select("order_id", "after"))
-    before = named_in(known, incoming).groupBy("order_id").agg(F.max("state").alias("before"))
-    is_newer = F.col("before").isNull() | (F.col("after") > F.col("before"))
-    return incoming.join(before, "order_id", "left").where(is_newer)
-
-
-def _contributions(states: DataFrame, column: str, sign: int) -> DataFrame:
-    state = F.col(column)
-    return states.where(state["counts"]).select(
-        state["currency_code"].alias("currency_code"),
-        F.lit(sign).alias("order_count"),
-        (state["revenue"] if sign > 0 else -state["revenue"]).alias("total_revenue"),
-        F.when(state["revenue"].isNotNull(), sign).otherwise(0).alias("amount_count"),
+            report.replace(_totals(report.read().unionByName(_contributions(moves))), batch_id=batch_id)
+        else:
+            # The report has this batch already, but the state store commits it only if it is read to the end.
+            moves.write.format("noop").mode("append").save()
+
+    changed = _states(changes, F.unix_micros("changed_at"), F.col("change_id"), has_status(SETTLED) & ~is_delete())
+    # Each task first keeps only its own newest change of an order, however busy that order is.
+    reduced = changed.mapInPandas(lambda batches: map(_newest, batches), changed.schema)
+    blocks = reduced.unionByName(_starting_states(root, orders)).withColumn("block", F.shiftright("order_id", block_bits))
+    moves = blocks.groupBy("block").applyInPandasWithState(
+        _advance, _MOVES, "orders binary", "append", GroupStateTimeout.NoTimeout
+    )
+    with setting(changes.sparkSession, _STATE_STORE, _ON_DISK):
+        return run_stream(root, REVENUE_BY_CURRENCY, moves.writeStream.foreachBatch(apply), every)
+
+
+def _states(rows: DataFrame, changed_at: Column, change_id: Column, counts: Column) -> DataFrame:
+    """Give what the report needs of each row. Amounts travel as text, which pandas cannot round."""
+    return rows.select(
+        F.col("order_id").cast("long"),
+        changed_at.alias("changed_at"),
+        change_id.cast("long").alias("change_id"),
+        counts.eqNullSafe(True).alias("counts"),
+        "currency_code",
+        F.col("revenue").cast("string"),
+    )
+
+
+def _starting_states(root: StorageRoot, orders: DataFrame) -> DataFrame:
+    """Store the starting orders' states unless that was done before, and give them as a stream."""
+    seed = root.table("starting_order_states")
+    if not seed.version().number:
+        seed.replace(_states(orders, F.lit(_BEFORE_ANY_CHANGE), F.lit(0), has_status(SETTLED)))
+    (folder,) = seed.version().folders
+    return root.spark.readStream.schema(seed.read().schema).parquet(f"{seed.path}/{folder}")
+
+
+def _newest(states: pd.DataFrame) -> pd.DataFrame:
+    return states.sort_values(list(CHANGE_RANK), ascending=False).drop_duplicates("order_id")
+
+
+def _advance(block: tuple, batches: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
+    """Bring one block's states up to date, and give those that leave the report with sign -1 and enter it with 1."""
+    known = [pa.ipc.deserialize_pandas(bytes(stored.get[0]), use_threads=False)] if stored.exists else []
+    for batch in batches:
+        rivals = pd.concat([*known, batch.assign(sign=1)], ignore_index=True)
+        winners = _newest(rivals)
+        moved = rivals.index.isin(winners.index) == (rivals["sign"] == 1)
+        known = [winners.assign(sign=-1)]
+        yield rivals.loc[moved & rivals["counts"], ["currency_code", "revenue", "sign"]]
+    stored.update((pa.ipc.serialize_pandas(known[0], nthreads=1, preserve_index=False).to_pybytes(),))
+
+
+def _contributions(moves: DataFrame) -> DataFrame:
+    revenue = F.col("revenue").cast(AMOUNT_TOTAL)
+    return moves.select(
+        "currency_code",
+        F.col("sign").alias("order_count"),
+        F.when(F.col("sign") > 0, revenue).otherwise(-revenue).alias("total_revenue"),
+        F.when(revenue.isNotNull(), F.col("sign")).otherwise(0).alias("amount_count"),
     )
 
 

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType
 
-from cambist.functions.dates import month_part, utc_date
+from cambist.functions.dates import day_part, utc_date
 from cambist.functions.money import EURO
 from cambist.functions.statuses import SETTLED, has_status
 from cambist.operators.conversion import convert_as_of, order_value, with_same_day_rate
+from cambist.operators.frames import clustered
 from cambist.plans.convert import Rule, Valuation
 from cambist.schemas import EUR_AMOUNT, EUR_COLUMN, RATE, record
 from cambist.sources.root import StorageRoot
+from cambist.sources.table import PART
 from cambist.streaming.rates import upsert_newest
 from cambist.streaming.runner import mirror_aggregate, run_stream
 
@@ -69,20 +71,28 @@ def value_orders_as_rates_arrive(
 
     Any rate may be revised at any time, so a stream-to-stream join would hold every order in its
     state for ever, keyed by a skewed date and currency. Instead the orders wait in the table itself,
-    and a batch of rates rewrites only the months it changes. Both streams run as one query, so they
+    and a batch of rates rewrites only the days it changes. Both streams run as one query, so they
     share a checkpoint and the table has a single writer.
     """
-    table = root.table(VALUED_ORDERS, split_by=month_part(F.col("order_date")))
+    table = root.table(VALUED_ORDERS, split_by=day_part(F.col("order_date")))
     orders = orders.drop(EUR_COLUMN)
     added = record(state=StringType(), exchange_rate=RATE, **{EUR_COLUMN: EUR_AMOUNT})
     table.create(StructType([*orders.schema, *added]))
 
+    def value_by_day(some_orders: DataFrame, rates: DataFrame) -> DataFrame:
+        return clustered(value_or_wait(some_orders, rates).withColumn(PART, day_part(F.col("order_date"))), PART)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= table.version().batch_id:
             return
         new_orders, new_rates = (batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in batch.columns)
-        upsert_newest(root, new_rates)
-        Valuation(Rule("value_or_wait", value_or_wait), root.rates.read()).append(table, new_orders, batch_id)
+        if not new_rates.isEmpty():
+            upsert_newest(root, new_rates)
+        valuation = Valuation(Rule("value_or_wait", value_by_day, part_of=day_part), root.rates.read())
+        if new_orders.isEmpty():
+            valuation.refresh(table)
+        else:
+            valuation.append(table, new_orders, batch_id)
 
     both = orders.select(F.struct("*").alias("new_order")).unionByName(
         prepared.select(F.struct("*").alias("new_rate")), allowMissingColumns=True

@@ -36,7 +36,7 @@ class Inbox:
     def whole(self, name):
         return read_dataset(self.spark, self.source, name)
 
-    def feed(self, job, *names):
+    def feed(self, job, *names, stride=1):
         """After each delivery, stop the job later and later until it has done all its work, then replay that."""
         for delivery in range(DELIVERIES):
             for name in names:
@@ -45,7 +45,7 @@ class Inbox:
                 target = Path(dataset_path(self.folder, name))
                 target.mkdir(parents=True, exist_ok=True)
                 parquet.write_table(table.take(piece), target / f"{delivery}.parquet")
-            for moment in count():
+            for moment in count(step=stride):
                 if not is_stopped(lambda: run_without_committing(job), moment):
                     break
             job()
@@ -77,6 +77,16 @@ def test_raw_files_are_prepared_exactly_once(root, inbox):
     assert rows_of(root.quarantine.read()) == rows_of(rejected_lines(check_lines(inbox.whole("rate_files"))))
 
 
+def test_only_the_last_landing_of_each_load_leaves_a_trace(root, inbox):
+    root.rates.attach(dataset_path(inbox.source, "exchange_rates"))
+    inbox.feed(lambda: rates.load_landings(root, inbox.stream("rate_landings")), "rate_landings", stride=7)
+    expected = f"({streams.RELOAD_CHANGED_LOADS_SQL})"
+    table = f"SELECT * EXCLUDE (landing_no, prepared_rows) FROM {expected}"
+    assert_matches_sql(root.rates.read().drop("action"), table, inbox.source)
+    row_count = f"SELECT sum(prepared_rows)::BIGINT AS count FROM {expected}"
+    assert_matches_sql(root.prepared.read().groupBy().count(), row_count, inbox.source)
+
+
 def test_converted_orders_are_appended_exactly_once(spark, root, inbox):
     def job():
         arriving = inbox.stream("shop_orders").select(*ORDER_CORE)
@@ -101,11 +111,11 @@ def test_orders_wait_for_rates_and_follow_revisions(root, inbox):
     assert_matches_sql(valued, streams.STREAM_ORDERS_AWAIT_RATES_SQL, inbox.source)
 
 
-@pytest.mark.parametrize("fold_after", [1, 32])
-def test_revenue_follows_order_changes(root, inbox, fold_after):
+@pytest.mark.parametrize("block_bits", [4, 10])
+def test_revenue_follows_order_changes(root, inbox, block_bits):
     def job():
         changes = inbox.stream("order_changes")
-        order_changes.track_revenue(root, inbox.whole("shop_orders"), changes, fold_after=fold_after)
+        order_changes.track_revenue(root, inbox.whole("shop_orders"), changes, block_bits=block_bits)
 
     inbox.feed(job, "order_changes")
     report = root.table(order_changes.REVENUE_BY_CURRENCY).read().drop("amount_count")
@@ -123,6 +133,43 @@ def test_amounts_and_currencies_that_left_leave_no_trace(spark, root, tmp_path):
         assert rows_of(root.table(order_changes.REVENUE_BY_CURRENCY).read()) == [("USD", 1, None, 0)]
 
 
+def test_a_small_batch_of_changes_touches_only_its_own_orders(spark, root, tmp_path):
+    def run(starting, change):
+        rows.changes(spark, [change]).write.mode("append").parquet(dataset_path(tmp_path, "order_changes"))
+        return order_changes.track_revenue(root, starting, stream_dataset(spark, tmp_path, "order_changes")).lastProgress
+
+    starting = rows.orders(spark, [(order, None, "USD", "1", "closed") for order in range(20_000)])
+    run(starting, (1, 5, "delete", "2024-01-01"))
+    progress = run(starting.where("raise_error('read again') IS NULL"), (2, 19_999, "delete", "2024-01-02"))
+    assert (progress.numInputRows, progress.stateOperators[0].numRowsUpdated) == (1, 1)
+    assert rows_of(root.table(order_changes.REVENUE_BY_CURRENCY).read(), "order_count") == [(19_998,)]
+
+
+def test_a_new_rate_rewrites_only_its_day_and_new_orders_leave_the_rates_alone(spark, root, tmp_path):
+    table = root.table(orders.VALUED_ORDERS)
+
+    def deliver(name, arriving):
+        before = table.version()
+        arriving.write.mode("append").parquet(dataset_path(tmp_path, name))
+        both = (stream_dataset(spark, tmp_path, side) for side in ("shop_orders", "prepared_rates"))
+        orders.value_orders_as_rates_arrive(root, *both)
+        return {day for folder, day in table.version().folders.items() if folder not in before.folders}
+
+    assert len(deliver("shop_orders", rows.orders(spark))) == 5
+    assert root.rates.version().number == 0
+    assert deliver("prepared_rates", rows.prepared(spark, [("20230427", "2023-04-27", "USD", "1.1")])) == {"2023-04-27"}
+    assert euros(table.read()) == {1: 100}
+
+
+def test_by_default_a_corrected_lower_rate_replaces_the_first_and_a_withdrawn_one_falls_back(spark, root):
+    root.orders.replace(rows.orders(spark))
+    root.rates.replace(rows.rates(spark, [("2023-04-27", "USD", "2")]))
+    for offered, expected in [(["11.0"], 10), (["1.1"], 100), ([], 55)]:
+        ingest_daily(root, rows.feed(spark, [("2023-04-27", "USD", rate) for rate in offered]), date(2023, 4, 28))
+        rates.load_new_files(root)
+        assert euros(root.orders.read()) == {1: expected}
+
+
 def test_the_raw_zone_is_watched_for_new_files(spark, root):
     root.orders.replace(rows.orders(spark))
     rates.load_new_files(root)
