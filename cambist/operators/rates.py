@@ -6,14 +6,19 @@ read them; windows and joins only see what is left.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cambist.schemas import RATE
+
 LOAD_KEY = ("time_period", "currency")
 TABLE_KEY = ("rate_date", "currency_code")
 LOAD_THEN_RATE = ("load_day", "rate_to_eur")
 
+_BEYOND_ANY_RATE = Decimal(10 ** (RATE.precision - RATE.scale))
+
 
 def has_key() -> Column:
     """Tell whether a prepared row has both a date and a currency."""
@@ -35,12 +40,19 @@ def load_rates(prepared: DataFrame) -> DataFrame:
 
 
 def current_rates(prepared: DataFrame, *extras: Column) -> DataFrame:
-    """Give each key the largest rate of the newest load holding it, even null, and any ``extras`` aggregates."""
-    newest = F.max(F.struct("load_day", "exchange_rate"))
+    """Give each key the largest rate of the newest load holding it, even null, and any ``extras`` aggregates.
+
+    Load and rate are ranked as one decimal, since Spark can hash-aggregate only values of fixed width.
+    """
+    label = F.col("load_day")
+    refusal = F.raise_error(F.concat(F.lit("A load label is a day written yyyyMMdd, not "), label))
+    day = F.coalesce(F.when(F.octet_length(label) == 8, label.try_cast("int")), refusal)
+    rank = day.cast("decimal(8,0)") * (4 * _BEYOND_ANY_RATE) + F.coalesce("exchange_rate", F.lit(-_BEYOND_ANY_RATE))
+    newest = F.lpad(F.max(day).cast("string"), 8, "0")
     return (
         prepared.where(has_key())
         .groupBy(*LOAD_KEY)
-        .agg(newest["exchange_rate"].alias("exchange_rate"), newest["load_day"].alias("load_day"), *extras)
+        .agg(F.max_by("exchange_rate", rank).alias("exchange_rate"), newest.alias("load_day"), *extras)
     )
 
 

@@ -3,11 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cambist.models.revenue_anomalies import busy_days
 from cambist.operators.frames import clustered
 from cambist.operators.lookup import BROADCAST_LIMIT, lookup, measure
+from cambist.operators.rates import current_rates
 from cambist.queries.catalog import all_queries
+from cambist.queries.inputs import orders_in_euros
 from cambist.session import setting
-from tests.rows import plan_of, rows_of
+from tests import rows
+from tests.rows import plan_of, put_raw_file, rows_of
 
 ROWS = 60_000
 
@@ -69,13 +73,15 @@ def test_conversion_neither_shuffles_orders_nor_leaves_the_jvm(spark, data_dirs,
         "constant_currency_growth",
         "open_order_revaluation",
         "conversion_coverage",
-        "revenue_anomaly_days",
+        "busy_days",
         "rate_gaps",
     ],
 )
 def test_reports_read_the_orders_once_without_nested_loops(spark, data_dirs, name):
+    # The search for unusual days checkpoints this one pass over the orders, so the pass is examined by itself.
+    reports = all_queries() | {"busy_days": lambda *source: busy_days(orders_in_euros(*source))}
     with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
-        plan = plan_of(all_queries()[name](spark, data_dirs["small"]))
+        plan = plan_of(reports[name](spark, data_dirs["small"]))
     assert plan.count("shop_orders.parquet") == 1
     assert not any(step in plan for step in ("NestedLoop", "Cartesian", "SinglePartition"))
 
@@ -89,3 +95,17 @@ def test_trend_filters_reach_the_scan(spark, data_dirs):
         plan = plan_of(all_queries()["rate_trend"](spark, data_dirs["small"]))
     assert "EqualTo(currency,USD)" in plan
     assert "LessThan(time_period,2023-05-01)" in plan
+
+
+def test_current_rates_are_hash_aggregated_and_the_newest_load_beats_any_rate(spark):
+    extreme = "999999999999.999999"
+    older = [("20240101", "2024-01-01", code, extreme) for code in ("GBP", "USD")]
+    newer = [("20240102", "2024-01-01", *rate) for rate in [("GBP", None), ("USD", None), ("USD", f"-{extreme}")]]
+    current = current_rates(rows.prepared(spark, older + newer))
+    assert "HashAggregate" in plan_of(current) and "Sort" not in plan_of(current)
+    assert [str(rate) for _, rate in rows_of(current, "currency", "exchange_rate")] == ["None", f"-{extreme}"]
+
+
+def test_raw_lines_are_not_shuffled(root):
+    put_raw_file(root, "20230502", rows.LOAD_A)
+    assert "Exchange" not in plan_of(root.raw.lines()).split("BroadcastExchange")[0]
