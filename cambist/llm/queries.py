@@ -3,6 +3,8 @@
 Each applies one operator to a whole table. Bulky outputs, such as texts and token ids, are reported as digests.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE = packing.Capacity(tokens=2048)
 END_OF_DOCUMENT = 0
 
+# For DuckDB: the smallest id that each of ``nodes`` reaches over ``links``, which go both ways.
+_COMPONENTS = """
+    reached AS (SELECT id, id AS root FROM nodes UNION SELECT b, root FROM reached JOIN links ON a = id WHERE root < b),
+    components AS (SELECT id, min(root) AS component_id, id = min(root) AS kept FROM reached GROUP BY id)"""
+
 
 def link_graph_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by ``URL_RULES`` or else by its host's reputation."""
@@ -59,6 +66,16 @@ def pivot_embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
+PIVOT_EMBEDDING_DEDUP_SQL = f"""
+    WITH RECURSIVE nodes AS (SELECT vec_id AS id, embedding::DOUBLE[] AS v FROM embeddings),
+    usable AS (FROM nodes WHERE len([x FOR x IN v IF isfinite(x)]) = len(v) AND len([x FOR x IN v IF x <> 0]) > 0),
+    links AS (
+        SELECT x.id AS a, y.id AS b FROM usable x JOIN usable y ON len(x.v) = len(y.v)
+        WHERE x.id <> y.id AND list_cosine_similarity(x.v, y.v) >= 0.95),
+    {_COMPONENTS}
+    SELECT id AS vec_id, (SELECT count(*) FROM links WHERE a = id) AS n_links, component_id, kept FROM components"""
+
+
 def vector_best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens; give each piece's place and a checksum of its ids."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
@@ -85,6 +102,22 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SUFFIX_ARRAY_DEDUP_SQL = """
+    WITH texts AS (SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits, len(digits) // 2 AS size FROM documents),
+    windows AS (
+        SELECT doc_id, unnest(range(size - 199)) AS start,
+               unnest([md5_number(substr(digits, 2 * i + 1, 400)) FOR i IN range(size - 199)]) AS content
+        FROM texts),
+    repeated AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY content) > 1),
+    gaps AS (
+        SELECT doc_id, start AS until, lag(start + 200, 1, 0) OVER (PARTITION BY doc_id ORDER BY start) AS since
+        FROM (FROM repeated UNION ALL SELECT doc_id, size FROM texts) QUALIFY since < until OR since = 0)
+    SELECT doc_id, size AS n_bytes, (size - sum(until - since))::BIGINT AS n_removed,
+           count(*) FILTER (until < size) AS n_spans,
+           sha256(unhex(string_agg(substr(digits, 2 * since + 1, 2 * (until - since)), '' ORDER BY since))) AS kept_sha256
+    FROM texts JOIN gaps USING (doc_id) GROUP BY doc_id, size"""
+
+
 def ftrl_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from the labels of three quarters of the documents; score all, and call those from 0.7 good."""
     labels = _table(spark, data_dir, "labels").where(~_held_out())
@@ -100,6 +133,17 @@ def norm_bucketed_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+NORM_BUCKETED_TOP_K_SQL = """
+    WITH steps AS (
+        SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+    scores AS (
+        SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
+        FROM steps q JOIN steps c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0)
+    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+    FROM scores QUALIFY rank <= 5"""
+
+
 def multipart_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's strong findings by kind, digest their spans, and list all spans found."""
 
@@ -122,6 +166,23 @@ def superminhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return minhash.near_duplicate_groups(_documents(spark, data_dir), shingle_words=3, threshold=0.85)
 
 
+SUPERMINHASH_DEDUP_SQL = rf"""
+    WITH RECURSIVE nodes AS (
+        SELECT doc_id AS id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS lowered,
+               regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    shingles AS (
+        SELECT DISTINCT id, unnest([words[i:i + 2] FOR i IN range(1, len(words) + 1) IF i = 1 OR i + 2 <= len(words)]) AS s
+        FROM nodes),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY id) AS size FROM shingles),
+    links AS (
+        SELECT x.id AS a, y.id AS b FROM sized x JOIN sized y USING (s) GROUP BY x.id, y.id, x.size, y.size
+        HAVING 100 * count(*) >= 85 * (x.size + y.size - count(*))),
+    {_COMPONENTS}
+    SELECT id AS doc_id, (SELECT count(*) FROM shingles s WHERE s.id = c.id) AS n_shingles, component_id, kept
+    FROM components c"""
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 

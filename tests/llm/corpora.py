@@ -1,11 +1,18 @@
 """Small corpora for the tests. All texts are made up, and the odd ones are odd on purpose."""
 
+import base64
 import random
+from pathlib import Path
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cambist.llm.byte_bpe import SPLIT_PATTERN
+from cambist.llm.queries import RANK_FILE
+from cambist.llm.vocabularies import tokenizer_file
+
 ODD_TEXTS = [
     None,
     "",
@@ -54,3 +61,9 @@ def smallest_reachable(nodes: list[int], links: list[tuple[int, int]]) -> dict[i
             united = groups[one] | groups[other]
             groups.update(dict.fromkeys(united, united))
     return {node: min(group) for node, group in groups.items()}
+
+
+def plain_encoding() -> tiktoken.Encoding:
+    lines = map(bytes.split, Path(tokenizer_file(RANK_FILE)).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
