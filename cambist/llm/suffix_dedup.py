@@ -10,10 +10,12 @@ find all repeated windows, all copies of a window must meet in one shard:
 3. Equal passages are reduced to one with a count, so a text with a billion copies is sorted once.
 4. Whole shelves are filled into shards. Each shard's suffixes are sorted by external induced sorting;
    a window is repeated if its suffix shares ``min_bytes`` with a neighbour or stands for several copies.
-5. A shelf with too many different passages, as a very common line causes, is not given to one task.
-   Its passages go through these steps again with wider anchors, at last as wide as the window.
+5. A crowded shelf, as a very common line causes, is not given to one task but dealt out in parts. Each
+   part settles what repeats within it and keeps one copy of every window; only those go through these
+   steps again, with wider anchors, at last as wide as the window.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -22,10 +24,10 @@ from urllib.parse import unquote, urlparse
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cambist.llm.batches import flat_bytes, in_groups, offsets_of, sorted_groups, text_function
+from cambist.llm.batches import flat_bytes, in_groups, sorted_groups, text_function
 from cambist.llm.disk_queue import Workspace
 from cambist.llm.fingerprints import window_prints
 from cambist.llm.groups import group_totals, join_totals, release_shuffles
@@ -46,9 +48,11 @@ _ARROW_PASSAGES = pa.list_(
     pa.struct({"shelf": pa.int64(), "offset": pa.int32(), "digest": pa.binary(), "data": pa.binary()})
 )
 _RANGES = "array<struct<start: int, stop: int>>"
-_ARROW_CUT = pa.struct(
-    {"spans": pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()})), "kept": pa.binary(), "text": pa.string()}
-)
+_ARROW_RANGES = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
+_EXCERPTS = "array<struct<offset: int, data: binary>>"
+_ARROW_EXCERPTS = pa.list_(pa.struct({"offset": pa.int32(), "data": pa.binary()}))
+_ARROW_CUT = pa.struct({"spans": _ARROW_RANGES, "kept": pa.binary(), "text": pa.string()})
+_MARKED_RUN = re.compile(rb"\x01+")
 
 
 def remove_repeats(
@@ -78,9 +82,9 @@ def remove_repeats(
     )
     original = F.col("row")[text].cast("string")
     data = F.coalesce(original, F.lit("")).cast("binary")
-    texts = rows.select("owner", data.alias("data"), F.lit(1).alias("copies"))
+    texts = rows.select("owner", data.alias("data"))
     widths = sorted({max(min_bytes // 4, 1), max(7 * min_bytes // 8, 1), min_bytes})
-    repeats = checkpoint(search.repeated_windows(texts.where(F.length("data") >= min_bytes), widths))
+    repeats = checkpoint(search.repeated_windows(texts.where(F.length("data") >= min_bytes), widths, by_home=True))
     release_shuffles(documents.sparkSession)
 
     cut = text_function(partial(_cut, length=min_bytes), f"spans {_RANGES}, kept binary, text string")
@@ -107,53 +111,65 @@ class _Search:
     def __init__(self, length: int, shard_bytes: int, shelf_passages: int, space: Workspace):
         self._length, self._shard_bytes, self._shelf_passages, self._space = length, shard_bytes, shelf_passages, space
 
-    def repeated_windows(self, texts: DataFrame, widths: list[int]) -> DataFrame:
-        """From texts (``owner``, ``data``, ``copies``), give each owner's ranges of repeated ``windows``, if any."""
-        occurrences = checkpoint(self._passages(texts, widths[0]))
+    def repeated_windows(self, texts: DataFrame, widths: list[int], by_home: bool = False) -> DataFrame:
+        """From texts (``owner``, ``data``), give each owner's ranges of repeated ``windows``, if it has any.
+
+        Every anchor has a shelf of its own, unless ``by_home`` shelves it with one of the texts that have
+        it, which keeps a copied stretch in one piece.
+        """
+        occurrences = checkpoint(self._passages(texts, widths[0], by_home))
         release_shuffles(texts.sparkSession)
-        counted = occurrences.groupBy("shelf", "digest", "data").agg(
-            F.count("*").alias("group_size"), F.sum("copies").alias("copies")
-        )
-        passages = checkpoint(counted.select("shelf", F.struct("digest", "group_size").alias("owner"), "data", "copies"))
-        found = checkpoint(self._search_shelves(passages, widths[1:]).select("owner.*", "windows"))
+        passages = checkpoint(occurrences.groupBy("shelf", "digest", "data").agg(F.count("*").alias("group_size")))
+        found = self._search_shelves(passages, widths[1:])
         matched = join_totals(occurrences.select("owner", "offset", "digest"), found, "digest", ["owner", "offset"])
-        placed = F.struct(*[(F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")])
-        ranges = matched.select("owner", "offset", F.inline("windows"))
-        return ranges.groupBy("owner").agg(F.collect_set(placed).alias("windows"))
+        return matched.groupBy("owner").agg(_all_windows())
 
-    def _passages(self, texts: DataFrame, width: int) -> DataFrame:
+    def _passages(self, texts: DataFrame, width: int, by_home: bool) -> DataFrame:
         """Give every occurrence of a passage that may hold a repeat, with its ``shelf`` and ``offset``."""
         segments_of = text_function(partial(_segments, length=self._length, width=width), _SEGMENTS)
-        listed = checkpoint(texts.select("owner", "copies", segments_of("data").alias("segments")))
-        segments = listed.select("owner", "copies", F.inline("segments"))
+        listed = checkpoint(texts.select("owner", segments_of("data").alias("segments")))
+        segments = listed.select("owner", F.inline("segments"))
         shared = group_totals(
             segments,
             "anchor",
-            F.max(F.col("recurs") | (F.col("copies") > 1)).alias("again"),
+            F.max("recurs").alias("recurs"),
             F.min(F.hash("owner", F.floor(F.col("start") / _PASSAGE_WINDOWS))).alias("home"),
-            keep=(F.col("group_size") > 1) | F.col("again"),
+            keep=(F.col("group_size") > 1) | F.col("recurs"),
         )
-        # Rare anchors are shelved by one of the texts that have them, which keeps a copied stretch in one piece.
-        shelf = F.when(F.col("group_size") <= _FEW_SEGMENTS, F.col("home")).otherwise(F.col("anchor"))
-        suspects = join_totals(segments.drop("copies", "recurs"), shared, "anchor", ["owner", "start"])
+        shelf = F.col("home" if by_home else "anchor").cast("long")
+        suspects = join_totals(segments.drop("recurs"), shared, "anchor", ["owner", "start"])
         wanted = suspects.groupBy("owner").agg(F.collect_set(F.struct("start", "stop", shelf.alias("shelf"))).alias("s"))
         passages_of = text_function(partial(_join_segments, length=self._length), _PASSAGES)
         cut = texts.join(wanted.hint("merge"), "owner").withColumn("passages", passages_of("data", F.sort_array("s")))
-        return cut.select("owner", "copies", F.inline_outer("passages"))
+        return cut.select("owner", F.inline_outer("passages"))
 
     def _search_shelves(self, passages: DataFrame, wider: list[int]) -> DataFrame:
-        if not wider:
-            return self._sort_shards(passages)
-        crowded = group_totals(passages, "shelf", keep=F.col("group_size") > self._shelf_passages).select("shelf")
-        if not (size := measure(crowded)):
-            return self._sort_shards(passages)
-        calm, busy = (lookup(passages, crowded, ["shelf"], ["owner"], how, size) for how in ("anti", "semi"))
-        return self._sort_shards(calm).unionByName(self.repeated_windows(busy.drop("shelf"), wider))
-
-    def _sort_shards(self, passages: DataFrame) -> DataFrame:
+        """Give each distinct passage that has repeated ``windows``, by ``digest`` and with its ``group_size``."""
+        parts = F.ceil(F.greatest(F.count("*") / self._shelf_passages, F.sum(F.length("data")) / self._shard_bytes))
+        crowded = group_totals(passages, "shelf", parts.alias("parts"), keep=(F.col("parts") > 1) & bool(wider))
+        size = measure(crowded)
+        dealt = lookup(passages, crowded.drop("group_size"), ["shelf"], ["digest"], size=size).fillna(1, "parts")
+        dealt = dealt.withColumn("shelf", F.xxhash64("shelf", F.pmod(F.xxhash64("digest"), F.col("parts"))))
         search = partial(_fill_shards, shard_bytes=self._shard_bytes, length=self._length, space=self._space)
-        owner = passages.schema["owner"].dataType.simpleString()
-        return in_groups(passages, ["shelf"]).mapInArrow(search, f"owner {owner}, windows {_RANGES}")
+        schema = f"digest binary, group_size long, windows {_RANGES}, excerpts {_EXCERPTS}"
+        searched = checkpoint(in_groups(dealt, ["shelf"]).mapInArrow(search, schema))
+        found = searched.where(F.size("windows") > 0).drop("excerpts")
+        if not size:
+            return found
+        excerpts = searched.select("digest", "group_size", F.inline("excerpts"))
+        texts = excerpts.select(F.struct("digest", "group_size", "offset").alias("owner"), "data")
+        across_parts = self.repeated_windows(texts, wider).select("owner.*", "windows")
+        both = found.withColumn("offset", F.lit(0)).unionByName(across_parts)
+        return checkpoint(both.groupBy("digest", "group_size").agg(_all_windows()))
+
+
+def _all_windows() -> Column:
+    """Gather the ``windows`` of a group's rows, each moved by its row's ``offset``."""
+
+    def moved(found: Column) -> Column:
+        return F.struct(*[(found[end] + F.col("offset")).alias(end) for end in ("start", "stop")])
+
+    return F.flatten(F.collect_set(F.transform("windows", moved))).alias("windows")
 
 
 def _fill_shards(
@@ -172,30 +188,40 @@ def _fill_shards(
 
 
 def _search_shard(shard: pa.RecordBatch, length: int, space: Workspace) -> pa.RecordBatch:
-    """Build the suffix array of a shard's passages, and give those that have repeated windows with their ranges."""
+    """Build the suffix array of a shard's passages, and give each its ranges of repeated ``windows``.
+
+    The passages of a shelf in several parts also get ``excerpts``, which together hold each of their windows.
+    """
     data, offsets = flat_bytes(shard["data"])
     starts = offsets + np.arange(len(offsets))
     text, copied = space.zeros(starts[-1] + 1, np.uint16), space.zeros(starts[-1] + 1, bool)
-    for start, (first, last), copies in zip(starts, pairwise(offsets), shard["copies"].to_numpy()):
+    for start, (first, last), copies in zip(starts, pairwise(offsets), shard["group_size"].to_numpy()):
         stop = start + last - first
         np.add(data[first:last], np.uint16(_FIRST_BYTE), out=text[start:stop])
         text[stop], copied[start:stop] = _SEPARATOR, copies > 1
     text[-1] = _END
 
     positions, common = sort_suffixes(text, 256 + _FIRST_BYTE, length, space)
-    repeated = space.zeros(len(text), bool)
+    repeated, superfluous = space.zeros(len(text), bool), space.zeros(len(text), bool)
+    split = shard["parts"].to_numpy() > 1
     for part in space.blocks(len(text), 1):
         own, matches = positions[part], common[part] >= length
-        repeated[own[matches | copied[own]]] = True
-        repeated[positions[part.start - 1 : part.stop - 1][matches]] = True
+        twins = positions[part.start - 1 : part.stop - 1][matches]
+        repeated[own[matches | copied[own]]] = repeated[twins] = superfluous[own[matches]] = True
 
     # The last suffixes of a passage run into the next one, and are no windows.
-    runs = [repeated[start : stop - length] for start, stop in pairwise(starts)]
-    edges = [np.flatnonzero(np.diff(run, prepend=False, append=False)) for run in runs]
-    counts, ends = np.array([len(found) // 2 for found in edges]), np.concatenate(edges).astype(np.int32)
-    ranges = pa.StructArray.from_arrays([ends[0::2], ends[1::2]], ["start", "stop"])
-    windows = pa.ListArray.from_arrays(offsets_of(counts), ranges)
-    return pa.record_batch({"owner": shard["owner"], "windows": windows}).filter(counts > 0)
+    extents = [slice(start, stop - length) for start, stop in pairwise(starts)]
+    excerpts = [[] for _ in extents]
+    for row in np.flatnonzero(split):
+        passage = shard["data"][row].as_py()
+        excerpts[row] = [(start, passage[start : stop + length - 1]) for start, stop in _runs(~superfluous[extents[row]])]
+    windows = pa.array([_runs(repeated[extent]) for extent in extents], _ARROW_RANGES)
+    columns = [shard["digest"], shard["group_size"], windows, pa.array(excerpts, _ARROW_EXCERPTS)]
+    return pa.record_batch(columns, ["digest", "group_size", "windows", "excerpts"])
+
+
+def _runs(marks: np.ndarray) -> list[tuple[int, int]]:
+    return [run.span() for run in _MARKED_RUN.finditer(marks.tobytes())]
 
 
 def _segments(texts: pa.Array, length: int, width: int) -> pa.Array:
