@@ -89,7 +89,8 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
         outputs = (_features(texts, slots) @ weights).astype(np.float64)
         support = np.maximum(outputs, 1e-9)
         best = pa.array(languages).take(outputs.argmax(axis=1))
-        return pa.StructArray.from_arrays([best, pa.array(support.max(axis=1) / support.sum(axis=1))], ["lang", "score"])
+        scores = support.max(axis=1) / support.sum(axis=1)
+        return pa.StructArray.from_arrays([best, pa.array(scores)], ["lang", "score"])
 
     guess = text_function(predict, "lang string, score double", max_rows=_BATCH_ROWS)(whole_text(text))
     readable = _has_letter(F.col(text).cast("string"))
@@ -104,7 +105,12 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
 def keep_identified(
     documents: DataFrame, model: LanguageModel, text: str = "text", min_score: float = 0.4
 ) -> DataFrame:
-    """Keep, unchanged, the rows whose language is identified with at least ``min_score``."""
+    """Keep, unchanged, the rows whose language is identified with at least ``min_score``.
+
+    A model that knows no language cannot judge, and rejects only the texts that are null or have no letter.
+    """
+    if not model.languages:
+        return documents.where(_has_letter(F.col(text).cast("string")))
     wrapped = documents.select(F.col(text).alias("text"), F.struct("*").alias("row"))
     judged = identify_language(wrapped, model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")

@@ -59,7 +59,8 @@ def near_duplicate_groups(
         F.col(key).cast("long").alias("doc"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")
     )
     sketch = partial(_sketch, shingle_words=shingle_words, bands=band_count(threshold, miss_chance))
-    sketched = texts.select("doc", text_function(sketch, "n_shingles long, buckets array<long>")("text").alias("sketch"))
+    sketch_of = text_function(sketch, "n_shingles long, buckets array<long>")
+    sketched = texts.select("doc", sketch_of("text").alias("sketch"))
     sketches = checkpoint(sketched.select("doc", "sketch.*"))
     members = _bucket_members(sketches)
     suspects = checkpoint(texts.join(members.select("doc").distinct().hint("merge"), "doc", "semi").distinct())

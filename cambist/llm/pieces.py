@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cambist.llm.batches import flat_bytes, offsets_of, portions, ranges, whole_text
+from cambist.llm.batches import flat_bytes, portions, ranges, whole_text
 from cambist.llm.fingerprints import word_spans
 from cambist.llm.vocabularies import SharedVocabulary
 

@@ -114,7 +114,8 @@ SUFFIX_ARRAY_DEDUP_SQL = """
         FROM (FROM repeated UNION ALL SELECT doc_id, size FROM texts) QUALIFY since < until OR since = 0)
     SELECT doc_id, size AS n_bytes, (size - sum(until - since))::BIGINT AS n_removed,
            count(*) FILTER (until < size) AS n_spans,
-           sha256(unhex(string_agg(substr(digits, 2 * since + 1, 2 * (until - since)), '' ORDER BY since))) AS kept_sha256
+           sha256(unhex(string_agg(substr(digits, 2 * since + 1, 2 * (until - since)), '' ORDER BY since)))
+               AS kept_sha256
     FROM texts JOIN gaps USING (doc_id) GROUP BY doc_id, size"""
 
 
@@ -172,7 +173,8 @@ SUPERMINHASH_DEDUP_SQL = rf"""
                regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words
         FROM documents),
     shingles AS (
-        SELECT DISTINCT id, unnest([words[i:i + 2] FOR i IN range(1, len(words) + 1) IF i = 1 OR i + 2 <= len(words)]) AS s
+        SELECT DISTINCT id,
+               unnest([words[i:i + 2] FOR i IN range(1, len(words) + 1) IF i = 1 OR i + 2 <= len(words)]) AS s
         FROM nodes),
     sized AS (SELECT *, count(*) OVER (PARTITION BY id) AS size FROM shingles),
     links AS (

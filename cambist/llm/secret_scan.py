@@ -59,6 +59,7 @@ def _looks_random(match: re.Match) -> bool:
     return -sum(share * math.log2(share) for share in shares) >= _LEAST_ENTROPY_BITS
 
 
+_NAME = r"(?i)(?<![a-z])"
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 
 STRONG = (
@@ -76,7 +77,7 @@ WEAK = (
     Detector(
         "account",
         IDENTIFIER,
-        rf"(?i)(?<![a-z])(?:user(?:_?name|_?id)?|login|uid|(?:client|app|account|key)_?id){_IS}([\w.@-]{{3,}})",
+        rf"{_NAME}(?:user(?:_?name|_?id)?|login|uid|(?:client|app|account|key)_?id){_IS}([\w.@-]{{3,}})",
         group=1,
     ),
     Detector(
@@ -85,8 +86,8 @@ WEAK = (
         r"\b(?:(?:postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?|s?ftp|ssh|ldaps?|smtps?|s3)://"
         r"""|https?://(?:api|auth|login|oauth|sts|vault|s3)[.-])[^\s"'<>]+""",
     ),
-    Detector("host", ENDPOINT, rf"""(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_IS}([^\s"'<>;,]{{4,}})""", group=1),
-    Detector("passphrase", SECRET, rf"""(?i)(?<![a-z])(?:pwd|pass(?:phrase|word)?|pin){_IS}([^\s"';,]{{4,}})""", group=1),
+    Detector("host", ENDPOINT, rf"""{_NAME}(?:host(?:name)?|server|endpoint){_IS}([^\s"'<>;,]{{4,}})""", group=1),
+    Detector("passphrase", SECRET, rf"""{_NAME}(?:pwd|pass(?:phrase|word)?|pin){_IS}([^\s"';,]{{4,}})""", group=1),
     Detector("url_password", SECRET, r"://[^\s:/@]*:([^\s/@]+)@", group=1),
     Detector("random_key", SECRET, r"(?<![\w+/.:-])[\w+/-]{20,}+={0,2}", accepts=_looks_random),
 )

@@ -37,7 +37,6 @@ from cambist.session import checkpoint, shared_folder
 
 SPILL_FOLDER = "spark.cambist.spillDir"
 
-_FEW_SEGMENTS = 256
 _PASSAGE_WINDOWS = 2**14
 _HASHED_AT_ONCE = 2**15
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
@@ -104,7 +103,8 @@ def without_repeats(documents: DataFrame, min_bytes: int = 200, key: str = "doc_
     others = [F.col(f"`{name}`") for name in documents.columns if name != text]
     wrapped = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.struct(*others).alias("others"))
     cut = remove_repeats(wrapped, min_bytes, "key")
-    return cut.select(*[(cut.kept_text if name == text else cut.others[name]).alias(name) for name in documents.columns])
+    values = {name: cut.kept_text if name == text else cut.others[name] for name in documents.columns}
+    return cut.select(*[value.alias(name) for name, value in values.items()])
 
 
 class _Search:
@@ -138,9 +138,10 @@ class _Search:
         )
         shelf = F.col("home" if by_home else "anchor").cast("long")
         suspects = join_totals(segments.drop("recurs"), shared, "anchor", ["owner", "start"])
-        wanted = suspects.groupBy("owner").agg(F.collect_set(F.struct("start", "stop", shelf.alias("shelf"))).alias("s"))
+        shelved = F.struct("start", "stop", shelf.alias("shelf"))
+        wanted = suspects.groupBy("owner").agg(F.sort_array(F.collect_set(shelved)).alias("segments"))
         passages_of = text_function(partial(_join_segments, length=self._length), _PASSAGES)
-        cut = texts.join(wanted.hint("merge"), "owner").withColumn("passages", passages_of("data", F.sort_array("s")))
+        cut = texts.join(wanted.hint("merge"), "owner").withColumn("passages", passages_of("data", "segments"))
         return cut.select("owner", F.inline_outer("passages"))
 
     def _search_shelves(self, passages: DataFrame, wider: list[int]) -> DataFrame:
@@ -214,7 +215,8 @@ def _search_shard(shard: pa.RecordBatch, length: int, space: Workspace) -> pa.Re
     excerpts = [[] for _ in extents]
     for row in np.flatnonzero(split):
         passage = shard["data"][row].as_py()
-        excerpts[row] = [(start, passage[start : stop + length - 1]) for start, stop in _runs(~superfluous[extents[row]])]
+        needed = _runs(~superfluous[extents[row]])
+        excerpts[row] = [(start, passage[start : stop + length - 1]) for start, stop in needed]
     windows = pa.array([_runs(repeated[extent]) for extent in extents], _ARROW_RANGES)
     columns = [shard["digest"], shard["group_size"], windows, pa.array(excerpts, _ARROW_EXCERPTS)]
     return pa.record_batch(columns, ["digest", "group_size", "windows", "excerpts"])

@@ -69,7 +69,8 @@ def top_inner_products(
     asking = _usable(queries, key, vector).groupBy("id").agg(F.max("vector").alias("vector"))
     asking = asking.select("*", F.lit(True).alias("asks"), own(blocks).alias("block"), every(shards).alias("shard"))
     offered = _usable(candidates, key, vector).select("*", F.lit(False), every(blocks), own(shards))
-    found = map_groups(asking.union(offered), ["block", "shard"], partial(_search, k=k), "query long, id long, score long")
+    cells = asking.union(offered)
+    found = map_groups(cells, ["block", "shard"], partial(_search, k=k), "query long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     ranked = found.select(F.col("query").alias("query_id"), rank.alias("rank"), F.col("id").alias(key), "score")
     return ranked.where(F.col("rank") <= k)

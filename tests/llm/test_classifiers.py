@@ -49,6 +49,7 @@ def test_odd_texts_are_undetermined_and_long_ones_are_read_to_the_end(spark):
 def test_a_model_without_examples_determines_nothing(spark):
     model = fit_language_model(documents(spark, ["unlabelled"], lang=[None]))
     assert rows_of(identify_language(documents(spark, ["text"]), model), "lang_pred", "score") == [("und", 0)]
+    assert rows_of(keep_identified(documents(spark, ["text", "12", None]), model)) == [(0, "text")]
 
 
 def test_the_kernel_counts_shared_ngrams_once_each():

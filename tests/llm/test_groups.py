@@ -22,7 +22,8 @@ def test_components_of_a_shuffled_path_and_a_star(spark, broadcast_limit):
     expected = smallest_reachable([node for link in links for node in link], links)
     with setting(spark, BROADCAST_LIMIT, broadcast_limit):
         forest = connected_components(spark.createDataFrame(links, "one long, other long"))
-    assert dict(forest.parents.select("node", "root").collect()) == {n: root for n, root in expected.items() if n != root}
+    found = dict(forest.parents.select("node", "root").collect())
+    assert found == {node: root for node, root in expected.items() if node != root}
 
 
 def test_rows_of_different_sides_meet_exactly_once_in_small_tiles(spark):

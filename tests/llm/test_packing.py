@@ -53,7 +53,8 @@ def test_each_piece_goes_to_the_best_sequence_with_room_in_every_dimension(rule)
 def test_pools_fill_sequences_without_gaps_and_nearly_completely(spark):
     lengths = np.random.default_rng(1).lognormal(6, 1, 3000).clip(1, 2048).astype(int).tolist()
     pieces = with_clashes(spark.createDataFrame(enumerate(lengths), "id long, length long"), "offset", "pool", "row")
-    sequences, packed = defaultdict(int), rows_of(pack(pieces, pool_pieces=1000), "sequence_id", "offset", "length", "id")
+    packed = rows_of(pack(pieces, pool_pieces=1000), "sequence_id", "offset", "length", "id")
+    sequences = defaultdict(int)
     for sequence, offset, length, _ in packed:
         assert offset == sequences[sequence]
         sequences[sequence] += length

@@ -12,7 +12,8 @@ from tests.llm.corpora import edited, with_clashes
 
 def test_each_stage_catches_its_own_cases_and_leaves_clean_documents_alone(spark, data_dirs, tmp_path):
     sample, chance = parquet.read_table(dataset_path(data_dirs["small"], "documents")), random.Random(0)
-    words = [word for row in sample.to_pylist() if row["lang"] == "en" for word in row["text"].split() if word.isalpha()]
+    english = [row["text"] for row in sample.to_pylist() if row["lang"] == "en"]
+    words = [word for text in english for word in text.split() if word.isalpha()]
     clean, copied, passage, first, second, leaky = (" ".join(chance.choices(words, k=300)) for _ in range(6))
     planted = [
         *enumerate([clean, None, "", "123", copied, copied, edited(chance, copied, 2)], 1000),

@@ -31,7 +31,12 @@ def digest(data):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.pivot_embedding_dedup, queries.suffix_array_dedup, queries.norm_bucketed_top_k, queries.superminhash_dedup],
+    [
+        queries.pivot_embedding_dedup,
+        queries.suffix_array_dedup,
+        queries.norm_bucketed_top_k,
+        queries.superminhash_dedup,
+    ],
 )
 def test_query_matches_its_sql(spark, data_dirs, query):
     with duckdb.connect() as connection:
@@ -42,7 +47,8 @@ def test_query_matches_its_sql(spark, data_dirs, query):
 
 def test_digests_of_the_round_trip(spark, data_dirs, texts):
     encode = plain_encoding().encode_to_numpy
-    expected = [(doc, len(encode(text)), digest(encode(text).astype("<u4")), digest(text.encode())) for doc, text in texts]
+    encoded = [(doc, encode(text).astype("<u4"), text.encode()) for doc, text in texts]
+    expected = [(doc, len(ids), digest(ids), digest(data)) for doc, ids, data in encoded]
     assert rows_of(queries.byte_bpe_round_trip(spark, data_dirs["small"])) == expected
 
 
@@ -51,7 +57,8 @@ def test_checksums_of_the_packed_pieces(spark, data_dirs, texts):
     for doc, text in texts:
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
         expected += [(doc, start, zlib.crc32(ids[start : start + 2048])) for start in range(0, len(ids), 2048)]
-    assert rows_of(queries.vector_best_fit_packing(spark, data_dirs["small"]), "doc_id", "start", "ids_crc32") == expected
+    packed = queries.vector_best_fit_packing(spark, data_dirs["small"])
+    assert rows_of(packed, "doc_id", "start", "ids_crc32") == expected
 
 
 def test_counts_and_digests_of_the_secret_spans(spark, data_dirs, texts):

@@ -20,7 +20,7 @@ def kinds(text, **options):
 
 def test_strong_findings_equal_matching_and_then_dropping():
     chance = random.Random(0)
-    bits = ["Token", "api_key", "paſſword", "secret", "=", ": ", '"', " ", "\n", "🙂", "AKIA", "ABCDEFGH", "0123456789ab"]
+    bits = [*"Token api_key paſſword secret = 🙂 AKIA ABCDEFGH 0123456789ab".split(), ": ", '"', " ", "\n"]
     rules = [
         (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
         (r"AKIA[A-Z0-9]+", 0, 20),

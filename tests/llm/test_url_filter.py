@@ -56,8 +56,9 @@ def test_scores_solve_the_pagerank_equations_on_a_graph_with_cycles_and_a_hub(sp
     adjacent = chance.random((count, count)) < 0.03
     adjacent[:, 0], seeds = True, chance.random((count, 2)) * (chance.random((count, 2)) < 0.2)
     np.fill_diagonal(adjacent, False)
+    hosts = [(f"{n:02}", *seed) for n, seed in enumerate(seeds.tolist())]
     scores = propagate(
-        spark.createDataFrame([(f"{n:02}", *seed) for n, seed in enumerate(seeds.tolist())], ["host", "trust", "distrust"]),
+        spark.createDataFrame(hosts, ["host", "trust", "distrust"]),
         spark.createDataFrame([(f"{a:02}", f"{b:02}") for a, b in np.argwhere(adjacent)], ["source", "target"]),
         damping,
         tolerance=1e-4,
