@@ -56,9 +56,10 @@ def forecast_revenue(converted: DataFrame, start: date, days: int = 28) -> DataF
 
     def predict(history: pd.DataFrame) -> pd.DataFrame:
         ages = -np.arange(days)
-        return pd.DataFrame({"age": ages, "forecast": _forecast(history.age.to_numpy(), history.euros.to_numpy(), ages)})
+        values = _forecast(history.age.to_numpy(), history.euros.to_numpy(), ages)
+        return pd.DataFrame({"age": ages, "forecast": values})
 
-    history = on_every_day(earlier, past_days).select(age.alias("age"), F.col("revenue_eur").cast("double").alias("euros"))
+    history = on_every_day(earlier, past_days).select(age, F.col("revenue_eur").cast("double")).toDF("age", "euros")
     # The one group has a row per calendar day, however many orders there are.
     forecast = history.groupBy().applyInPandas(predict, "age int, forecast double")
     return (

@@ -93,7 +93,8 @@ def _status_events(orders: DataFrame, changes: DataFrame) -> DataFrame:
         "change_id",
         _status(is_delete()),
     )
-    return changed.union(orders.select("order_id", F.lit(_BEFORE_ALL_HOURS), "booked_at", F.lit(0), _status(F.lit(False))))
+    booked = orders.select("order_id", F.lit(_BEFORE_ALL_HOURS), "booked_at", F.lit(0), _status(F.lit(False)))
+    return changed.union(booked)
 
 
 def _status(deleted: Column) -> Column:

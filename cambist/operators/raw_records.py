@@ -130,7 +130,8 @@ def with_layout(headed: DataFrame) -> DataFrame:
     width = F.array_size("names")
     named_once = [width - F.array_size(F.array_remove("names", name)) == 1 for name in NEEDED_COLUMNS]
     places = {f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in NEEDED_COLUMNS}
-    laid_out = computed_once(computed_once(headed, names=names), width=width, readable=reduce(and_, named_once), **places)
+    named = computed_once(headed, names=names)
+    laid_out = computed_once(named, width=width, readable=reduce(and_, named_once), **places)
     return laid_out.drop("header", "names")
 
 

@@ -210,7 +210,8 @@ MONTH_END_CLOSE_SQL = f"""
         SELECT close_month, order_month, coalesce(euros, 0) AS total_eur
         FROM (FROM closes, (SELECT DISTINCT order_month FROM sums)) LEFT JOIN sums USING (close_month, order_month))
     SELECT close_month, order_month,
-           total_eur - lag(total_eur, 1, 0) OVER (PARTITION BY order_month ORDER BY close_month) AS posted_eur, total_eur
+           total_eur - lag(total_eur, 1, 0) OVER (PARTITION BY order_month ORDER BY close_month) AS posted_eur,
+           total_eur
     FROM totals QUALIFY posted_eur <> 0"""
 
 

@@ -51,7 +51,8 @@ def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
 def with_fixed_splits(spark: SparkSession) -> SparkSession:
     """Give a twin session whose scans cut their files alike every time, even if the cluster grows meanwhile."""
     twin = spark.newSession()
-    fixed = dict.fromkeys((_LEAST_SPLITS, _LISTING_TASKS), str(spark.sparkContext.defaultParallelism)) | spark.conf.getAll
+    cores = str(spark.sparkContext.defaultParallelism)
+    fixed = {_LEAST_SPLITS: cores, _LISTING_TASKS: cores} | spark.conf.getAll
     for key, value in fixed.items() - twin.conf.getAll.items():
         if spark.conf.isModifiable(key) or not key.startswith("spark."):
             twin.conf.set(key, value)

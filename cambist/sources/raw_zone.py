@@ -133,7 +133,8 @@ def _origin() -> list[Column]:
 
 def _as_files(contents: DataFrame) -> DataFrame:
     is_marker = F.col("path").endswith(f".csv{_EMPTY_MARKER}")
-    return contents.select(*_origin(), F.when(is_marker, "").otherwise(F.col("content").cast("string")).alias("payload"))
+    payload = F.when(is_marker, "").otherwise(F.col("content").cast("string"))
+    return contents.select(*_origin(), payload.alias("payload"))
 
 
 def _placed_lines(text_scan: DataFrame) -> DataFrame:

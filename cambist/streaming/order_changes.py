@@ -29,7 +29,9 @@ ship_with_tasks(__name__)
 
 REVENUE_BY_CURRENCY = "revenue_by_currency"
 
-_REPORT = record(currency_code=StringType(), order_count=LongType(), total_revenue=AMOUNT_TOTAL, amount_count=LongType())
+_REPORT = record(
+    currency_code=StringType(), order_count=LongType(), total_revenue=AMOUNT_TOTAL, amount_count=LongType()
+)
 _MOVES = "currency_code string, revenue string, sign long"
 _BEFORE_ANY_CHANGE = -(2**63)
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -57,7 +59,8 @@ def track_revenue(
     changed = _states(changes, F.unix_micros("changed_at"), F.col("change_id"), has_status(SETTLED) & ~is_delete())
     # Each task first keeps only its own newest change of an order, however busy that order is.
     reduced = changed.mapInPandas(lambda batches: map(_newest, batches), changed.schema)
-    blocks = reduced.unionByName(_starting_states(root, orders)).withColumn("block", F.shiftright("order_id", block_bits))
+    states = reduced.unionByName(_starting_states(root, orders))
+    blocks = states.withColumn("block", F.shiftright("order_id", block_bits))
     moves = blocks.groupBy("block").applyInPandasWithState(
         _advance, _MOVES, "orders binary", "append", GroupStateTimeout.NoTimeout
     )

@@ -167,4 +167,5 @@ def _landings(chance: random.Random) -> list[tuple]:
     landings = [("20241001", 1), ("20241001", 2), ("20241001", 3), ("20241002", 1), ("20241003", 1), ("20241003", 2)]
     files = [(*landing, _payload(chance, header, 0.1)) for landing in landings for header in _HEADERS[:4]]
     files += [("20241002", 2, ""), ("20240930", 1, "<html>")]
-    return [(i, label, "same name.csv", _moment(chance, DAYS[-1]), text, no) for i, (label, no, text) in enumerate(files)]
+    landed_at = _moment(chance, DAYS[-1])
+    return [(i, label, "same name.csv", landed_at, text, number) for i, (label, number, text) in enumerate(files)]

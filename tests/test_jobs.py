@@ -282,7 +282,8 @@ def test_a_revised_rate_is_posted_in_the_open_month_and_final_closes_stay(spark,
     april = ("2023-04-01", "2023-04-01", 100, 100)
     assert close("1.1", date(2023, 5, 1)) == [april]
     assert close("2", date(2023, 5, 9)) == [april, ("2023-05-01", "2023-04-01", -45, 55)]
-    assert close("1", date(2023, 6, 1)) == close("1", date(2023, 6, 2)) == [april, ("2023-05-01", "2023-04-01", 10, 110)]
+    for day in (1, 2):
+        assert close("1", date(2023, 6, day)) == [april, ("2023-05-01", "2023-04-01", 10, 110)]
 
 
 def test_preparing_leaves_no_copy_of_its_lines_behind(spark, root):

@@ -132,7 +132,8 @@ def test_hundreds_of_currencies_are_estimated_and_a_large_common_move_is_followe
 def test_one_more_day_of_history_barely_moves_the_forecast(spark, days):
     def total(history):
         sales = [(day, (600 + day) * (0.5 if day % 7 > 4 else 1)) for day in range(-history, 28)]
-        return forecast_revenue(euro_orders(spark, sales), MONDAY).agg(F.sum("forecast_eur"), F.sum("actual_eur")).first()
+        forecast = forecast_revenue(euro_orders(spark, sales), MONDAY)
+        return forecast.agg(F.sum("forecast_eur"), F.sum("actual_eur")).first()
 
     (shorter, actual), (longer, _) = total(days - 1), total(days)
     assert shorter == pytest.approx(longer, rel=0.01)

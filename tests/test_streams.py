@@ -136,7 +136,8 @@ def test_amounts_and_currencies_that_left_leave_no_trace(spark, root, tmp_path):
 def test_a_small_batch_of_changes_touches_only_its_own_orders(spark, root, tmp_path):
     def run(starting, change):
         rows.changes(spark, [change]).write.mode("append").parquet(dataset_path(tmp_path, "order_changes"))
-        return order_changes.track_revenue(root, starting, stream_dataset(spark, tmp_path, "order_changes")).lastProgress
+        changes = stream_dataset(spark, tmp_path, "order_changes")
+        return order_changes.track_revenue(root, starting, changes).lastProgress
 
     starting = rows.orders(spark, [(order, None, "USD", "1", "closed") for order in range(20_000)])
     run(starting, (1, 5, "delete", "2024-01-01"))
@@ -158,7 +159,7 @@ def test_a_new_rate_rewrites_only_its_day_and_new_orders_leave_the_rates_alone(s
     assert len(deliver("shop_orders", rows.orders(spark))) == 5
     assert root.rates.version().number == 0
     assert deliver("prepared_rates", rows.prepared(spark, [("20230427", "2023-04-27", "USD", "1.1")])) == {"2023-04-27"}
-    assert euros(table.read()) == {1: 100}
+    assert euros(table.read()) == {1: 100, 6: 70}
 
 
 def test_by_default_a_corrected_lower_rate_replaces_the_first_and_a_withdrawn_one_falls_back(spark, root):

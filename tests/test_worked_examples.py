@@ -102,7 +102,8 @@ def test_the_trailing_week_crosses_the_new_year_and_the_other_totals_do_not(run)
 
 def test_tied_top_orders_go_by_id_and_stop_at_ten(run):
     ties = [(order, "2023-12-01", "EUR", "10", "closed") for order in range(20, 32)]
-    top = run("top_orders_by_month", SHOP | {"shop_orders": SHOP["shop_orders"] + ties}, "month_start", "place", "order_id")
+    tables = SHOP | {"shop_orders": SHOP["shop_orders"] + ties}
+    top = run("top_orders_by_month", tables, "month_start", "place", "order_id")
     assert top[:10] == [(DECEMBER, place, order) for place, order in enumerate([1, *range(20, 29)], 1)]
     assert top[10:] == [(JANUARY, 1, 2), (JANUARY, 2, 3), (JANUARY, 3, 5)]
 
@@ -190,7 +191,8 @@ def test_a_change_is_late_after_more_than_a_day_and_counts_in_the_month_it_arriv
 
 
 def test_a_blank_on_one_side_differs_from_the_feed_and_a_key_that_it_lacks_does_not(run):
-    offered = [("2023-12-29", "USD", "2.0"), ("2024-01-05", "USD", "3"), ("2024-01-06", "USD", "NaN"), (JANUARY, "GBP", "9")]
+    offered = [("2023-12-29", "USD", "2.0"), ("2024-01-05", "USD", "3"), ("2024-01-06", "USD", "NaN")]
+    offered.append((JANUARY, "GBP", "9"))
     feed = [("key", "D", code, "EUR", day, value) for day, code, value in offered]
     assert run("feed_reconciliation", SHOP | {"rate_feed": feed}) == [
         ("2024-01-05", "USD", 1, None, 3),
@@ -310,7 +312,9 @@ def test_in_the_portfolio_gains_offset_losses_of_the_same_day(run):
     series = {"USD": ["1", "2", "4"], "GBP": ["2", "1", "0.8"], "JPY": ["5", "0", None]}
     tables = {
         "shop_orders": [(order, None, code, "80", "pending") for order, code in enumerate([*series, "EUR"])],
-        "exchange_rates": [(f"2024-01-0{day}", code, rate) for code in series for day, rate in enumerate(series[code], 1)],
+        "exchange_rates": [
+            (f"2024-01-0{day}", code, rate) for code in series for day, rate in enumerate(series[code], 1)
+        ],
     }
     assert run("open_order_value_at_risk", tables) == [
         ("currency", "GBP", 100, 2, -25, -25),
