@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cambist.operators.lookup import lookup, total_bytes
-from cambist.session import checkpoint
+from cambist.session import scratch_folder
 
 
 class Forest(NamedTuple):
@@ -31,13 +31,13 @@ def connected_components(links: DataFrame) -> Forest:
     by pointer jumping, and the links inside a tree are dropped. Both loops take logarithmically
     many steps, and no step gathers a component in one place.
     """
-    edges = checkpoint(_between_trees(links.toDF("low", "high")))
+    edges = _stored(_between_trees(links.toDF("low", "high")))
     forest = Forest(edges.toDF("root", "node").limit(0), 0)
     while not edges.isEmpty():
         hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root"))
         forest = _compressed(forest.parents.unionByName(hooks))
         renamed = forest.find(forest.find(edges, "low", "low", ["high"]), "high", "high", ["low"])
-        edges = checkpoint(_between_trees(renamed))
+        edges = _stored(_between_trees(renamed))
     return forest
 
 
@@ -53,6 +53,17 @@ def local_roots(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray
     return roots
 
 
+def _stored(frame: DataFrame) -> DataFrame:
+    """Write a frame to the shared folder and read it back.
+
+    A checkpoint would keep Spark's estimate of the frame's size. Every self-join squares that number,
+    until multiplying it takes longer than the job.
+    """
+    folder = scratch_folder(frame.sparkSession)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def _between_trees(edges: DataFrame) -> DataFrame:
     apart = edges.where(F.col("low") != F.col("high"))
     return apart.select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")).distinct()
@@ -60,11 +71,11 @@ def _between_trees(edges: DataFrame) -> DataFrame:
 
 def _compressed(parents: DataFrame) -> Forest:
     """Point every node at its grandparent until all point at roots."""
-    current = checkpoint(parents.withColumn("moved", F.lit(True)))
+    current = _stored(parents.withColumn("moved", F.lit(True)))
     while True:
         moved, size = current.agg(F.max("moved"), total_bytes(current.drop("moved"))).first()
         forest = Forest(current.drop("moved"), size)
         if not moved:
             return forest
         jumped = forest.find(forest.parents.withColumnRenamed("root", "parent"), "parent", "root", ["node"])
-        current = checkpoint(jumped.select("node", "root", (F.col("root") != F.col("parent")).alias("moved")))
+        current = _stored(jumped.select("node", "root", (F.col("root") != F.col("parent")).alias("moved")))

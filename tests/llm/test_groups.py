@@ -15,9 +15,9 @@ from tests.llm.corpora import smallest_reachable
 from tests.rows import rows_of
 
 
-@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
-def test_components_of_a_shuffled_path_and_a_star(spark, broadcast_limit):
-    path = random.Random(0).sample(range(-6, 6), 12)
+@pytest.mark.parametrize("broadcast_limit, length", [("0", 12), ("1000000", 99)])
+def test_components_of_a_shuffled_path_and_a_star(spark, broadcast_limit, length):
+    path = random.Random(0).sample(range(-50, 50), length)
     links = [*zip(path, path[1:]), *[(999, leaf) for leaf in range(100, 400)], (50, 50), (60, 61), (61, 60)]
     expected = smallest_reachable([node for link in links for node in link], links)
     with setting(spark, BROADCAST_LIMIT, broadcast_limit):

@@ -19,10 +19,14 @@ from tests.llm.corpora import plain_encoding
 from tests.rows import rows_of
 
 
+def texts_in(data_dir):
+    table = parquet.read_table(dataset_path(data_dir, "documents"))
+    return sorted((row["doc_id"], row["text"]) for row in table.to_pylist())
+
+
 @pytest.fixture(scope="module")
 def texts(data_dirs):
-    table = parquet.read_table(dataset_path(data_dirs["small"], "documents"))
-    return sorted((row["doc_id"], row["text"]) for row in table.to_pylist())
+    return texts_in(data_dirs["small"])
 
 
 def digest(data):
@@ -61,10 +65,10 @@ def test_checksums_of_the_packed_pieces(spark, data_dirs, texts):
     assert rows_of(packed, "doc_id", "start", "ids_crc32") == expected
 
 
-def test_counts_and_digests_of_the_secret_spans(spark, data_dirs, texts):
-    found = sorted(queries.multipart_secret_scan(spark, data_dirs["small"]).collect())
+def test_counts_and_digests_of_the_secret_spans(spark, data_dirs):
+    found = sorted(queries.multipart_secret_scan(spark, data_dirs["medium"]).collect())
     assert any(row.n_assign for row in found)
-    for row, (_, text) in zip(found, texts, strict=True):
+    for row, (_, text) in zip(found, texts_in(data_dirs["medium"]), strict=True):
         strong = re.findall(r"\b(?:assign|access|hex):[0-9:]+", row.spans)
         hexes = [f"hex:{match.start()}:{match.end()}" for match in re.finditer("[0-9a-f]{24,}", text)]
         assert [span for span in strong if span.startswith("hex")] == hexes
