@@ -14,7 +14,7 @@ from cambist.sources.datasets import read_dataset
 def raw_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack all loads into a raw zone, and read every file's records by header name, unchecked."""
     root = new_root(spark, data_dir)
-    root.raw.unpack(read_dataset(spark, data_dir, "rate_files"))
+    root.raw.unpack(archived_files(spark, data_dir))
     return scan_records(root.raw.lines())
 
 
@@ -54,9 +54,8 @@ RAW_FILE_AUDIT_SQL = f"""
 def prepare_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the newest raw load into Parquet with a folder per observation date, and read it back."""
     root = new_root(spark, data_dir)
-    files = read_dataset(spark, data_dir, "rate_files")
-    if label := max(labels_in(files), default=None):
-        root.raw.unpack(files.where(F.col("load_day") == label))
+    if label := max(labels_in(read_dataset(spark, data_dir, "rate_files")), default=None):
+        root.raw.unpack(archived_files(spark, data_dir).where(F.col("load_day") == label))
         prepare.prepare_load(root, label)
     return root.prepared.read()
 

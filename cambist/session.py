@@ -17,6 +17,8 @@ _DEFAULTS = {
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+# Spark reckons that opening a file costs as much as reading 4 MiB, which gives each task only 32 small files.
+_CHEAP_OPENING = {"spark.sql.files.openCostInBytes": "256k"}
 
 
 def build_session(
@@ -52,7 +54,7 @@ def with_fixed_splits(spark: SparkSession) -> SparkSession:
     """Give a twin session whose scans cut their files alike every time, even if the cluster grows meanwhile."""
     twin = spark.newSession()
     cores = str(spark.sparkContext.defaultParallelism)
-    fixed = {_LEAST_SPLITS: cores, _LISTING_TASKS: cores} | spark.conf.getAll
+    fixed = {_LEAST_SPLITS: cores, _LISTING_TASKS: cores} | _CHEAP_OPENING | spark.conf.getAll
     for key, value in fixed.items() - twin.conf.getAll.items():
         if spark.conf.isModifiable(key) or not key.startswith("spark."):
             twin.conf.set(key, value)

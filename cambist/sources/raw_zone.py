@@ -20,7 +20,6 @@ from cambist.sources.load_folders import LoadFolders
 _WHOLE_FILES = record(
     path=StringType(), modificationTime=TimestampType(), length=LongType(), content=BinaryType(), day=StringType()
 )
-_TEXT_LINES = record(value=StringType(), day=StringType())
 _HEADER = [name.upper() for name in FEED.names]
 _CSV = {
     "header": True,
@@ -103,7 +102,7 @@ class RawZone:
         Files of any size are read in Spark's own splits, and lines are not shuffled: a first pass sums up
         each split, and the lines then look up what came before theirs.
         """
-        reader = with_fixed_splits(self._spark).read.format("text").schema(_TEXT_LINES).option("lineSep", "\n")
+        reader = with_fixed_splits(self._spark).read.format("text").schema("value string").option("lineSep", "\n")
         scans = [_placed_lines(scan) for scan in self._loads.scans(reader, labels) or [reader.load([])]]
         lines = union_all(self._spark, scans[0].schema, [empty(self._spark, scans[0].schema), *scans])
         splits = checkpoint(with_layout(_split_outlines(lines)))
@@ -140,7 +139,6 @@ def _as_files(contents: DataFrame) -> DataFrame:
 def _placed_lines(text_scan: DataFrame) -> DataFrame:
     """Give each line its file, the ``start`` of its split, and an ``id`` that counts up within the split."""
     return text_scan.select(
-        "day",
         F.col("_metadata.file_path").alias("path"),
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_size").alias("size"),
@@ -154,7 +152,9 @@ def _split_outlines(lines: DataFrame) -> DataFrame:
     """Give each split its file's header, the id that line 0 would have, and the id of a last line without LF."""
     filled_id = F.when(~F.col("value").isin("", "\r"), F.col("id"))
     splits = lines.groupBy("file", "start").agg(
-        *[F.first(name).alias(name) for name in ("day", "path", "size")],
+        F.first("path").alias("path"),
+        F.regexp_extract(F.first("path"), r".*/day=([^/]*)/", 1).alias("day"),
+        F.first("size").alias("size"),
         F.count("*").alias("lines"),
         F.sum(F.octet_length("value") + 1).alias("bytes"),
         F.min("id").alias("first_id"),

@@ -107,6 +107,13 @@ def test_preparing_again_replaces_the_load_whole(root):
         assert root.quarantine.read().isEmpty()
 
 
+def test_a_load_without_any_file_is_prepared_as_empty(spark, root):
+    root.prepared.replace(rows.prepared(spark, [("20230502", "2023-05-02", "USD", "1")]))
+    Path(root.raw.path, "day=20230502").mkdir(parents=True)
+    prepare.prepare_load(root, "20230502")
+    assert root.prepared.read().isEmpty()
+
+
 def test_preparing_a_load_that_never_landed_fails_and_keeps_the_prepared_one(spark, root):
     root.prepared.replace(rows.prepared(spark, [("20230502", "2023-05-02", "USD", "1")]))
     with pytest.raises(StorageError, match="no load 20230502"):
