@@ -1,6 +1,7 @@
 """Group-wise steps that stay evenly spread when one group holds much of the table."""
 
 import gc
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +15,7 @@ TILE_KEYS = ("group", "left", "right")
 _PIECES_PER_TASK = 2
 _LEAST_PIECE_ROWS = 64
 _SPARE_DRAWS = 32
+_LONGEST_WAIT_SECONDS = 3
 
 
 def group_totals(rows: DataFrame, key: str, *aggregates: Column, keep: Column | None = None) -> DataFrame:
@@ -88,4 +90,9 @@ def sample_per_class(rows: DataFrame, label: str, draw: Column, limit: int) -> D
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the shuffle files behind checkpoints now; by itself it waits for a chance garbage collection."""
     gc.collect()
+    # Py4J reports dropped frames to the JVM from a thread of its own, and until then they keep their files.
+    unreported = getattr(spark.sparkContext._gateway._gateway_client, "finalizer_deque", None)
+    deadline = time.monotonic() + _LONGEST_WAIT_SECONDS
+    while unreported and time.monotonic() < deadline:
+        time.sleep(0.05)
     spark.sparkContext._jvm.System.gc()

@@ -126,6 +126,14 @@ class _Search:
 
     def _passages(self, texts: DataFrame, width: int, by_home: bool) -> DataFrame:
         """Give every occurrence of a passage that may hold a repeat, with its ``shelf`` and ``offset``."""
+        wanted = checkpoint(self._shared_segments(texts, width, by_home))
+        release_shuffles(texts.sparkSession)
+        passages_of = text_function(partial(_join_segments, length=self._length), _PASSAGES)
+        cut = texts.join(wanted.hint("merge"), "owner").withColumn("passages", passages_of("data", "segments"))
+        return cut.select("owner", F.inline_outer("passages"))
+
+    def _shared_segments(self, texts: DataFrame, width: int, by_home: bool) -> DataFrame:
+        """Give each text's ``segments`` whose anchor occurs more than once, in order and with their shelves."""
         segments_of = text_function(partial(_segments, length=self._length, width=width), _SEGMENTS)
         listed = checkpoint(texts.select("owner", segments_of("data").alias("segments")))
         segments = listed.select("owner", F.inline("segments"))
@@ -139,10 +147,7 @@ class _Search:
         shelf = F.col("home" if by_home else "anchor").cast("long")
         suspects = join_totals(segments.drop("recurs"), shared, "anchor", ["owner", "start"])
         shelved = F.struct("start", "stop", shelf.alias("shelf"))
-        wanted = suspects.groupBy("owner").agg(F.sort_array(F.collect_set(shelved)).alias("segments"))
-        passages_of = text_function(partial(_join_segments, length=self._length), _PASSAGES)
-        cut = texts.join(wanted.hint("merge"), "owner").withColumn("passages", passages_of("data", "segments"))
-        return cut.select("owner", F.inline_outer("passages"))
+        return suspects.groupBy("owner").agg(F.sort_array(F.collect_set(shelved)).alias("segments"))
 
     def _search_shelves(self, passages: DataFrame, wider: list[int]) -> DataFrame:
         """Give each distinct passage that has repeated ``windows``, by ``digest`` and with its ``group_size``."""
