@@ -8,6 +8,9 @@ first list that has both, and links are summed where they are found, so pairs ar
 Crowds stay cheap. Equal vectors are indexed once, with a count. Vectors within half the threshold's
 angle of a pivot, its *core*, are all linked by the triangle inequality and are not compared with
 each other. What remains of a long list is cut into tiles.
+
+Vectors are shuffled in two steps only, to merge copies and to fill the tiles, and single-precision
+ones are widened only inside the tasks. All other steps carry a 128-bit fingerprint in their place.
 """
 
 import math
@@ -63,22 +66,32 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie above 0 and at most at 1.")
-    rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     usable = F.col("id").isNotNull() & is_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0)
     distinct = group_totals(rows.where(usable), "vector", F.min("id").alias("first"))
     described = _describe(distinct, _choose_pivots(distinct, threshold, index), threshold, index)
     found = checkpoint(_search_lists(described, threshold, index).unionByName(_links_within_sides(described)))
 
     counts = found.groupBy("number").agg(F.sum("links").alias("n_links"))
-    totals = checkpoint(described.join(counts, "number").select("vector", "group_size", "first", "n_links"))
-    counted = checkpoint(join_totals(rows.where(usable), totals, "vector", ["id"]).select("id", "first", "n_links"))
+    totals = checkpoint(described.select("number", _fingerprint(), "group_size", "first").join(counts, "number"))
+    members = checkpoint(rows.select("id", usable.alias("usable"), _fingerprint()))
+    counted = join_totals(members.where("usable"), totals, "fingerprint", ["id"])
+    counted = checkpoint(counted.select("id", "first", "n_links"))
     forest = connected_components(found.select("first", "root").union(counted.select("id", "first")))
-    alone = rows.where(~usable).select("id", F.lit(0).alias("n_links"))
+    alone = members.where(~F.col("usable")).select("id", F.lit(0).alias("n_links"))
     return forest.find(counted.drop("first").unionByName(alone), "id", "component_id").select(
         F.col("id").alias(key), "n_links", "component_id", F.expr("id <=> component_id").alias("kept")
     )
 
 
+def _fingerprint() -> Column:
+    """Name the value of ``vector`` by two hashes with different seeds."""
+    halves = [F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low")]
+    return F.struct(*halves).alias("fingerprint")
+
+
 def _choose_pivots(distinct: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
     """Pick sampled directions that lie twice the threshold's angle apart, so a crowd gives one pivot, not many."""
     wanted = min(math.ceil(4 * math.sqrt(distinct.count())), index.max_pivots)
@@ -134,7 +147,8 @@ def _links_within_sides(described: DataFrame) -> DataFrame:
 def _search_lists(described: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     entries = described.withColumnRenamed("group_size", "copies")
     entries = entries.withColumn("pivot", F.explode(F.slice("nearest", 1, index.listed)))
-    tiles = in_tiles(entries.withColumn("group", _list_id(F.col("pivot"))), "number", F.lit(1), index.block_rows)
+    entries = entries.withColumn("group", _list_id(F.col("pivot")))
+    tiles = in_tiles(entries, "number", F.lit(1), index.block_rows, few_groups=True)
     link_tile = partial(_link_tile, threshold=threshold, index=index)
     return map_groups(tiles, TILE_KEYS, link_tile, "number long, first long, root long, links long")
 
@@ -170,8 +184,8 @@ def _shared_pivots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Scale rows by powers of two, which is exact, so that their squares neither overflow nor vanish."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    """Widen rows to doubles and scale them by powers of two, exactly, so that squares neither overflow nor vanish."""
+    return np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cambist.operators.frames import task_count
+from cambist.operators.lookup import lookup
 from cambist.session import checkpoint
 
 TILE_KEYS = ("group", "left", "right")
@@ -42,12 +43,13 @@ def join_totals(
     return left.join(right.hint("merge"), [key, "_salt"], how).drop("_salt", "_salts")
 
 
-def in_tiles(seats: DataFrame, member: str, weight: Column, block_weight: int) -> DataFrame:
+def in_tiles(seats: DataFrame, member: str, weight: Column, block_weight: int, few_groups: bool = False) -> DataFrame:
     """Copy rows into tiles so that any two of one ``group`` and different ``side`` meet in exactly one.
 
     A group is dealt by a hash of ``member`` into blocks of about ``block_weight``. A tile, named by
     ``TILE_KEYS``, holds the rows whose ``block`` is its ``left`` or its ``right``. The heaviest side gets
     blocks of its own that do not meet each other, so one huge side costs only in proportion to its size.
+    With ``few_groups`` the groups' layout is measured and, if it fits, broadcast, which spares the rows a shuffle.
     """
     sides = seats.groupBy("group", "side").agg(F.count("*").alias("rows"), F.sum(weight).alias("weight"))
     whole = F.sum("weight") <= block_weight
@@ -58,7 +60,11 @@ def in_tiles(seats: DataFrame, member: str, weight: Column, block_weight: int) -
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("_mixed_blocks"),
     )
     main, mixed, draw = F.col("_main_blocks"), F.col("_mixed_blocks"), F.xxhash64(member)
-    placed = join_totals(seats, checkpoint(layout.where(mixed > 0)), "group", [member])
+    layout = checkpoint(layout.where(mixed > 0))
+    if few_groups:
+        placed = lookup(seats, layout, ["group"], [member], "inner")
+    else:
+        placed = join_totals(seats, layout, "group", [member])
     in_main = F.col("side") == F.col("_main")
     placed = placed.withColumn("block", F.when(in_main, mixed + F.pmod(draw, main)).otherwise(F.pmod(draw, mixed)))
     partners = F.sequence(F.lit(0), F.when(in_main, mixed).otherwise(mixed + main) - 1)

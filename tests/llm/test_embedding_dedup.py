@@ -1,9 +1,12 @@
 """The pivot index against all cosines."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cambist.llm.embedding_dedup import PivotIndex, near_duplicate_vectors
+from cambist.operators.lookup import BROADCAST_LIMIT
+from cambist.session import setting
 from tests.llm.corpora import embeddings, smallest_reachable, with_clashes
 from tests.rows import rows_of
 
@@ -40,6 +43,19 @@ def test_crowds_of_copies_and_near_copies_are_counted_exactly(spark):
     assert rows_of(found) == [(key, linked[key].sum() - 1, root, key == root) for key, root in roots.items()]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_single_precision_vectors_are_judged_in_double_precision(spark, broadcast_bytes):
+    chance = np.random.default_rng(1)
+    units = unit(chance.normal(size=(100, 32)))
+    # Rounding leaves each pair a few billionths above or below the threshold.
+    vectors = np.vstack([units, turned(chance, units, 0.95), units[:5]]).astype(np.float32)
+    linked = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.95
+    assert 20 < linked.diagonal(100).sum() < 80
+    with setting(spark, BROADCAST_LIMIT, str(broadcast_bytes)):
+        found = near_duplicate_vectors(embeddings(spark, list(vectors), kind=pa.float32()))
+        assert rows_of(found.select("vec_id", "n_links")) == list(enumerate(linked.sum(axis=1) - 1))
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     vectors = [*odd, [1e300, 0.0], [1e-300, -0.0], [1.0, 0.0, 0.0], [0.0, 1.0], [0.0, 1.0], [0.0, 1.0]]
