@@ -61,14 +61,14 @@ def top_inner_products(
     shards = max(candidates.count() // shard_candidates + 1, math.ceil(cores / blocks))
 
     def own(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(count))
+        return F.pmod(F.xxhash64("id", "vector"), F.lit(count))
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
 
     asking = _usable(queries, key, vector).groupBy("id").agg(F.max("vector").alias("vector"))
     asking = asking.select("*", F.lit(True).alias("asks"), own(blocks).alias("block"), every(shards).alias("shard"))
-    offered = _usable(candidates, key, vector).select("*", F.lit(False), every(blocks), own(shards))
+    offered = _rankable(_usable(candidates, key, vector), k).select("*", F.lit(False), every(blocks), own(shards))
     cells = asking.union(offered)
     found = map_groups(cells, ["block", "shard"], partial(_search, k=k), "query long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
@@ -82,6 +82,12 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return typed.where(F.col("id").isNotNull() & (squared <= MAX_LENGTH**2))
 
 
+def _rankable(candidates: DataFrame, k: int) -> DataFrame:
+    """Reduce rows equal in key and vector to the ``k`` that could take a rank, so they cannot crowd a shard."""
+    counted = candidates.groupBy("id", "vector").agg(F.least(F.count("*"), F.lit(k)).cast("int").alias("copies"))
+    return counted.select("id", F.explode(F.array_repeat("vector", F.col("copies"))).alias("vector"))
+
+
 def _search(cell: pa.RecordBatch, k: int) -> pa.RecordBatch:
     """Find the best of one shard for one block of queries."""
     ids, vectors = cell["id"].to_numpy(), matrix(cell["vector"])

@@ -5,6 +5,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cambist.llm import top_k
+from cambist.llm.batches import map_groups
 from cambist.llm.top_k import length_buckets, quantize, top_inner_products, within_coordinate_bounds
 from tests.llm.corpora import embeddings, with_clashes
 from tests.rows import rows_of
@@ -43,6 +45,21 @@ def test_odd_rows_take_no_part_and_few_candidates_are_all_given(spark):
     assert top_inner_products(frame.limit(0), frame, 5).collect() == []
 
 
+def test_a_key_that_holds_most_rows_crowds_no_shard(spark, monkeypatch):
+    largest = []
+
+    def measuring(cells, keys, *search):
+        largest.append(cells.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return map_groups(cells, keys, *search)
+
+    monkeypatch.setattr(top_k, "map_groups", measuring)
+    vectors = [[1, 0], [2000, 0], *[[1000, 0]] * 1000, *[[x, 1] for x in range(1000)]]
+    frame = embeddings(spark, vectors, [0, 9, *[7] * 2000], pa.int64())
+    found = top_inner_products(frame.where("vec_id = 0"), frame, 4, shard_candidates=100)
+    assert rows_of(found) == [(0, 1, 9, 2000), (0, 2, 7, 1000), (0, 3, 7, 1000), (0, 4, 7, 1000)]
+    assert largest[0] <= 100
+
+
 def test_coordinate_bounds_prune_much_but_never_a_match():
     units = DIRECTIONS[:500] / np.linalg.norm(DIRECTIONS[:500], axis=1, keepdims=True)
     possible = within_coordinate_bounds(units[:50], units, np.full(50, 0.97))
