@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambist.llm.batches import portions, text_function, whole_text
@@ -26,6 +26,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _WINDOW_CHARACTERS = 2**18
 _BATCH_ROWS = 64
 _FITTING_TASKS = 8
+_STORED_MODEL = "language string, slots array<long>, weights array<float>"
 
 
 class LanguageModel(NamedTuple):
@@ -40,6 +41,9 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
 
 
+_NO_LANGUAGES = LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32))
+
+
 def fit_language_model(
     labelled: DataFrame,
     text: str = "text",
@@ -62,7 +66,7 @@ def fit_language_model(
     sample = checkpoint(sample.repartition(_FITTING_TASKS))
     languages = sorted(row.label for row in sample.where(F.col("draw_order") == 1).select("label").collect())
     if not languages:
-        return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32))
+        return _NO_LANGUAGES
 
     slots, present = _landmarks(sample.orderBy("draw_order", "label").limit(landmarks))
     gram, moments = np.hsplit(_normal_equations(sample, languages, slots, present), [len(present)])
@@ -72,6 +76,21 @@ def fit_language_model(
     return LanguageModel(languages, slots, basis.T @ coefficients.astype(np.float32))
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write a model to a new Parquet folder, one row per language, so later crawls are judged alike."""
+    rows = [(name, model.slots.tolist(), weights.tolist()) for name, weights in zip(model.languages, model.weights.T)]
+    spark.createDataFrame(rows, _STORED_MODEL).coalesce(1).write.parquet(path)
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """Read a model written by ``save_language_model``."""
+    rows = sorted(spark.read.schema(_STORED_MODEL).parquet(path).collect())
+    if not rows:
+        return _NO_LANGUAGES
+    languages, slots, weights = zip(*rows)
+    return LanguageModel(list(languages), np.array(slots[0]), np.array(weights, np.float32).T.copy())
+
+
 def identify_language(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, in place of any columns of those names, without a shuffle.
 

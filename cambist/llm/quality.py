@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambist.llm.batches import flat_bytes, offsets_of, portions, text_function, whole_text
@@ -32,6 +32,7 @@ NGRAM_SIZES = (1, 2)
 
 _BIAS = 0
 _SHARD_EXAMPLES = 5000
+_STORED_MODEL = "slot long, weight double"
 _NON_ASCII = bytes(range(0x80, 0x100))
 _SHAPES = bytes.maketrans(
     (string.ascii_lowercase + string.ascii_uppercase + string.digits).encode() + _NON_ASCII,
@@ -100,6 +101,20 @@ def fit_quality_model(
     return ftrl.weights(*state)
 
 
+def save_quality_model(spark: SparkSession, weights: np.ndarray, path: str) -> None:
+    """Write the weights that are not zero to a new Parquet folder, so later crawls are scored alike."""
+    slots = np.flatnonzero(weights)
+    rows = list(zip(slots.tolist(), weights[slots].tolist()))
+    spark.createDataFrame(rows, _STORED_MODEL).coalesce(1).write.parquet(path)
+
+
+def load_quality_model(spark: SparkSession, path: str) -> np.ndarray:
+    """Read the weights written by ``save_quality_model``."""
+    stored, weights = spark.read.schema(_STORED_MODEL).parquet(path).toArrow(), np.zeros(2**SLOT_BITS)
+    weights[stored["slot"].to_numpy()] = stored["weight"].to_numpy()
+    return weights
+
+
 def score_quality(documents: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
     """Add ``score``, the chance of label 1, in place of any column of that name.
 
