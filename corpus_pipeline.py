@@ -5,6 +5,8 @@ last return the columns that they were given, extra ones included, with ``n_char
 change to ``text``. An empty table passes through every stage as an empty table.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from cambist.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, SEQUENCE
 from cambist.llm.vocabularies import tokenizer_file
 from cambist.session import scratch_folder
 from cambist.sources.datasets import dataset_path
+from cambist.sources.files import FileSystem
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +55,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to ``documents``; each result is written to the shared folder and read back."""
-    docs, folder = spark.read.parquet(dataset_path(sf_dir, "documents")), scratch_folder(spark)
+    return run_into(spark, sf_dir, scratch_folder(spark))
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Do as ``run``, keeping each result under its stage's name in ``folder``, which belongs to this one input.
+
+    A result gets that name only once it is whole, so a second call goes on where a stopped one ended.
+    """
+    docs, files = spark.read.parquet(dataset_path(sf_dir, "documents")), FileSystem(spark, folder)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        finished, draft = f"{folder}/{name}", f"{folder}/drafts/{uuid.uuid4().hex}"
+        if not files.exists(finished):
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            files.move(draft, finished)
+        docs = spark.read.parquet(finished)
     return docs
 
 
