@@ -3,6 +3,7 @@
 import random
 
 import pyarrow as pa
+import pytest
 from pyarrow import parquet
 
 import corpus_pipeline
@@ -43,3 +44,24 @@ def test_an_empty_table_passes_through_all_stages(spark, data_dirs, tmp_path):
     sample = parquet.read_table(dataset_path(data_dirs["small"], "documents"))
     parquet.write_table(sample[:0], dataset_path(tmp_path, "documents"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, data_dirs, tmp_path, monkeypatch):
+    started = []
+
+    def filtering(name, condition):
+        def stage(spark, docs, data_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    first = filtering("first", "doc_id BETWEEN 1 AND 6")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, filtering("second", "assert_true(doc_id < 4) IS NULL")])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run_into(spark, data_dirs["small"], str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, filtering("second", "doc_id % 2 = 0")])
+    result = corpus_pipeline.run_into(spark, data_dirs["small"], str(tmp_path))
+    assert sorted(row.doc_id for row in result.collect()) == [2, 4, 6]
+    assert started == ["first", "second", "second"]
