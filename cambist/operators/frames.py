@@ -43,8 +43,12 @@ def task_count(spark: SparkSession) -> int:
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share out a scan of costly rows if it has fewer splits than there are cores; a larger one stays put."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan if _fills_cores(scan) else scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, key)
+
+
+def spread_by_part(scan: DataFrame, part: Column) -> DataFrame:
+    """Do as ``spread`` for rows bound for a folder per ``part``: a small part goes to one task, a large one to many."""
+    return scan if _fills_cores(scan) else scan.withColumn("_part", part).hint("rebalance", "_part").drop("_part")
 
 
 def clustered(frame: DataFrame, *keys: str) -> DataFrame:
@@ -56,3 +60,7 @@ def clustered(frame: DataFrame, *keys: str) -> DataFrame:
     tagged = frame.withColumn("_read_by", F.spark_partition_id())
     ranged = tagged.repartitionByRange(task_count(frame.sparkSession), *keys, "_read_by")
     return ranged.drop("_read_by").sortWithinPartitions(*keys)
+
+
+def _fills_cores(scan: DataFrame) -> bool:
+    return scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism

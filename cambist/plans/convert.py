@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from cambist.errors import StorageError
 from cambist.functions.dates import month_part
 from cambist.operators.conversion import MAX_RATE_AGE_DAYS, convert_as_of, convert_same_day, naming_zero_rates
-from cambist.operators.frames import require_columns
+from cambist.operators.frames import require_columns, spread_by_part
 from cambist.operators.rates import TABLE_KEY
 from cambist.schemas import EUR_AMOUNT, EUR_COLUMN, RATES
 from cambist.sources.root import StorageRoot
 from cambist.sources.table import PART, Table
 
+_NEEDED_COLUMNS = ("order_date", "currency_code", "revenue")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -56,7 +58,7 @@ class Valuation:
 
     def apply(self, orders: DataFrame) -> DataFrame:
         """Convert orders."""
-        require_columns(orders, ["order_date", "currency_code", "revenue"])
+        require_columns(orders, _NEEDED_COLUMNS)
         return self._rule.convert(orders, self._rates)
 
     def stale_parts(self, orders: Table) -> list[str] | None:
@@ -70,8 +72,13 @@ class Valuation:
     def refresh(self, orders: Table) -> None:
         """Convert and rewrite the stale parts of a table, publishing all of them or none."""
         parts = self.stale_parts(orders)
-        if parts != []:
-            orders.replace(self.apply(orders.read(parts)), parts, self.notes)
+        if parts == []:
+            return
+        stale = orders.read(parts)
+        require_columns(stale, _NEEDED_COLUMNS)
+        if not orders.version().is_split:
+            stale = spread_by_part(stale, self._rule.part_of(F.col("order_date")))
+        orders.replace(self.apply(stale), parts, self.notes)
 
     @naming_zero_rates()
     def append(self, orders: Table, new_orders: DataFrame, batch_id: int | None = None) -> None:
