@@ -45,9 +45,9 @@ def lookup(
     """Join ``facts`` to ``entries`` on equal ``keys``, keeping the columns of ``facts`` in front.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``spread_by`` names columns of ``facts``
-    that vary among rows with one key, or none if the keys are unique there. Salts come from them, so
-    a retried task places each row where the lost one did. ``size`` is a known upper bound in bytes
-    for ``entries``. Unless it fits they are measured here, so costly ones should be checkpointed first.
+    from which ``salt_of`` salts a crowded key, or none if the keys are unique there. ``size`` is a known
+    upper bound in bytes for ``entries``. Unless it fits they are measured here, so costly ones should be
+    checkpointed first.
     """
     keys = list(keys)
     limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT_BYTES)))
@@ -61,6 +61,15 @@ def lookup(
     return joined.select(*[f"`{name}`" for name in facts.columns + added])
 
 
+def salt_of(spread_by: Sequence[str], salts: Column) -> Column:
+    """Draw one of ``salts`` numbers from the columns ``spread_by`` and the partition that holds the row.
+
+    The partition shares out even identical rows. Neither changes when a task is retried, so every row
+    goes where the lost task sent it.
+    """
+    return F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts)
+
+
 def _salted_join(
     facts: DataFrame, entries: DataFrame, keys: list[str], spread_by: Sequence[str], how: str
 ) -> DataFrame:
@@ -74,7 +83,7 @@ def _salted_join(
         crowded = F.broadcast(_crowded_buckets(sides[0]))
         left, right = (side.join(crowded, "_bucket", "left") for side in sides)
     salts = F.coalesce("_salts", F.lit(1)).cast("long")
-    left = left.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    left = left.withColumn("_salt", salt_of(spread_by, salts))
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_bucket", "_salts")
     return left.join(right.hint("merge"), [*keys, "_salt"], how)
 
