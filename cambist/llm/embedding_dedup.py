@@ -81,7 +81,7 @@ def near_duplicate_vectors(
     counted = checkpoint(counted.select("id", "first", "n_links"))
     forest = connected_components(found.select("first", "root").union(counted.select("id", "first")))
     alone = members.where(~F.col("usable")).select("id", F.lit(0).alias("n_links"))
-    return forest.find(counted.drop("first").unionByName(alone), "id", "component_id").select(
+    return forest.find(counted.drop("first").unionByName(alone), "id", "component_id", ["n_links"]).select(
         F.col("id").alias(key), "n_links", "component_id", F.expr("id <=> component_id").alias("kept")
     )
 

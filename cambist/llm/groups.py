@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cambist.operators.frames import task_count
-from cambist.operators.lookup import lookup
+from cambist.operators.lookup import lookup, salt_of
 from cambist.session import checkpoint
 
 TILE_KEYS = ("group", "left", "right")
@@ -37,7 +37,7 @@ def join_totals(
     share = max(total // (_PIECES_PER_TASK * task_count(rows.sparkSession)), _LEAST_PIECE_ROWS)
     salts = F.ceil(F.col("group_size") / share)
     crowded = totals.where(salts > 1).select(key, salts.alias("_salts"))
-    salt = F.pmod(F.xxhash64(*spread_by), F.coalesce("_salts", F.lit(1)))
+    salt = salt_of(spread_by, F.coalesce("_salts", F.lit(1)))
     left = rows.join(F.broadcast(crowded), key, "left").withColumn("_salt", salt)
     right = totals.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right.hint("merge"), [key, "_salt"], how).drop("_salt", "_salts")
@@ -81,16 +81,18 @@ def sample_rows(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
 def sample_per_class(rows: DataFrame, label: str, draw: Column, limit: int) -> DataFrame:
     """Keep at most ``limit`` rows of each class, numbered from 1 in ``draw_order`` by the 64-bit hash ``draw``.
 
-    Large classes are thinned where they are read, so about twice the limit is shuffled per class.
+    Rows of a class with equal draws count as one. They are merged, and large classes are thinned, where
+    they are read, so about twice the limit reaches the task that numbers a class.
     """
-    sizes = dict(rows.groupBy(label).count().collect())
+    sizes = dict(rows.groupBy(label).agg(F.approx_count_distinct(draw)).collect())
     if not sizes:
         return rows.withColumn("draw_order", F.lit(1))
     drawn = 2.0 * limit + _SPARE_DRAWS
     shares = F.create_map(*[F.lit(item) for name, size in sizes.items() for item in (name, drawn / size)])
     thinned = rows.where(F.pmod(draw, F.lit(2**52)) < shares[F.col(label)] * 2**52)
-    numbered = thinned.withColumn("draw_order", F.row_number().over(Window.partitionBy(label).orderBy(draw)))
-    return numbered.where(F.col("draw_order") <= limit)
+    distinct = thinned.withColumn("_draw", draw).dropDuplicates([label, "_draw"])
+    numbered = distinct.withColumn("draw_order", F.row_number().over(Window.partitionBy(label).orderBy("_draw")))
+    return numbered.where(F.col("draw_order") <= limit).drop("_draw")
 
 
 def release_shuffles(spark: SparkSession) -> None:

@@ -48,20 +48,18 @@ def fit_language_model(
     labelled: DataFrame,
     text: str = "text",
     label: str = "lang",
-    key: str = "doc_id",
     examples_per_language: int = 2000,
     landmarks: int = 256,
     ridge: float = 0.01,
 ) -> LanguageModel:
-    """Fit on at most ``examples_per_language`` whole texts of each language, drawn by a hash of ``key``.
+    """Fit on at most ``examples_per_language`` distinct whole texts of each language, drawn by their hash.
 
-    Rows without a label or without a letter teach nothing. If no row is left, the model knows no language.
+    Copies of a text teach once, so they crowd neither the sample nor the landmarks. Rows without a label
+    or without a letter teach nothing. If no row is left, the model knows no language.
     """
-    rows = labelled.select(
-        F.when(F.col(key).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(key)).alias("draw"),
-        F.col(label).cast("string").alias("label"),
-        whole_text(text).alias("text"),
-    ).where(F.col("label").isNotNull() & _has_letter(F.col("text")))
+    rows = labelled.where(F.col(label).isNotNull() & _has_letter(F.col(text).cast("string"))).select(
+        F.xxhash64(text).alias("draw"), F.col(label).cast("string").alias("label"), whole_text(text).alias("text")
+    )
     sample = sample_per_class(rows, "label", F.col("draw"), examples_per_language)
     sample = checkpoint(sample.repartition(_FITTING_TASKS))
     languages = sorted(row.label for row in sample.where(F.col("draw_order") == 1).select("label").collect())
@@ -71,7 +69,7 @@ def fit_language_model(
     slots, present = _landmarks(sample.orderBy("draw_order", "label").limit(landmarks))
     gram, moments = np.hsplit(_normal_equations(sample, languages, slots, present), [len(present)])
     basis = _unit_rows(present)
-    # Least squares instead of a plain solve, since landmarks that are copies make the system singular.
+    # Least squares instead of a plain solve, since landmarks with equal spectra make the system singular.
     coefficients = np.linalg.lstsq(gram + ridge * (basis @ basis.T), moments, rcond=1e-9)[0]
     return LanguageModel(languages, slots, basis.T @ coefficients.astype(np.float32))
 

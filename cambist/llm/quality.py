@@ -83,15 +83,18 @@ def fit_quality_model(
     """Learn one weight per slot from the whole texts of at most ``max_examples`` labelled keys, drawn by hash.
 
     Labels are 0 or 1. Those that are null or have no document teach nothing, and several for one key
-    count as their mean. Without any example all weights are 0, which scores every text 0.5.
+    count as their mean. A key with several rows teaches by the text that sorts last. Without any example
+    all weights are 0, which scores every text 0.5. The weights do not depend on how the tables are partitioned.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).dropna()
     drawn = sample_rows(known.groupBy("key").agg(F.avg("label").alias("label")), F.xxhash64("key"), max_examples)
     drawn = checkpoint(drawn)
     texts = documents.select(F.col(key).alias("key"), whole_text(text).alias("text"))
     shards = max(math.ceil(drawn.count() / _SHARD_EXAMPLES), 1)
-    examples = lookup(texts, drawn, ["key"], [], "inner").repartition(shards)
-    examples = checkpoint(examples.sortWithinPartitions("draw_order"))
+    matched = lookup(texts, drawn, ["key"], ["text"], "inner")
+    examples = matched.groupBy("draw_order", "label").agg(F.max("text").alias("text"))
+    dealt = examples.repartitionById(shards, F.col("draw_order") % shards)
+    examples = checkpoint(dealt.sortWithinPartitions("draw_order"))
 
     state = np.zeros((2, 2**SLOT_BITS))
     for _ in range(passes):

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cambist.llm import queries
+from cambist.llm import quality, queries
 from cambist.llm.language_id import MAX_NGRAM, fit_language_model, identify_language, keep_identified, spectrum
 from cambist.llm.quality import Ftrl, features, fit_quality_model, score_quality
 from cambist.sources.datasets import dataset_path
@@ -46,6 +46,17 @@ def test_odd_texts_are_undetermined_and_long_ones_are_read_to_the_end(spark):
     assert identify_language(frame.limit(0), model).collect() == []
 
 
+def test_a_crowd_of_copies_changes_no_language_weight(spark):
+    chance = random.Random(1)
+    labels = [*ALPHABETS] * 8
+    texts = [prose(chance, 40, ALPHABETS[label]) for label in labels]
+    plain, crowded = (
+        fit_language_model(documents(spark, texts + texts[:1] * copies, lang=labels + labels[:1] * copies), landmarks=9)
+        for copies in (0, 500)
+    )
+    assert np.array_equal(plain.slots, crowded.slots) and np.allclose(plain.weights, crowded.weights, atol=1e-4)
+
+
 def test_a_model_without_examples_determines_nothing(spark):
     model = fit_language_model(documents(spark, ["unlabelled"], lang=[None]))
     assert rows_of(identify_language(documents(spark, ["text"]), model), "lang_pred", "score") == [("und", 0)]
@@ -81,6 +92,16 @@ def test_quality_with_odd_labels_and_texts(spark):
     assert score_quality(frame.limit(0), untrained).collect() == []
 
 
+def test_quality_weights_depend_neither_on_repeated_keys_nor_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_SHARD_EXAMPLES", 10)
+    chance = random.Random(1)
+    plain = documents(spark, [prose(chance, 30) for _ in range(30)])
+    crowded = plain.union(plain).union(documents(spark, [f"{number}" for number in range(300)], [4] * 300))
+    labels = spark.range(30).selectExpr("id AS doc_id", "id % 2 AS quality")
+    expected = fit_quality_model(plain, labels, passes=1)
+    assert expected.any() and np.array_equal(fit_quality_model(crowded.repartition(5), labels, passes=1), expected)
+
+
 def test_features_do_not_depend_on_the_neighbouring_rows():
     texts = ["one one", "one", "", "One 22 é", " "]
     together = features(pa.array(texts))

@@ -52,6 +52,20 @@ def test_a_hot_group_is_spread_over_the_tasks_of_its_join(spark):
     assert by_task.total() == 5001 and max(by_task.values()) < 4000
 
 
+def test_identical_rows_are_spread_over_the_tasks_of_their_join(spark):
+    rows = spark.range(6000, numPartitions=24).select(F.least("id", F.lit(1)).alias("key"))
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = join_totals(rows, group_totals(rows, "key"), "key", ["key"])
+        by_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert by_task.total() == 6000 and max(by_task.values()) < 4500
+
+
+def test_copies_take_one_place_in_a_sample_and_leave_it_full(spark):
+    rows = spark.range(50_000).select(F.least("id", F.lit(30)).alias("id"), F.lit("only").alias("label"))
+    ids = [row.id for row in sample_per_class(rows, "label", F.xxhash64("id"), 31).collect()]
+    assert sorted(ids) == list(range(31))
+
+
 def test_a_sample_is_bounded_per_class_and_keeps_small_classes_whole(spark):
     rows = spark.range(5000).withColumn("label", F.when(F.col("id") < 7, "rare").otherwise("common"))
     sample = sample_per_class(rows, "label", F.xxhash64("id"), 20)
