@@ -8,6 +8,7 @@ Documents that agree in a band of their signatures share a bucket. No bucket is
    in tiles of bounded size, so no link within a bucket is lost.
 
 Links are always confirmed on the full shingle sets, and a tile emits fewer links than it has members.
+A text is seated by its *version*, a hash of it and its key, so a key with very many texts crowds no tile.
 """
 
 import math
@@ -18,13 +19,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cambist.llm.batches import map_groups, offsets_of, text_function
 from cambist.llm.components import Forest, connected_components
 from cambist.llm.fingerprints import GOLDEN, ngram_prints, scramble, word_prints
 from cambist.llm.groups import TILE_KEYS, group_totals, in_tiles, join_totals, release_shuffles
+from cambist.operators.lookup import lookup
 from cambist.session import checkpoint
 
 _BAND_SLOTS = 5
@@ -57,26 +59,27 @@ def near_duplicate_groups(
         raise ValueError("The threshold must lie above 0 and at most at 1, and a shingle needs a word.")
     texts = documents.select(
         F.col(key).cast("long").alias("doc"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")
-    )
+    ).withColumn("version", F.xxhash64("doc", "text"))
     sketch = partial(_sketch, shingle_words=shingle_words, bands=band_count(threshold, miss_chance))
     sketch_of = text_function(sketch, "n_shingles long, buckets array<long>")
-    sketched = texts.select("doc", sketch_of("text").alias("sketch"))
-    sketches = checkpoint(sketched.select("doc", "sketch.*"))
+    sketched = texts.select("doc", "version", sketch_of("text").alias("sketch"))
+    sketches = checkpoint(sketched.select("doc", "version", "sketch.*"))
     members = _bucket_members(sketches)
-    suspects = checkpoint(texts.join(members.select("doc").distinct().hint("merge"), "doc", "semi").distinct())
+    wanted = checkpoint(members.select("version").distinct())
+    suspects = checkpoint(lookup(texts, wanted, ["version"], ["doc"], "semi").distinct())
     release_shuffles(documents.sparkSession)
     link_tile = partial(_link_tile, shingle_words=shingle_words, threshold=Fraction(threshold).limit_denominator(10**6))
 
     def confirmed(seats: DataFrame) -> DataFrame:
-        tiles = in_tiles(seats, "doc", F.col("n_shingles") + _SEAT_WEIGHT, block_shingles)
-        return map_groups(tiles.join(suspects.hint("merge"), "doc"), TILE_KEYS, link_tile, "node long, root long")
+        tiles = in_tiles(seats, "version", F.col("n_shingles") + _SEAT_WEIGHT, block_shingles)
+        return map_groups(tiles.join(suspects.hint("merge"), "version"), TILE_KEYS, link_tile, "node long, root long")
 
-    is_pivot = (F.col("doc") == F.col("pivot")).cast("long")
-    stars = members.select(F.col("pivot").alias("group"), is_pivot.alias("side"), "doc", "n_shingles")
+    is_pivot = (F.col("version") == F.col("pivot")).cast("long")
+    stars = members.select(F.col("pivot").alias("group"), is_pivot.alias("side"), "version", "n_shingles")
     forest = connected_components(confirmed(checkpoint(stars.distinct())))
     if not (unsettled := _unsettled(members, forest)).isEmpty():
         forest = connected_components(confirmed(unsettled).unionByName(forest.parents))
-    return forest.find(sketches.drop("buckets"), "doc", "component_id").select(
+    return forest.find(sketches.drop("buckets"), "doc", "component_id", ["version"]).select(
         F.col("doc").alias(key), "n_shingles", "component_id", F.expr("doc <=> component_id").alias("kept")
     )
 
@@ -87,15 +90,19 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each of the ``near_duplicate_groups``, and all rows without a key.
 
     It is the row with the smallest key, and among rows that share it the one whose text sorts last.
+    Only the keys that go or are repeated are looked up, so while those fit a broadcast the other rows do not move.
     """
     groups = near_duplicate_groups(documents, shingle_words, threshold, key, text)
-    dropped = checkpoint(groups.where(~F.col("kept")).select(F.col(key).alias("doc")))
+    verdicts = groups.select(F.col(key).alias("doc"), "kept").dropna()
+    loses_rows = ~F.col("kept") | (F.col("group_size") > 1)
+    losing = group_totals(verdicts, "doc", F.max("kept").alias("kept"), keep=loses_rows)
     release_shuffles(documents.sparkSession)
-    keyed = documents.where(F.col(key).isNotNull())
-    rows = keyed.select(F.col(key).cast("long").alias("doc"), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc").orderBy(F.col("row")[text].desc()))
-    kept = rows.join(dropped.hint("merge"), "doc", "anti").withColumn("place", place).where(F.col("place") == 1)
-    return kept.select("row.*").union(documents.where(F.col(key).isNull()))
+    rows = documents.select(F.col(key).cast("long").alias("doc"), F.struct("*").alias("row"))
+    untouched = lookup(rows, losing.select("doc"), ["doc"], ["doc"], "anti")
+    repeated = lookup(rows, losing.where("kept").select("doc"), ["doc"], ["doc"], "semi")
+    # Wrapped in a struct, a null text takes part in the ranking too.
+    last = F.max_by("row", F.struct(F.col("row")[text])).alias("row")
+    return untouched.unionByName(repeated.groupBy("doc").agg(last)).select("row.*")
 
 
 def band_count(threshold: float, miss_chance: float) -> int:
@@ -156,12 +163,12 @@ def _sketch(texts: pa.Array, shingle_words: int, bands: int) -> pa.Array:
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """Give the members of all buckets that have several, with the bucket's size and ``pivot``."""
+    """Give the members of all buckets that have several, with the bucket's size and the version of its ``pivot``."""
     members = sketches.where((F.col("n_shingles") > 0) & F.col("doc").isNotNull()).select(
-        "doc", "n_shingles", F.col("buckets")[0].alias("content"), F.explode("buckets").alias("bucket")
+        "doc", "version", "n_shingles", F.col("buckets")[0].alias("content"), F.explode("buckets").alias("bucket")
     )
-    buckets = group_totals(members, "bucket", F.min("doc").alias("pivot"), keep=F.col("group_size") > 1)
-    return checkpoint(join_totals(members, buckets, "bucket", ["doc"]))
+    buckets = group_totals(members, "bucket", F.min_by("version", "doc").alias("pivot"), keep=F.col("group_size") > 1)
+    return checkpoint(join_totals(members, buckets, "bucket", ["version"]))
 
 
 def _unsettled(members: DataFrame, forest: Forest) -> DataFrame:
@@ -169,12 +176,12 @@ def _unsettled(members: DataFrame, forest: Forest) -> DataFrame:
 
     Buckets with the same smallest component become one group, so most pairs meet once, not once per band.
     """
-    placed = forest.find(members.where(F.col("group_size") > 2).drop("group_size"), "doc", "side")
+    placed = forest.find(members.where(F.col("group_size") > 2).drop("group_size"), "doc", "side", ["version"])
     spanning = group_totals(
         placed, "bucket", F.min("side").alias("group"), F.max("side").alias("last"), keep=F.expr("`group` < last")
     )
-    seats = join_totals(placed, spanning, "bucket", ["doc"]).groupBy("group", "side", "content", "n_shingles")
-    return checkpoint(seats.agg(F.min("doc").alias("doc")).drop("content"))
+    seats = join_totals(placed, spanning, "bucket", ["version"]).groupBy("group", "side", "content", "n_shingles")
+    return checkpoint(seats.agg(F.min("version").alias("version")).drop("content"))
 
 
 def _link_tile(tile: pa.RecordBatch, shingle_words: int, threshold: Fraction) -> pa.RecordBatch:

@@ -6,9 +6,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cambist.llm import minhash
+from cambist.llm.batches import map_groups
 from cambist.llm.fingerprints import GOLDEN, scramble
 from cambist.llm.minhash import drop_near_duplicates, near_duplicate_groups, super_minhash
+from cambist.operators.lookup import BROADCAST_LIMIT
+from cambist.session import setting
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, smallest_reachable, with_clashes
 from tests.rows import rows_of
 
@@ -48,10 +53,29 @@ def test_groups_equal_brute_force_around_the_threshold(spark, size, percent, blo
     assert rows_of(groups) == brute_force(texts, size, percent)
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    texts, ids = ["a b", "A B", "c", "c", "d", None, None, "a b"], [2, 1, 3, 3, 3, 4, 5, None]
-    frame = with_clashes(documents(spark, texts, ids), "doc", "row", "place", "kept")
-    kept = drop_near_duplicates(frame)
+def test_a_key_that_holds_most_rows_crowds_no_tile(spark, monkeypatch):
+    largest = []
+
+    def measuring(tiles, keys, *linking):
+        largest.append(tiles.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return map_groups(tiles, keys, *linking)
+
+    monkeypatch.setattr(minhash, "map_groups", measuring)
+    chance = random.Random(0)
+    many, apart = [prose(chance, 100) for _ in range(200)], prose(chance, 100)
+    others = {1: f"{many[0]} more", 8: f"{many[199]} more", 9: apart, 10: apart}
+    frame = documents(spark, [*many, *[many[0]] * 200, *others.values()], [*[7] * 400, *others])
+    groups = near_duplicate_groups(frame).groupBy("doc_id", "component_id").count()
+    assert rows_of(groups) == [(1, 1, 1), (7, 1, 400), (8, 1, 1), (9, 9, 1), (10, 9, 1)]
+    assert largest == [2]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, broadcast_limit):
+    texts, ids = ["a b", "A B", "c", "c", "d", None, None, None, None, "a b"], [2, 1, 3, 3, 3, 3, 4, 4, 5, None]
+    frame = with_clashes(documents(spark, texts, ids), "doc", "row", "place", "kept", "version")
+    with setting(spark, BROADCAST_LIMIT, broadcast_limit):
+        kept = drop_near_duplicates(frame)
     assert kept.columns == frame.columns
     assert rows_of(kept, "doc_id", "text") == [(None, "a b"), (1, "A B"), (3, "d"), (4, None), (5, None)]
 
