@@ -135,6 +135,11 @@ def with_layout(headed: DataFrame) -> DataFrame:
     return laid_out.drop("header", "names")
 
 
+def may_be_readable(header: Column) -> Column:
+    """Tell cheaply whether a line could be a readable header. It holds for all of those, and for hardly any record."""
+    return header.contains("_") & F.lower(F.replace(header, F.lit('"'))).contains("obs_value")
+
+
 def _is_sound() -> Column:
     return (F.col("kind") == "record") & F.col("reason").isNull()
 

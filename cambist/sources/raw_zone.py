@@ -12,7 +12,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructType, Time
 from cambist.functions.text import first_line, split_lines
 from cambist.operators.frames import empty, union_all
 from cambist.operators.lookup import lookup
-from cambist.operators.raw_records import with_layout
+from cambist.operators.raw_records import may_be_readable, with_layout
 from cambist.schemas import FEED, record
 from cambist.session import checkpoint, with_fixed_splits
 from cambist.sources.load_folders import LoadFolders
@@ -150,17 +150,7 @@ def _placed_lines(text_scan: DataFrame) -> DataFrame:
 
 def _split_outlines(lines: DataFrame) -> DataFrame:
     """Give each split its file's header, the id that line 0 would have, and the id of a last line without LF."""
-    filled_id = F.when(~F.col("value").isin("", "\r"), F.col("id"))
-    splits = lines.groupBy("file", "start").agg(
-        F.first("path").alias("path"),
-        F.regexp_extract(F.first("path"), r".*/day=([^/]*)/", 1).alias("day"),
-        F.first("size").alias("size"),
-        F.count("*").alias("lines"),
-        F.sum(F.octet_length("value") + 1).alias("bytes"),
-        F.min("id").alias("first_id"),
-        F.min(filled_id).alias("filled_id"),
-        F.min_by("value", filled_id).alias("filled"),
-    )
+    splits = _split_totals(lines)
     in_order = Window.partitionBy("file").orderBy("start")
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last_id = F.col("first_id") + F.col("lines") - 1
@@ -179,6 +169,28 @@ def _split_outlines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _split_totals(lines: DataFrame) -> DataFrame:
+    """Count each split's lines and bytes, and find its first ``filled`` line, kept only if it may be a readable header.
+
+    Aggregating text would make Spark sort all lines, so the few texts that matter are grouping keys at first.
+    """
+    value = F.col("value")
+    by_text = lines.groupBy("path", "size", "start", F.when(may_be_readable(value), value).otherwise("").alias("text"))
+    counted = by_text.agg(
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length(value) + 1).alias("bytes"),
+        F.min("id").alias("first_id"),
+        F.min(F.when(~value.isin("", "\r"), F.col("id"))).alias("filled_id"),
+    )
+    by_file = counted.withColumn("file", F.xxhash64("path")).repartition("file")
+    return by_file.groupBy("file", "path", "size", "start").agg(
+        F.regexp_extract("path", r".*/day=([^/]*)/", 1).alias("day"),
+        *[F.sum(name).alias(name) for name in ("lines", "bytes")],
+        *[F.min(name).alias(name) for name in ("first_id", "filled_id")],
+        F.min_by("text", "filled_id").alias("filled"),
+    )
+
+
 def _without_ending(text: str, line_id: str) -> Column:
     """Take the CR of a CRLF off a line. A CR with which the file ends is content."""
     has_crlf = F.col(text).endswith("\r") & ~F.col(line_id).eqNullSafe(F.col("unended_id"))

@@ -9,7 +9,8 @@ from cambist.operators.lookup import BROADCAST_LIMIT, lookup, measure
 from cambist.operators.rates import current_rates
 from cambist.queries.catalog import all_queries
 from cambist.queries.inputs import orders_in_euros
-from cambist.session import setting
+from cambist.session import checkpoint, setting
+from cambist.sources import raw_zone
 from tests import rows
 from tests.rows import plan_of, put_raw_file, rows_of
 
@@ -47,6 +48,12 @@ def test_a_crowded_key_is_shared_among_tasks(spark, hot_key):
             assert largest_task(lookup(skewed(spark, hot_key), entries(spark), ["key"], ["id"])) < ROWS / 12
 
 
+def test_identical_rows_are_shared_among_joining_tasks(spark):
+    same = spark.range(ROWS, numPartitions=32).select(F.least("id", F.lit(7)).alias("key"))
+    with setting(spark, BROADCAST_LIMIT, "0"), setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert largest_task(lookup(same, entries(spark), ["key"], ["key"])) < ROWS / 2
+
+
 def test_identical_rows_are_shared_among_writing_tasks(spark):
     assert largest_task(clustered(skewed(spark).drop("id"), "key")) < ROWS / 4
 
@@ -106,6 +113,20 @@ def test_current_rates_are_hash_aggregated_and_the_newest_load_beats_any_rate(sp
     assert [str(rate) for _, rate in rows_of(current, "currency", "exchange_rate")] == ["None", f"-{extreme}"]
 
 
+def test_splits_are_summed_up_without_sorting_their_lines(root, monkeypatch):
+    plans = []
+
+    def noting(frame):
+        plans.append(plan_of(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(raw_zone, "checkpoint", noting)
+    put_raw_file(root, "20230502", rows.LOAD_A)
+    root.raw.lines()
+    reading = plans[0].rsplit("Exchange", 1)[1]
+    assert "HashAggregate" in reading and "Sort" not in reading
+
+
 def test_raw_lines_are_not_shuffled(root):
     put_raw_file(root, "20230502", rows.LOAD_A)
     assert "Exchange" not in plan_of(root.raw.lines()).split("BroadcastExchange")[0]

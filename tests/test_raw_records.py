@@ -83,6 +83,8 @@ def test_files_read_in_splits_give_the_same_lines_as_whole_ones(spark, root, spl
     put_raw_file(root, "20240101", "\r\n" * 400 + rows.LOAD_B * 3, "late-header.csv")
     put_raw_file(root, "20240102", "<html>\n" * 120, "error.csv")
     put_raw_file(root, "20240102", rows.LOAD_A, "small.csv")
+    put_raw_file(root, "20240102", 'freq,"Currency",time_period,"Obs_"value\nD,USD,2024-01-02,1\n', "quoted.csv")
+    put_raw_file(root, "20240102", f"a remark\n{rows.LOAD_A}", "header-second.csv")
     marks_inside = HEADER + "\ufeffD,USD,2024-01-02,1\n" * 9 + "D,GBP,2024-01-02,0.8"
     texts = product(["", "\ufeff", "\ufeff\ufeff"], [marks_inside, HEADER.strip(), ""], ["", "\r", "\r\n", "\r\r\n"])
     for number, parts in enumerate(texts):
