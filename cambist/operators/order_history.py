@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cambist.functions.dates import utc_date
 from cambist.functions.statuses import SETTLED, has_status
 from cambist.operators.conversion import convert_as_of
+from cambist.operators.frames import sorting_task_count
 from cambist.operators.order_changes import CHANGE_RANK, is_delete
 from cambist.schemas import EUR_COLUMN, ORDER_CORE
 
@@ -18,12 +19,15 @@ def status_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
     An order's stored row comes first, then its changes in the order in which they happened. Being
     deleted is a version without a status. Changes are put in order hour by hour and the hours are then
-    stitched together, so even the busiest order is shared out among tasks.
+    stitched together, so even the busiest order is shared out among tasks. The events are counted first,
+    so that more of them make more tasks instead of larger ones.
     """
+    events = _status_events(orders, changes)
+    tasks = sorting_task_count(events)
     order_hour = ["order_id", "hour"]
     in_hour = Window.partitionBy(*order_hour).orderBy("valid_from", "change_id")
     steps = (
-        _status_events(orders, changes)
+        events.repartition(tasks, *order_hour)
         .withColumn("repeats", F.col("state").eqNullSafe(F.lag("state").over(in_hour)))
         .where(~F.col("repeats"))
         .withColumns({"step": F.row_number().over(in_hour), "next_step_at": F.lead("valid_from").over(in_hour)})
@@ -36,16 +40,18 @@ def status_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
     forwards = Window.partitionBy("order_id").orderBy("hour")
     later = Window.partitionBy("order_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     first_start = F.when(F.col("carried") == 1, F.col("first.next_step_at")).otherwise(F.col("first.valid_from"))
-    stitched = hours.withColumn(
-        "carried", F.col("first.state").eqNullSafe(F.lag("last_state").over(forwards)).cast("int")
-    ).select(
-        *order_hour,
-        "carried",
-        (F.sum(F.col("steps") - F.col("carried")).over(forwards) - F.col("steps")).alias("version_of_step_0"),
-        F.last(first_start, ignorenulls=True).over(later).alias("next_start"),
+    stitched = (
+        hours.repartition(tasks, "order_id")
+        .withColumn("carried", F.col("first.state").eqNullSafe(F.lag("last_state").over(forwards)).cast("int"))
+        .select(
+            *order_hour,
+            "carried",
+            (F.sum(F.col("steps") - F.col("carried")).over(forwards) - F.col("steps")).alias("version_of_step_0"),
+            F.last(first_start, ignorenulls=True).over(later).alias("next_start"),
+        )
     )
     return (
-        steps.join(stitched, order_hour)
+        steps.join(stitched.repartition(tasks, *order_hour), order_hour)
         .where(F.col("step") > F.col("carried"))
         .select(
             "order_id",
